@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from earshot.functions.times import week_start
 from earshot.jobs.loads import load_history
 from earshot.operators import charts, digest
+from earshot.operators.charts import CHART_LENGTH
 from earshot.operators.plays import (
+    WEEK_DAYS,
     before_day,
     distinct_plays,
     from_day,
@@ -45,6 +47,19 @@ def weekly_charts_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schema, "week_start")
 
 
+def weekly_chart(
+    history: DataFrame, chart: str, as_of: date, days: int = WEEK_DAYS, length: int = CHART_LENGTH
+) -> DataFrame:
+    """Chart each listener's ``songs`` or ``artists`` of the trailing week from the history."""
+    plays = trailing_plays(history, as_of, days)
+    return charts.leaderboard(plays, charts.CHART_COLUMNS[chart], length)
+
+
+def weekly_digests(history: DataFrame, as_of: date) -> DataFrame:
+    """Render each listener's two charts of the trailing week as the text of their report."""
+    return digest.render(trailing_plays(history, as_of))
+
+
 def load_and_report(pages: DataFrame, target: str, quarantine: str, as_of: date) -> DataFrame:
     """Bring the history up to date, then chart each listener's trailing week from it."""
     load_history(pages, target, quarantine)
@@ -79,8 +94,7 @@ def write_outbox(
     spark = history.sparkSession
     messages = outbox_table(spark, outbox)
     dated = {"as_of": F.lit(as_of)}
-    bodies = digest.render(trailing_plays(history, as_of))
-    with cached(digest.address(bodies, recipients)) as addressed:
+    with cached(digest.address(weekly_digests(history, as_of), recipients)) as addressed:
         unsent = digest.skipped(addressed).withColumns(dated)
         encoded = digest.messages(addressed, sender, subject).withColumns(dated)
         skipped_table(spark, skipped).replace_dates(unsent, [as_of])
@@ -90,9 +104,11 @@ def write_outbox(
 
 def rebuild_weekly_charts(history: DataFrame, target: str, week: date | None = None) -> DataFrame:
     """Rebuild the stored charts of every calendar week, or only of the one that holds ``week``."""
-    mondays = [week - timedelta(days=week.weekday())] if week else []
-    for monday in mondays:
+    mondays = []
+    if week:
+        monday = week - timedelta(days=week.weekday())
         history = before_day(from_day(history, monday), monday + timedelta(weeks=1))
+        mondays = [monday]
     plays = distinct_plays(history).withColumn("week_start", week_start("play_time"))
     table = weekly_charts_table(history.sparkSession, target)
     table.replace_dates(charts.both_charts(plays, by=["listener_id", "week_start"]), mondays)

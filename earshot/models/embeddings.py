@@ -23,6 +23,8 @@ EMBEDDINGS = "song_name string, artist_name string, plays bigint, embedding arra
 
 # Lets a track without neighbours keep its direction.
 _SELF_WEIGHT = 0.1
+# Pulls are summed as whole numbers of this unit, so the order of addition cannot change a vector.
+_PULL_UNIT = 1e-8
 
 
 def track_embeddings(
@@ -35,7 +37,8 @@ def track_embeddings(
     )
     edges = stage(_neighbour_weights(plays, tracks))
     vectors = tracks.select("src", _unit(_first_direction(size)).alias("embedding"))
-    sums = [F.sum(F.col("weight") * F.col("embedding")[at]) for at in range(size)]
+    pulls = (F.col("weight") * F.col("embedding")[at] / _PULL_UNIT for at in range(size))
+    sums = [F.sum(pull.cast("long")).cast("double") for pull in pulls]
     for _ in range(steps):
         vectors = (
             join_on(edges, stage(vectors), ["src"])

@@ -121,8 +121,8 @@ def cursors(pages: DataFrame, day: date) -> DataFrame:
     ).distinct()
 
 
-def pages_covering(pages: DataFrame, day: date) -> DataFrame:
-    """Each listener's pages from the newest back to the first one that ends outside ``day``.
+def items_covering(pages: DataFrame, day: date) -> DataFrame:
+    """The dated items of each listener's pages, back to the first that ends outside ``day``.
 
     The walk needs no ordering: it stops at the largest ``page_seq`` among the pages that end
     outside the day. A page whose last time is missing says nothing and does not stop it.
@@ -134,7 +134,7 @@ def pages_covering(pages: DataFrame, day: date) -> DataFrame:
     )
     reached = F.col("stop").isNull() | (F.col("page_seq") >= F.col("stop"))
     walked = join_on(pages, stops, ["listener_id"], "left").where(reached)
-    return distinct_pages(walked.drop("stop"))
+    return dated_items(walked).distinct()
 
 
 def parse_responses(payloads: DataFrame, item_type: str = schemas.ITEM) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.feed import item_count
 from earshot.schemas import PAGE
+from earshot.session import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,13 @@ def with_status(pages: DataFrame) -> DataFrame:
     )
 
 
-def batch_report(pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its item count, repeated keys and status."""
-    return with_status(pages).select(*PAGE, "item_count", "duplicate_keys", "status").distinct()
+def validate(pages: DataFrame, strict: bool = False) -> DataFrame:
+    """Report each distinct page's item count, repeated keys and status.
 
-
-def enforce(report: DataFrame) -> None:
-    """Raise if a batch of the report has a duplicate key. Empty batches are only logged."""
+    Empty pages are logged and never fail. If ``strict``, a repeated key raises.
+    """
+    checked = with_status(pages).select(*PAGE, "item_count", "duplicate_keys", "status")
+    report = checkpoint(checked.distinct())
     broken = F.col("status") == DUPLICATE_KEY
     found = report.agg(
         F.count_if(F.col("status") == EMPTY).alias("empty"),
@@ -54,8 +55,9 @@ def enforce(report: DataFrame) -> None:
     ).first()
     if found.empty:
         log.warning("%d batches hold no plays", found.empty)
-    if found.broken:
+    if strict and found.broken:
         raise DuplicateKeyError(
             f"{found.broken} batches repeat a played_at, such as page {found.example.page_seq} "
             f"of listener {found.example.listener_id}"
         )
+    return report

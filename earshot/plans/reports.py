@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.jobs import reports
-from earshot.operators import charts, digest
-from earshot.operators.charts import CHART_LENGTH
+from earshot.operators import charts
+from earshot.operators.charts import ARTISTS, CHART_LENGTH, SONGS
 from earshot.operators.plays import WEEK_DAYS, number_plays, trailing_plays, with_play_time
 from earshot.plans.dates import AS_OF
 from earshot.plans.rehearsal import Rehearsal
@@ -23,8 +23,7 @@ def weekly_top_songs(
     length: int = CHART_LENGTH,
 ) -> DataFrame:
     """Each listener's most played titles of the trailing week."""
-    plays = trailing_plays(snapshot.history(spark, folder), as_of, days)
-    return charts.leaderboard(plays, "song_name", length)
+    return reports.weekly_chart(snapshot.history(spark, folder), SONGS, as_of, days, length)
 
 
 def weekly_top_artists(
@@ -35,8 +34,7 @@ def weekly_top_artists(
     length: int = CHART_LENGTH,
 ) -> DataFrame:
     """Each listener's most played artists of the trailing week."""
-    plays = trailing_plays(snapshot.history(spark, folder), as_of, days)
-    return charts.leaderboard(plays, "artist_name", length)
+    return reports.weekly_chart(snapshot.history(spark, folder), ARTISTS, as_of, days, length)
 
 
 def pooled_weekly_charts(
@@ -56,7 +54,7 @@ def archive_top_songs(
 ) -> DataFrame:
     """Each listener's most played titles of the trailing week, from the archive table."""
     table = Rehearsal(spark, folder).register_archive()
-    return reports.archive_chart(spark, table, charts.SONGS, as_of, display)
+    return reports.archive_chart(spark, table, SONGS, as_of, display)
 
 
 def archive_top_artists(
@@ -64,7 +62,7 @@ def archive_top_artists(
 ) -> DataFrame:
     """Each listener's most played artists of the trailing week, from the archive table."""
     table = Rehearsal(spark, folder).register_archive()
-    return reports.archive_chart(spark, table, charts.ARTISTS, as_of, display)
+    return reports.archive_chart(spark, table, ARTISTS, as_of, display)
 
 
 def week_plays_recent_first(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -76,7 +74,7 @@ def week_plays_recent_first(spark: SparkSession, folder: str, as_of: date = AS_O
 
 def weekly_digest(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each listener's weekly top artists and songs as the plain text of their report."""
-    return digest.render(trailing_plays(snapshot.history(spark, folder), as_of))
+    return reports.weekly_digests(snapshot.history(spark, folder), as_of)
 
 
 def weekly_email_outbox(

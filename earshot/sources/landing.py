@@ -36,7 +36,6 @@ _JSON_LINES = {
 }
 
 PAGES = Landing("json", schemas.FEED_PAGES, _JSON_LINES)
-BACKFILL_PAGES = Landing("json", schemas.BACKFILL_PAGES, _JSON_LINES)
 RESPONSES = Landing("parquet", schemas.FEED_PAYLOADS)
 TEXT_HISTORY = Landing("parquet", schemas.PLAY_HISTORY)
 ARCHIVED_PLAYS = Landing("parquet", schemas.PLAY_ARCHIVE)

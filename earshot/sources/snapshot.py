@@ -12,7 +12,7 @@ from earshot.sources.files import Folder
 
 _MIB = 1 << 20
 # A table of this size is worth several cores, yet is often a single row group.
-_WORTH_SPREADING = range(2 * _MIB, 128 * _MIB)
+_WORTH_SPREADING = range(2 * _MIB, 32 * _MIB)
 
 
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,11 +37,6 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert got.num_rows == wanted.num_rows
 
 
-def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows as sorted tuples, with nulls last."""
-    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
-
-
 def _without_zones(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, types, strict=True)))
