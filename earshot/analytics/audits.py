@@ -1,13 +1,16 @@
 """Audits of the feed and the stores: what is missing, repeated, damaged or behind."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.mail import usable_address
 from earshot.functions.names import blank_to_null
-from earshot.functions.times import moment, slot_start
+from earshot.functions.times import HOUR, moment, slot_start, time_slot
 from earshot.operators import feed, marks
+from earshot.operators.joins import join_on
 from earshot.operators.ordered import slice_by_quantile
 from earshot.operators.plays import on_dates_of, presence, readable, with_play_date
 from earshot.schemas import PAGE, PLAY, TRACK
@@ -59,7 +62,7 @@ def plays_lost_to_mark(pages: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_fetched_at"))
     )
     marked = marks.with_mark(polled, marks.latest_marks(history))
-    behind = checkpoint(with_play_date(marked.where(F.col("play_time") <= F.col("mark"))))
+    behind = checkpoint(marked.where(F.col("play_time") <= F.col("mark")))
     stored = on_dates_of(history, behind).select(*instant_key).distinct()
     return behind.join(stored, instant_key, "anti").select(*PLAY, "mark", "first_fetched_at")
 
@@ -89,6 +92,70 @@ def poll_gaps(pages: DataFrame, full_page: int = FULL_PAGE) -> DataFrame:
     )
 
 
+def poll_interval_loss(
+    plays: DataFrame, intervals: Sequence[int] = (1, 2, 3, 6, 12, 24), page_size: int = FULL_PAGE
+) -> DataFrame:
+    """For each polling interval in hours, how many plays would fall off the end of a page.
+
+    The history already lacks what real polls missed, so these are lower bounds.
+    """
+    missed = F.greatest(F.col("plays") - page_size, F.lit(0))
+    return (
+        plays.groupBy("listener_id", time_slot("play_time", HOUR).alias("hour"))
+        .agg(F.count("*").alias("plays"))
+        .withColumn("interval_hours", F.explode(F.lit(list(intervals))))
+        .groupBy("interval_hours", "listener_id", F.floor(F.col("hour") / F.col("interval_hours")))
+        .agg(F.sum("plays").alias("plays"))
+        .groupBy("interval_hours")
+        .agg(
+            F.count("*").alias("useful_polls"),
+            F.count_if(missed > 0).alias("overflowing_polls"),
+            F.count_distinct(F.when(missed > 0, F.col("listener_id"))).alias("listeners_affected"),
+            F.sum(missed).alias("missed_plays"),
+            (F.sum(missed) / F.sum("plays")).alias("missed_share"),
+        )
+    )
+
+
+def load_preview(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many of each listener's polled items the next load would append to each store.
+
+    ``stored`` is :func:`store_marks`. Repeated deliveries of a page count once.
+    """
+    time = F.col("play_time")
+    to_archive = marks.passes(time, F.col("archive_mark"), inclusive=True)
+    items = readable(feed.timed_items(pages)).select(*PAGE, "pos", "play_time").distinct()
+    return (
+        marks.with_mark(items, stored)
+        .groupBy("listener_id")
+        .agg(
+            F.count("*").alias("readable_items"),
+            F.count_if(marks.passes(time, F.col("history_mark"))).alias("to_history"),
+            F.count_if(to_archive).alias("to_archive"),
+            F.count_if(marks.passes(time, F.col("log_tail"))).alias("to_log"),
+        )
+    )
+
+
+def address_problems(recipients: DataFrame, history: DataFrame) -> DataFrame:
+    """The listeners whose digest would reach nobody, or an inbox that gets someone else's too."""
+    inbox = F.lower(usable_address(F.col("recipient")))
+    on_file = recipients.withColumn("inbox", inbox)
+    sharers = on_file.groupBy("inbox").agg(F.count("inbox").alias("sharers"))
+    problem = (
+        F.when(F.col("recipient").isNull(), "no_address")
+        .when(F.col("inbox").isNull(), "unusable_address")
+        .when(F.col("sharers") > 1, "shared_address")
+    )
+    return (
+        history.select("listener_id")
+        .distinct()
+        .join(join_on(on_file, sharers, ["inbox"]), "listener_id", "left")
+        .select("listener_id", "recipient", problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def feed_health(responses: DataFrame) -> DataFrame:
     """The responses, listeners and items of each polling slot, by outcome."""
     return (
@@ -105,8 +172,8 @@ def feed_health(responses: DataFrame) -> DataFrame:
 def quality_profile(history: DataFrame, now: datetime) -> DataFrame:
     """Count each listener's stored rows with missing names, bad or future times, or repeats."""
 
-    def rows_where(condition: Column, rows: Column = F.col("copies")) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     time = F.col("play_time")
     return (
@@ -119,7 +186,7 @@ def quality_profile(history: DataFrame, now: datetime) -> DataFrame:
             rows_where(blank_to_null("artist_name").isNull()).alias("missing_artist"),
             rows_where(time.isNull()).alias("unreadable_time"),
             rows_where(time > moment(now)).alias("future_time"),
-            rows_where(time.isNotNull(), F.col("copies") - 1).alias("repeated_rows"),
+            (rows_where(time.isNotNull()) - F.count(time)).alias("repeated_rows"),
             F.min(time).alias("first_play"),
             F.max(time).alias("last_play"),
         )

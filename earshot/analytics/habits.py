@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from earshot.functions.times import HOUR, shifted, time_slot
 from earshot.operators import sessions
 from earshot.operators.graphs import both_ways
-from earshot.operators.joins import join_on
 from earshot.operators.ordered import SLICE, slice_by_time, with_previous_play
 from earshot.operators.plays import with_known_track, with_play_date
 from earshot.operators.ranking import top_k
@@ -152,7 +151,34 @@ def next_tracks(plays: DataFrame, length: int = 5, gap: timedelta = SESSION_GAP)
     )
 
 
-def _with_run_no(rows: DataFrame, order: WindowSpec, may_continue: Column | bool = True) -> DataFrame:
+def track_lengths(plays: DataFrame, min_timed: int = 5, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each track's usual length in whole seconds, and the share of plays cut before half of it.
+
+    The stores keep no durations, but the median time until the next play is close to one. It is
+    exact, taken from a histogram that has at most one row per second of ``gap`` for a track.
+    """
+    seconds, count = F.col("seconds"), F.col("plays")
+    elapsed = F.floor((F.unix_micros("play_time") - F.unix_micros("previous_time")) / 1_000_000)
+    track = Window.partitionBy(*TRACK)
+    past_middle = 2 * F.sum(count).over(track.orderBy(seconds)) >= F.sum(count).over(track)
+    skipped = F.when(2 * seconds < F.col("usual_seconds"), count).otherwise(0)
+    return (
+        with_previous_play(plays, TRACK, gap)
+        .select("previous.*", elapsed.alias("seconds"))
+        .transform(with_known_track)
+        .groupBy(*TRACK, seconds)
+        .agg(F.count("*").alias("plays"))
+        .withColumn("past_middle", past_middle)
+        .withColumn("usual_seconds", F.min(F.when(F.col("past_middle"), seconds)).over(track))
+        .groupBy(*TRACK, "usual_seconds")
+        .agg(F.sum(count).alias("timed_plays"), (F.sum(skipped) / F.sum(count)).alias("skip_share"))
+        .where(F.col("timed_plays") >= min_timed)
+    )
+
+
+def _with_run_no(
+    rows: DataFrame, order: WindowSpec, may_continue: Column | bool = True
+) -> DataFrame:
     """Number, from 1, the runs of consecutive rows with equal names."""
     track = F.struct(*TRACK)
     continues = F.lag(track).over(order).eqNullSafe(track) & may_continue

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.names import nulls_last
-from earshot.functions.times import DAY, midnight, utc_date, utc_hour, week_start
+from earshot.functions.times import DAY, utc_date, utc_hour, week_start
 from earshot.operators.joins import join_on
 from earshot.operators.plays import (
     WEEK_DAYS,
@@ -33,7 +33,9 @@ def active_dates(history: DataFrame) -> DataFrame:
 def top_fans(plays: DataFrame, percent: int = 1) -> DataFrame:
     """The listeners in the top ``percent`` of each artist's audience by plays. Ties all stay."""
     listens = checkpoint(
-        with_known_artist(plays).groupBy("artist_name", "listener_id").agg(F.count("*").alias("plays"))
+        with_known_artist(plays)
+        .groupBy("artist_name", "listener_id")
+        .agg(F.count("*").alias("plays"))
     )
     artist = Window.partitionBy("artist_name")
     leading_counts = (

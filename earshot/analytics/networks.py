@@ -56,7 +56,7 @@ def artist_communities(plays: DataFrame) -> DataFrame:
     members = checkpoint(
         join_on(ends, labels, ["node"])
         .groupBy(F.col("node").alias("artist_name"), "community")
-        .agg(F.sum("weight").alias("links"), (F.sum(inside) / F.sum("weight")).alias("inside_share"))
+        .agg(F.sum("weight").alias("links"), F.sum(inside).alias("inside"))
     )
     scenes = members.groupBy("community").agg(
         F.min_by("artist_name", F.struct(-F.col("links"), "artist_name")).alias("scene"),
@@ -68,7 +68,7 @@ def artist_communities(plays: DataFrame) -> DataFrame:
         F.coalesce("scene", "artist_name").alias("scene"),
         F.coalesce("scene_size", F.lit(1)).alias("scene_size"),
         F.coalesce("links", F.lit(0)).alias("links"),
-        "inside_share",
+        (F.col("inside") / F.col("links")).alias("inside_share"),
     )
 
 

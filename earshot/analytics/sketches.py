@@ -19,7 +19,9 @@ from earshot.schemas import PLAY, TRACK
 from earshot.session import checkpoint, task_count
 
 REACH_SUMMARIES = "artist_name string, play_date date, audience binary"
-KEY_FILTER = "blocks bigint, block bigint, word_0 bigint, word_1 bigint, word_2 bigint, word_3 bigint"
+KEY_FILTER = (
+    "blocks bigint, block bigint, word_0 bigint, word_1 bigint, word_2 bigint, word_3 bigint"
+)
 
 # Sketches have 2**13 buckets or entries, for a standard error just over 1%.
 _SKETCH_BITS = 13
@@ -152,7 +154,7 @@ def _with_block(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def _key_bits(word: int) -> Column:
-    """The two bits that a key sets in one word of its block, each chosen by six bits of its hash."""
+    """The two bits that a key sets in one word of its block, each chosen by six hash bits."""
 
     def bit(start: int) -> Column:
         place = F.shiftrightunsigned("bits", start).bitwiseAND(63).cast("int")

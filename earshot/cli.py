@@ -115,7 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     for group, functions in groups:
         for name, function in functions.items():
             text = inspect.getdoc(function).replace("``", "")
-            _add_options(group.add_parser(name, help=text.splitlines()[0], description=text), function)
+            command = group.add_parser(name, help=text.splitlines()[0], description=text)
+            _add_options(command, function)
     return parser
 
 

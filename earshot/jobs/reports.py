@@ -43,7 +43,9 @@ def skipped_table(spark: SparkSession, path: str) -> DatedTable:
 
 def weekly_charts_table(spark: SparkSession, path: str) -> DatedTable:
     """Every listener's charts, by calendar week."""
-    schema = "listener_id bigint, week_start date, chart string, rank int, name string, total bigint"
+    schema = (
+        "listener_id bigint, week_start date, chart string, rank int, name string, total bigint"
+    )
     return DatedTable(spark, path, schema, "week_start")
 
 

@@ -14,7 +14,9 @@ def write_reach_summaries(history: DataFrame, target: str) -> DataFrame:
     return _replace(target, sketches.REACH_SUMMARIES, sketches.reach_summaries(history))
 
 
-def write_key_filter(history: DataFrame, target: str, expected_keys: int | None = None) -> DataFrame:
+def write_key_filter(
+    history: DataFrame, target: str, expected_keys: int | None = None
+) -> DataFrame:
     """Store a Bloom filter of the history's keys, sized for its rows unless told otherwise."""
     keys = history.count() if expected_keys is None else expected_keys
     return _replace(target, sketches.KEY_FILTER, sketches.key_filter(history, keys))

@@ -15,10 +15,11 @@ from earshot.operators.plays import (
     on_dates_of,
     presence,
     readable,
+    with_calendar,
     with_play_date,
     with_play_time,
 )
-from earshot.schemas import DATED_PLAYS, PLAY, TRACK
+from earshot.schemas import DATED_PLAYS, PLAY, STORED_PLAYS, TRACK
 from earshot.session import cached, checkpoint
 from earshot.sources.archive import Archive
 from earshot.sources.csv_log import CsvLog
@@ -40,12 +41,12 @@ def canonical_table(spark: SparkSession, path: str) -> Table:
 def consolidated_table(spark: SparkSession, path: str) -> Table:
     """The table of the plays of all stores, each with the stores that hold it."""
     flags = "in_history boolean, in_archive boolean, in_log boolean"
-    return Table(spark, path, f"{DATED_PLAYS}, {flags}", "play_date")
+    return Table(spark, path, f"{STORED_PLAYS}, {flags}", "play_week")
 
 
 def keyed_plays_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with one play per listener and instant."""
-    return KeyedTable(spark, path, DATED_PLAYS, _MOMENT, "play_date")
+    return KeyedTable(spark, path, STORED_PLAYS, _MOMENT, "play_week")
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -110,7 +111,7 @@ def consolidate(
         in_log=log_records.valid_records(parsed),
     )
     table = consolidated_table(spark, target)
-    table.replace(with_play_date(plays))
+    table.replace(with_calendar(plays))
     return table.read()
 
 
@@ -142,7 +143,8 @@ def merge_refetched(refetched: DataFrame, target: str, quarantine: str) -> DataF
 
 def start_daily_counts(history: DataFrame, target: str) -> None:
     """Fill the table of daily counts from the history."""
-    daily_counts_table(history.sparkSession, target).replace(_daily_counts(presence(stored=history)))
+    counts = _daily_counts(presence(stored=history))
+    daily_counts_table(history.sparkSession, target).replace(counts)
 
 
 def merge_daily_counts(pages: DataFrame, history: DataFrame, target: str) -> DataFrame:
@@ -155,9 +157,9 @@ def merge_daily_counts(pages: DataFrame, history: DataFrame, target: str) -> Dat
     spark = pages.sparkSession
     table = daily_counts_table(spark, target)
     polled = PlaySet(spark, f"{target}/_polled")
-    with cached(with_play_date(distinct_plays(feed.timed_items(pages)))) as offered:
+    with cached(distinct_plays(feed.timed_items(pages))) as offered:
         polled.add(offered)
-        touched = offered.select(*_COUNT_GROUP).distinct()
+        touched = with_play_date(offered).select(*_COUNT_GROUP).distinct()
 
         def affected(rows: DataFrame) -> DataFrame:
             return join_on(on_dates_of(rows, offered), touched, _COUNT_GROUP, "semi")
@@ -170,7 +172,7 @@ def merge_daily_counts(pages: DataFrame, history: DataFrame, target: str) -> Dat
 def _first_per_moment(rows: DataFrame, *order: Column | str) -> DataFrame:
     """One dated play per listener and instant: the first by ``order``, which holds both names."""
     firsts = readable(rows).groupBy(*_MOMENT).agg(F.min(F.struct(*order)).alias("first"))
-    return with_play_date(firsts.select(*_MOMENT, *(f"first.{name}" for name in TRACK)))
+    return with_calendar(firsts.select(*_MOMENT, *(f"first.{name}" for name in TRACK)))
 
 
 def _name_changes(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def suggest_next_tracks(plays: DataFrame, cut: date, length: int = 5) -> DataFra
         .toDF(*PLAY, *_LAST_TRACK)
     )
     continued = steps.where(F.col("last_song").isNotNull())
-    follows = before_day(continued, cut).groupBy(*_LAST_TRACK, *TRACK).agg(F.count("*").alias("plays"))
+    follows = (
+        before_day(continued, cut).groupBy(*_LAST_TRACK, *TRACK).agg(F.count("*").alias("plays"))
+    )
     totals = stage(track_totals(before_day(steps, cut)))
     after_track = _leading_tracks(follows, _LAST_TRACK, length, "after_track")
     by_artist = _leading_tracks(totals, ["artist_name"], length, "by_artist")

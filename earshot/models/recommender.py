@@ -31,7 +31,8 @@ def recommend_artists(
     plays = stage(distinct_plays(with_known_artist(before_day(history, cut))))
     heard = stage(plays.groupBy(*pair).agg(F.count("*").alias("plays")))
     vote = F.floor(F.log1p("plays") * F.col("affinity") / _VOTE_UNIT)
-    votes = join_on(heard, artist_neighbours(plays, neighbours), ["artist_name"]).select(
+    model = stage(artist_neighbours(plays, neighbours))
+    votes = join_on(heard, model, ["artist_name"]).select(
         "listener_id", F.col("neighbour").alias("artist_name"), vote.alias("vote")
     )
     scored = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot.operators.joins import join_on, union_all
 from earshot.session import checkpoint, stage
 
-_WALK_STEPS_PER_CHECKPOINT = 6
+_WALK_STEPS_PER_CHECKPOINT = 9
 _MOVERS_PERCENT = 80
 
 
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star method of Kiveris et al. (2014). It takes
     a number of passes logarithmic in the size of a component and never adds edges.
     """
-    downhill = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    downhill = links.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("src", "dst")
     edges = stage(downhill.where(F.col("src") != F.col("dst")).distinct())
     while not _only_stars(edges):
         edges = stage(_small_star(_large_star(edges)))
@@ -52,7 +52,8 @@ def distances(start: DataFrame, edges: DataFrame) -> DataFrame:
         )
         nearest = F.min(F.struct("hops", "via")).alias("nearest")
         known = union_all([reached, *rings[-2:]]).groupBy("node").agg(nearest)
-        rings.append(checkpoint(known.select("node", "nearest.*").where(F.col("hops") == len(rings))))
+        fresh = known.select("node", "nearest.*").where(F.col("hops") == len(rings))
+        rings.append(checkpoint(fresh))
     return union_all(rings)
 
 
@@ -61,31 +62,31 @@ def pagerank(
 ) -> DataFrame:
     """The PageRank ``score`` of each node, for edges that have a ``weight``.
 
-    A walker who has no edge to follow jumps. That jumping share is measured once per checkpoint
-    and held for the steps in between, which changes the scale of the scores but not their
-    proportions, so they are rescaled each time. The loop ends when those steps together move
-    the scores by less than ``tolerance`` in all.
+    A walker who has no edge to follow jumps. What lands on a node by jumping is measured once per
+    checkpoint and held for the steps in between. That changes the scale of the scores but not
+    their proportions. The loop ends when their total error is provably below ``tolerance``.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     shares = stage(join_on(edges, leaving, ["src"]).select("src", "dst", share))
     jumps = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping).alias("jumps")
-    state = nodes.join(leaving.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", jumps, F.lit(0.0).alias("before"), F.lit(1.0).alias("score")
-    )
+    nodes = stage(nodes.toDF("src").join(leaving, "src", "left").select("src", jumps))
     score = F.col("score")
+    flow, arrived = (score * F.col("share")).alias("score"), F.sum(score).alias("score")
+    scores, jump = nodes.select("src", F.lit(1.0).alias("score")), 1 - damping
     while True:
-        state = checkpoint(state)
-        sums = state.agg(
-            F.sum(score).alias("mass"),
-            F.avg(score * F.col("jumps")).alias("jump"),
-            F.sum(F.abs(score - F.col("before"))).alias("moved"),
-        ).first()
-        if not sums.mass or sums.moved < tolerance * sums.mass:
-            return state.select("node", (score / (sums.mass or 1.0)).alias("score"))
-        landing = state.withColumns({"before": score, "score": F.lit(sums.jump)})
+        landing = nodes.select("src", F.lit(jump).alias("score"))
         for _ in range(_WALK_STEPS_PER_CHECKPOINT):
-            state = _walk(state, shares, landing)
+            before = scores
+            flows = join_on(shares, scores, ["src"]).select("dst", flow)
+            scores = landing.union(flows).groupBy("src").agg(arrived)
+        state = checkpoint(scores.join(before.toDF("src", "before"), "src").join(nodes, "src"))
+        mass, moved, jump = state.agg(
+            F.sum(score), F.sum(F.abs(score - F.col("before"))), F.avg(score * F.col("jumps"))
+        ).first()
+        if not mass or moved * damping / (1 - damping) < tolerance * mass:
+            return state.select("src", score / (mass or 1.0)).toDF("node", "score")
+        scores = state.select("src", "score")
 
 
 def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.02) -> DataFrame:
@@ -95,10 +96,8 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.02) -
     of the Louvain method. They move at once, so a changing fifth of them sits each pass out;
     otherwise pairs would swap for ever. It ends when at most a ``settled`` share has moved.
     """
-    strength = F.sum("weight").alias("strength")
-    members = checkpoint(
-        edges.groupBy(F.col("src").alias("node")).agg(strength).withColumn("community", F.col("node"))
-    )
+    strengths = edges.groupBy("src").agg(F.sum("weight")).toDF("node", "strength")
+    members = checkpoint(strengths.withColumn("community", F.col("node")))
     total = members.agg(F.sum("strength")).first()[0]
     for number in range(max_passes if total else 0):
         turn = F.pmod(F.xxhash64("node", F.lit(number)), 100) < _MOVERS_PERCENT
@@ -132,29 +131,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    neighbours = both_ways(edges).groupBy("src").agg(F.min("dst").alias("lowest"), F.count("*").alias("n"))
-    return neighbours.where((F.col("lowest") < F.col("src")) & (F.col("n") > 1)).isEmpty()
-
-
-def _walk(state: DataFrame, shares: DataFrame, landing: DataFrame) -> DataFrame:
-    """Pass scores along the edges once and add what lands on each node by jumping."""
-    scores = state.select(F.col("node").alias("src"), "score")
-    flows = join_on(shares, scores, ["src"]).select(
-        F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")
-    )
-    return (
-        landing.unionByName(flows, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("jumps").alias("jumps"),
-            F.max("before").alias("before"),
-            F.sum("score").alias("score"),
-        )
-    )
+    in_chain = ((F.min("dst") < F.col("src")) & (F.count("*") > 1)).alias("in_chain")
+    return both_ways(edges).groupBy("src").agg(in_chain).where("in_chain").isEmpty()
 
 
 def _with_best_community(members: DataFrame, edges: DataFrame, total: float) -> DataFrame:
-    """Add ``best``: the community, a neighbour's or its own, in which a node adds most modularity."""
+    """Add ``best``: its own or a neighbour's community, wherever a node adds most modularity."""
     beside = members.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     pulls = (
         join_on(edges, beside, ["dst"])

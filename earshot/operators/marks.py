@@ -33,9 +33,14 @@ def with_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return join_on(rows, marks, ["listener_id"], "left")
 
 
+def passes(time: Column, mark: Column, inclusive: bool = False) -> Column:
+    """Whether there is no mark or a time is later than it, or also at it if ``inclusive``."""
+    return mark.isNull() | (time >= mark if inclusive else time > mark)
+
+
 def beyond_mark(rows: DataFrame, inclusive: bool = False) -> DataFrame:
-    """The readable rows later than their ``mark``, or also those at it if ``inclusive``."""
-    return readable(rows).where(_passes(F.col("play_time"), inclusive)).drop("mark")
+    """The readable rows that pass their ``mark``."""
+    return readable(rows).where(passes(F.col("play_time"), F.col("mark"), inclusive)).drop("mark")
 
 
 def new_rows(batch: DataFrame, marks: DataFrame, inclusive: bool = False) -> DataFrame:
@@ -58,7 +63,7 @@ def with_running_mark(pages: DataFrame, marks: DataFrame) -> DataFrame:
 def ledger(marked_pages: DataFrame) -> DataFrame:
     """Account for every item of each page from :func:`with_running_mark`."""
     timed = marked_pages.withColumn("times", F.coalesce(feed.item_times(), F.array()))
-    appended = F.array_size(F.filter("times", lambda time: _passes(time, inclusive=False)))
+    appended = F.array_size(F.filter("times", lambda time: passes(time, F.col("mark"))))
     return timed.select(
         *PAGE,
         F.col("mark").alias("mark_before"),
@@ -68,8 +73,3 @@ def ledger(marked_pages: DataFrame) -> DataFrame:
         (F.array_size("times") - appended).alias("dropped"),
         F.greatest("mark", F.array_max("times")).alias("mark_after"),
     )
-
-
-def _passes(time: Column, inclusive: bool) -> Column:
-    mark = F.col("mark")
-    return mark.isNull() | (time >= mark if inclusive else time > mark)

@@ -25,7 +25,9 @@ def slice_by_time(
     rows: DataFrame, column: str, width: timedelta = SLICE_WIDTH, descending: bool = False
 ) -> DataFrame:
     """Cut rows into slices of equal duration along a timestamp column."""
-    slot = time_slot(column, width)
+    # A join adds a null filter to only one side of a nullable key. The two passes of a sliced
+    # window would then differ, and could no longer share the shuffles that produce their input.
+    slot = F.coalesce(time_slot(column, width), F.lit(0))
     return rows.withColumn(SLICE, -slot if descending else slot)
 
 
@@ -84,7 +86,7 @@ class SlicedWindow:
         )
         in_slice = aggregate(value).over(earlier(piece, self.order))
         return (
-            rows.join(carried, piece, "left")
+            rows.join(carried, piece)
             .withColumn(name, combine(F.col("_carried"), in_slice))
             .drop("_carried", SLICE)
         )
@@ -96,9 +98,9 @@ def earlier(by: Sequence[Column | str], order: Sequence[Column | str]) -> Window
 
 
 def with_previous_play(plays: DataFrame, names: Sequence[str], gap: timedelta) -> DataFrame:
-    """Add ``previous``, a struct of the ``names`` of the listener's play just before.
+    """Add the listener's play just before: its ``names`` as ``previous``, and ``previous_time``.
 
-    Plays are ordered by time and then by ``names``. ``previous`` is null if that play is more
+    Plays are ordered by time and then by ``names``. Both columns are null if that play is more
     than ``gap`` away. Since the reach is limited, the last ``gap`` of every slice is lent to the
     next one as context, and no summaries have to be joined back.
     """
@@ -106,10 +108,15 @@ def with_previous_play(plays: DataFrame, names: Sequence[str], gap: timedelta) -
     own_slice = time_slot("play_time", width)
     reached = F.sequence(own_slice, time_slot(shifted("play_time", gap), width))
     in_slice = Window.partitionBy("listener_id", SLICE).orderBy("play_time", *names)
-    near = within(F.lag("play_time").over(in_slice), "play_time", gap)
+    previous_time = F.lag("play_time").over(in_slice)
+    near = within(previous_time, "play_time", gap)
+    previous = {
+        "previous": F.when(near, F.lag(F.struct(*names)).over(in_slice)),
+        "previous_time": F.when(near, previous_time),
+    }
     return (
         plays.withColumn(SLICE, F.explode(reached))
-        .withColumn("previous", F.when(near, F.lag(F.struct(*names)).over(in_slice)))
+        .withColumns(previous)
         .where(F.col(SLICE) == own_slice)
         .drop(SLICE)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import evaluated_once
-from earshot.functions.times import DAY, HOUR, instant, midnight, utc_date
+from earshot.functions.times import DAY, HOUR, instant, midnight, utc_date, week_start
 from earshot.operators.joins import union_all
 from earshot.operators.ordered import SlicedWindow, slice_by_time
 from earshot.schemas import PLAY, TRACK
@@ -30,6 +30,11 @@ def with_play_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("play_date", utc_date("play_time"))
 
 
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add ``play_date`` and ``play_week``, its Monday, by which the stores are partitioned."""
+    return with_play_date(rows).withColumn("play_week", week_start("play_time"))
+
+
 def readable(rows: DataFrame) -> DataFrame:
     """The timed rows whose time could be read."""
     return rows.where(F.col("play_time").isNotNull())
@@ -69,9 +74,11 @@ def from_day(rows: DataFrame, day: date) -> DataFrame:
     """The timed rows from the start of a UTC date on.
 
     Each time column that the rows have is bounded, because Spark cannot derive one bound from
-    another: ``play_date`` skips partitions, and time text is dropped in the scan, unparsed. No
+    another: the week and the date skip files, and time text is dropped in the scan, unparsed. No
     offset moves a time by a whole day, so text dated before the previous day cannot qualify.
     """
+    if "play_week" in rows.columns:
+        rows = rows.where(F.col("play_week") > day - timedelta(weeks=1))
     if "play_date" in rows.columns:
         rows = rows.where(F.col("play_date") >= day)
     if _has_time_text(rows):
@@ -81,6 +88,8 @@ def from_day(rows: DataFrame, day: date) -> DataFrame:
 
 def before_day(rows: DataFrame, day: date) -> DataFrame:
     """The timed rows before the start of a UTC date, bounded like :func:`from_day`."""
+    if "play_week" in rows.columns:
+        rows = rows.where(F.col("play_week") < day)
     if "play_date" in rows.columns:
         rows = rows.where(F.col("play_date") < day)
     if _has_time_text(rows):
@@ -89,12 +98,15 @@ def before_day(rows: DataFrame, day: date) -> DataFrame:
 
 
 def on_dates_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The timed rows on any ``play_date`` of ``batch``, read without scanning other partitions.
+    """The timed rows on the dates that ``batch`` touches, with their ``play_date``.
 
     The dates, whose number the calendar bounds, are fetched first so that the scan knows them.
     """
-    dates = batch.select(F.unix_date("play_date")).dropna().distinct()
-    days = [day for (day,) in dates.collect()]
+    calendar = with_calendar(readable(batch)).select(*map(F.unix_date, ["play_date", "play_week"]))
+    weeks = dict(calendar.distinct().collect())
+    days = list(weeks)
+    if "play_week" in rows.columns:
+        rows = rows.where(F.unix_date("play_week").isin(set(weeks.values())))
     if days and _has_time_text(rows):
         day_before = F.date_from_unix_date(F.lit(min(days) - 1))
         rows = rows.where(F.col("played_at") >= day_before.cast("string"))

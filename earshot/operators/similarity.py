@@ -22,6 +22,9 @@ from earshot.session import checkpoint, stage, task_count
 _WORKING_CELLS = 1 << 22
 # About how many parts one MinHash divides a crowd of similar sets into.
 _MINHASH_FANOUT = 8
+_TILE_RESULT = (
+    "block long, other_block long, slot long, other_slot long, shared long, similarity double"
+)
 
 
 def nearest_exact(
@@ -53,10 +56,7 @@ def nearest_exact(
     found = (
         _tile_rows(memberships, owners, blocks, width)
         .groupBy("block", "other_block")
-        .applyInArrow(
-            search_tile,
-            "block long, other_block long, slot long, other_slot long, shared long, similarity double",
-        )
+        .applyInArrow(search_tile, _TILE_RESULT)
     )
     names = owners.select("block", "slot", "owner")
     neighbours = names.toDF("other_block", "other_slot", "neighbour")
@@ -115,7 +115,12 @@ def _tile_rows(memberships: DataFrame, owners: DataFrame, blocks: int, width: in
 
 
 def _tile_nearest(
-    block: int, other_block: int, batches: Iterator[pa.RecordBatch], width: int, k: int, min_shared: int
+    block: int,
+    other_block: int,
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    k: int,
+    min_shared: int,
 ) -> Iterator[pa.RecordBatch]:
     """The ``k`` nearest of each owner of either block among the owners of the other."""
     shared = np.zeros((width, width), np.int64)

@@ -49,3 +49,19 @@ def reconcile_history_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The listeners and days on which the history and the archive disagree."""
     archive = with_play_time(snapshot.archive(spark, folder))
     return audits.reconcile(snapshot.history(spark, folder), archive)
+
+
+def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """How many polled items the next load would append to each store, without writing any."""
+    return audits.load_preview(snapshot.pages(spark, folder), store_marks(spark, folder))
+
+
+def poll_interval_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """How many plays a page of twenty would miss at each of several polling intervals."""
+    return audits.poll_interval_loss(snapshot.plays(spark, folder))
+
+
+def address_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """The listeners whose address is missing, unusable or shared with another listener."""
+    recipients = snapshot.recipients(spark, folder)
+    return audits.address_problems(recipients, snapshot.stored_history(spark, folder))

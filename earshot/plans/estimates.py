@@ -64,7 +64,9 @@ def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.listener_segments(snapshot.plays(spark, folder))
 
 
-def forecast_artist_plays(spark: SparkSession, folder: str, cut: date = ARTIST_MODEL_CUT) -> DataFrame:
+def forecast_artist_plays(
+    spark: SparkSession, folder: str, cut: date = ARTIST_MODEL_CUT
+) -> DataFrame:
     """Every artist's forecast and true daily plays for the week from ``cut``."""
     return forecast.forecast_artist_plays(snapshot.history(spark, folder), cut)
 

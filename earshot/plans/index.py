@@ -6,9 +6,19 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from earshot.plans import audits, estimates, listeners, loads, music, reports, streams, upkeep
-
-_MODULES = (loads, reports, upkeep, audits, music, listeners, streams, estimates)
+from earshot.plans import (
+    audits,
+    estimates,
+    listeners,
+    loads,
+    music,
+    reports,
+    steps,
+    streams,
+    upkeep,
+)
+
+_MODULES = (loads, reports, steps, upkeep, audits, music, listeners, streams, estimates)
 _SQL = resources.files(__package__) / "sql"
 
 

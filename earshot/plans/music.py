@@ -36,6 +36,11 @@ def track_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return habits.next_tracks(snapshot.plays(spark, folder))
 
 
+def track_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each track's usual length and how often it is skipped, told from the times between plays."""
+    return habits.track_lengths(snapshot.plays(spark, folder))
+
+
 def folded_track_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each track's plays across spellings that differ in case, spacing or Unicode form."""
     return catalogue.folded_totals(snapshot.plays(spark, folder))

@@ -37,7 +37,7 @@ def consolidate_stores(spark: SparkSession, folder: str) -> DataFrame:
         snapshot.raw_log(spark, folder),
         run.target,
         run.quarantine,
-    ).drop("play_date")
+    ).drop("play_date", "play_week")
 
 
 def merge_backfilled_plays(spark: SparkSession, folder: str) -> DataFrame:

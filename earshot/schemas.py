@@ -19,3 +19,4 @@ RECIPIENTS = "listener_id bigint, recipient string"
 DATED_PLAYS = (
     "listener_id bigint, song_name string, artist_name string, play_time timestamp, play_date date"
 )
+STORED_PLAYS = f"{DATED_PLAYS}, play_week date"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.operators.joins import join_on
 from earshot.operators.marks import latest_marks
-from earshot.operators.plays import on_dates_of, with_play_date, with_play_time
+from earshot.operators.plays import on_dates_of, with_calendar, with_play_time
 from earshot.sources import landing
 from earshot.sources.tables import Commit, Table
 
@@ -15,15 +15,16 @@ _ORIGIN = {"page_seq": "bigint", "pos": "int", "payload_id": "bigint"}
 
 
 class History(Table):
-    """The live, append-only history: every loaded row, partitioned by ``play_date``.
+    """The live, append-only history: every loaded row, partitioned by week.
 
     Rows keep their time text next to the parsed instant, so it is parsed once, on the way in.
+    Late plays scatter each load over many dates, and a folder per date would mean tiny files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         origin = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN.items())
-        schema = f"{schemas.PLAY_HISTORY}, play_time timestamp, play_date date, {origin}"
-        super().__init__(spark, path, schema, "play_date")
+        schema = f"{schemas.STORED_PLAYS}, played_at string, {origin}"
+        super().__init__(spark, path, schema, "play_week")
         self._marks = Table(spark, f"{path}/_marks", "listener_id bigint, mark timestamp")
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
@@ -33,7 +34,7 @@ class History(Table):
             for name, kind in _ORIGIN.items()
             if name not in rows.columns
         }
-        return super().append(with_play_date(rows).withColumns(unknown), label)
+        return super().append(with_calendar(rows).withColumns(unknown), label)
 
     def marks(self) -> DataFrame:
         """Each listener's latest stored time, without a scan of the whole history.
@@ -53,19 +54,19 @@ class History(Table):
 
 
 class PlaySet(Table):
-    """A table that holds each play exactly once, partitioned by ``play_date``."""
+    """A table that holds each play exactly once, partitioned by week."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.DATED_PLAYS, "play_date")
+        super().__init__(spark, path, schemas.STORED_PLAYS, "play_week")
 
     def add(self, plays: DataFrame, label: str = "") -> Commit:
-        """Append those of some distinct, dated plays that the table lacks, however old.
+        """Append those of some distinct plays that the table lacks, however old.
 
         Only the dates that they touch are searched, so the cost follows the size of the batch
         and not the age of the table. ``plays`` is read twice and is best cached.
         """
         stored = on_dates_of(self.read(), plays).select(*schemas.PLAY)
-        return self.append(join_on(plays, stored, schemas.PLAY, "anti"), label)
+        return self.append(with_calendar(join_on(plays, stored, schemas.PLAY, "anti")), label)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -77,8 +77,10 @@ class _Commits:
         commit = Commit(max(attempts, default=0) + 1, kind, label)
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
         if self.partition:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+            # Rebalancing merges small groups into one task and splits large ones. Files that hold
+            # few dates also have statistics narrow enough to skip them by.
+            group = "play_date" if "play_date" in self.columns else self.partition
+            writer = rows.hint("rebalance", group).write.partitionBy(self.partition)
         else:
             writer = rows.write
         writer.save(f"{self.folder.path}/{commit.folder}", self.file_format, **self.options)

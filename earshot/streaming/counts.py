@@ -76,7 +76,8 @@ def stream_windows(
     """
     table = artist_windows_table(spark, target)
     items = with_known_artist(feed.timed_items(landing.PAGES.stream(spark, source)))
-    timely = within("play_time", "fetched_at", lateness) & (F.col("play_time") <= F.col("fetched_at"))
+    played, fetched = F.col("play_time"), F.col("fetched_at")
+    timely = (played <= fetched) & within(played, fetched, lateness)
     # Each item stands once for its play and once, with no play, for its listener. After repeats
     # are dropped both are plain counts, so no set of listeners is ever held in one state row.
     play_or_listener = F.array(F.struct("song_name", "play_time"), F.lit(None))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.jobs.loads import append_marked
 from earshot.operators import feed, marks
-from earshot.operators.plays import distinct_plays, readable, with_play_date
+from earshot.operators.plays import distinct_plays, readable
 from earshot.schemas import PLAY
 from earshot.session import cached
 from earshot.sources import landing
@@ -15,7 +15,12 @@ from earshot.streaming.runner import start
 
 
 def stream_all_plays(
-    spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Append every readable item to the history, however late or repeated."""
     history, rejects = History(spark, target), Quarantine(spark, quarantine)
@@ -28,7 +33,12 @@ def stream_all_plays(
 
 
 def stream_new_plays(
-    spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    drain: bool = False,
 ) -> StreamingQuery:
     """Append the items later than everything in their listener's history and earlier pages.
 
@@ -56,7 +66,7 @@ def stream_each_play_once(
     table = PlaySet(spark, target)
 
     def store(items: DataFrame, label: str) -> None:
-        with cached(with_play_date(distinct_plays(items))) as plays:
+        with cached(distinct_plays(items)) as plays:
             table.add(plays, label)
 
     items = feed.timed_items(landing.PAGES.stream(spark, source))

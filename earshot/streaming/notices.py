@@ -14,11 +14,15 @@ from earshot.sources.tables import KeyedTable, Table
 from earshot.streaming.runner import start
 
 _PAIR = ["listener_id", "artist_name"]
+_POLLS = "listener_id bigint, fetched_at timestamp, ok boolean"
 
 
 def first_listens_table(spark: SparkSession, path: str) -> Table:
     """One notice per listener and newly heard artist."""
-    schema = "listener_id bigint, artist_name string, page_seq bigint, play_time timestamp, song_name string"
+    schema = (
+        "listener_id bigint, artist_name string, page_seq bigint, play_time timestamp, "
+        "song_name string"
+    )
     return Table(spark, path, schema)
 
 
@@ -69,7 +73,7 @@ def stream_alerts(
     success, so an alert that this leaves one failure short is withdrawn.
     """
     alerts = alerts_table(spark, target)
-    carried = Table(spark, f"{target}/_open", "listener_id bigint, fetched_at timestamp, ok boolean")
+    carried = Table(spark, f"{target}/_open", _POLLS)
 
     def store(responses: DataFrame, label: str) -> None:
         with cached(_polls(responses.union(carried.read()))) as polls:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.times import within
 from earshot.operators import sessions
-from earshot.operators.plays import distinct_plays, with_play_date, with_play_time
+from earshot.operators.plays import distinct_plays, with_play_time
 from earshot.operators.ranking import first_of_each
 from earshot.session import cached
 from earshot.sources import landing
@@ -42,7 +42,7 @@ def stream_listening_sessions(
     seen = PlaySet(spark, f"{target}/_seen")
 
     def store(rows: DataFrame, label: str) -> None:
-        with cached(with_play_date(distinct_plays(rows))) as plays:
+        with cached(distinct_plays(rows)) as plays:
             unseen = seen.read([seen.add(plays, label)])
         with cached(sessions.spans(unseen, gap).drop("span")) as spans:
             table.upsert(_changes(table.read(), spans, gap), label)

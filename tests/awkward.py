@@ -38,11 +38,13 @@ BAD_RECORDS = [
     *(None, "", ",SONG_NAME,ARTIST_NAME,PLAYED_AT", '3,"cut', "Rain,Ash,2024-01-30T10:00:00Z"),
     *('4,a"b,Ash,2024-01-30T10:00:00Z', '5,"a"b,Ash,2024-01-30T10:00:00Z'),
     *("-1,Rain,Ash,2024-01-30T10:00:00Z", "1234567890123456789,Rain,Ash,2024-01-30T10:00:00Z"),
-    *("6,Rain,Ash,2024-01-30T10:00:00Z7,Home,Ash,2024-01-30T10:05:00Z", "8,a\nb,,2024-01-30T10:00:00Z"),
+    "6,Rain,Ash,2024-01-30T10:00:00Z7,Home,Ash,2024-01-30T10:05:00Z",
+    "8,a\nb,,2024-01-30T10:00:00Z",
 ]
 BAD_PAYLOADS = [
     *(None, "", " ", "null", "<html></html>", '{"items":null}', '{"items":{}}', '[{"items":[]}]'),
-    *('{"items":[]} more', '{"items":[]}}', '{"items":[]},{}', "{'items':[]}", '{"items":[],"a":"cu'),
+    *('{"items":[]} more', '{"items":[]}}', '{"items":[]},{}'),
+    *("{'items':[]}", '{"items":[],"a":"cu'),
     *('{"error":{"status":401}}', '{"error":{}}', '{"error":"text"}', '{"error":{"status":401,'),
 ]
 # Listening starts shortly before the edges of a week, a year, a reporting period and a day.
@@ -95,7 +97,9 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> None:
     write_snapshot(
         folder,
         play_history=maker.copies(
-            (who, song, credits[0], maker.spell(time)) for who, song, credits, time in loaded if who != 3
+            (who, song, credits[0], maker.spell(time))
+            for who, song, credits, time in loaded
+            if who != 3
         ),
         play_archive=maker.copies(
             (who, song, credits[0], maker.mostly(time, [None]))
@@ -127,6 +131,7 @@ class _Maker(random.Random):
             who = self.choice(LISTENERS)
             time = self.choice(STARTS) + timedelta(minutes=self.choice([0, 30, 60]))
             quick = self.random() < 0.06
+            pauses = [0, 0.5, 1] if quick else [0, 5, 5, 10, 30, 200]
             song, credits = "Rain", ["Ash"]
             for _ in range(90 if quick else self.randint(1, 25)):
                 if self.random() < 0.7:
@@ -134,7 +139,7 @@ class _Maker(random.Random):
                     song, credits = self.choice(SONGS), [self.choice(ARTISTS)]
                     credits += self.sample(guests, self.mostly(0, [1, 2], 0.03))
                 plays.append((who, song, credits, time))
-                time += timedelta(minutes=self.choice([0, 0.5, 1] if quick else [0, 5, 5, 10, 30, 200]))
+                time += timedelta(minutes=self.choice(pauses))
                 time += timedelta(microseconds=self.mostly(0, [1, 100_000]))
         return plays
 
@@ -154,7 +159,8 @@ class _Maker(random.Random):
 
     def item(self, play: tuple) -> dict | None:
         _, song, credits, time = play
-        artists = self.mostly([{"name": name} for name in credits], [None, [], [None, {"name": "Fir"}]])
+        named = [{"name": name} for name in credits]
+        artists = self.mostly(named, [None, [], [None, {"name": "Fir"}]])
         track = self.mostly({"name": song, "artists": artists}, [None])
         return self.mostly({"track": track, "played_at": self.spell(time)}, [None])
 
@@ -175,6 +181,7 @@ class _Maker(random.Random):
         rows = []
         for who, _, fetched, items in self.copies(pages):
             body = {"next": {"items": 1}, "items": items}
-            written = json.dumps(body, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+            escaped, indent = self.random() < 0.5, self.choice([None, 1])
+            written = json.dumps(body, ensure_ascii=escaped, indent=indent)
             rows.append((len(rows), who, fetched, self.mostly(written, BAD_PAYLOADS, 0.5)))
         return rows

@@ -43,7 +43,8 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
-    ordered = table.sort_by([(name, "ascending") for name in table.schema.names])
+    flat = [field.name for field in table.schema if not pa.types.is_nested(field.type)]
+    ordered = table.sort_by([(name, "ascending") for name in flat])
     return zip(*(column.to_pylist() for column in ordered.columns), strict=True)
 
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             "spark.sql.shuffle.partitions": "8",

@@ -25,12 +25,12 @@ def plays(spark, folder):
 
 @pytest.fixture
 def crowd(spark):
-    """More listeners and tracks than any sketch holds exactly. One track has a third of the rows."""
+    """More listeners and tracks than any sketch holds exactly, and one hot track."""
     number = F.col("id")
-    song = F.when(number < 100_000, "Hit").when(number < 100_600, "Riser").otherwise(number.cast("string"))
+    heavy = F.when(number < 100_000, "Hit").when(number < 100_600, "Riser")
     return spark.range(300_000).select(
         F.pmod(number, 150_000).alias("listener_id"),
-        song.alias("song_name"),
+        heavy.otherwise(number.cast("string")).alias("song_name"),
         F.when(number < 100_000, "Ash").when(number < 200_000, "Birch").alias("artist_name"),
         F.timestamp_seconds(number).alias("play_time"),
     )
@@ -89,7 +89,8 @@ def test_ingest_delay(spark, folder):
     assert [row[:2] for row in found] == [(day, p) for day in sorted(delays) for p in (50, 90, 99)]
     for day, percentile, count, estimate in found:
         exact = sorted(delays[day])
-        low, high = max(1, (percentile - 1) * count // 100), math.ceil((percentile + 1) * count / 100)
+        low = max(1, (percentile - 1) * count // 100)
+        high = math.ceil((percentile + 1) * count / 100)
         assert count == len(exact) and exact[low - 1] <= estimate <= exact[high - 1]
 
 
@@ -99,7 +100,8 @@ def test_the_key_filter_never_misses_and_rarely_errs(spark, folder, plays):
     polled = set(rows_of(items, "listener_id", "play_time"))
     found = rows_of(estimates.approx_seen_plays(spark, folder))
     flagged = {row[:2] for row in found if row[2]}
-    assert [row[:2] for row in found] == sorted(polled) and {row[2] for row in found} == {True, False}
+    assert [row[:2] for row in found] == sorted(polled)
+    assert {row[2] for row in found} == {True, False}
     assert flagged >= polled & stored
     assert len(flagged - stored) <= max(5, 0.02 * len(polled - stored))
 

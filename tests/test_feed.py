@@ -6,7 +6,18 @@ import pytest
 
 from earshot import schemas
 from earshot.operators import feed, log_records, marks, validation
-from tests.builders import at, clocks_of, frame, history, item, page, pages, rows_of, text, values_of
+from tests.builders import (
+    at,
+    clocks_of,
+    frame,
+    history,
+    item,
+    page,
+    pages,
+    rows_of,
+    text,
+    values_of,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -40,7 +51,8 @@ def test_the_walk_ends_with_the_first_page_that_ends_outside_the_day():
         page(1, 2, "09:00"),
         page(1, 1, YESTERDAY),
     )
-    assert values_of(feed.items_covering(refetched, date(2024, 8, 22)), "page_seq") == [3, 3, 4, 4, 5]
+    gathered = feed.items_covering(refetched, date(2024, 8, 22))
+    assert values_of(gathered, "page_seq") == [3, 3, 4, 4, 5]
 
 
 def test_the_lookback_excludes_its_cursor_and_has_no_end():

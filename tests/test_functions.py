@@ -51,7 +51,8 @@ def test_calendar_functions_agree_with_python(local_times, offset):
     got = apply(calendar, [time.isoformat() for time in written])
     for parts, time in zip(got, (time.astimezone(UTC) for time in written), strict=True):
         monday = time.date() - timedelta(days=time.weekday())
-        assert [*parts.values()] == [f"{time:%Y-%m-%dT%H:%M:%S.%fZ}", time.date(), time.hour, monday]
+        text = f"{time:%Y-%m-%dT%H:%M:%S.%fZ}"
+        assert [*parts.values()] == [text, time.date(), time.hour, monday]
 
 
 def test_the_written_date_ignores_the_offset_and_the_rest():
@@ -105,7 +106,8 @@ def test_only_notes_that_announce_a_version_are_taken_off():
         "Rain (Part 2) (Acoustic)": ("Rain (Part 2)", "acoustic"),
         "Rain - Again - Club Mix": ("Rain - Again", "remix"),
     }
-    originals = ["Live", "Long Live", "Rain (Part 2)", "Rain (Live Forever)", " (Remix)", "A-Live", ""]
+    originals = ["Live", "Long Live", "Rain (Part 2)", "Rain (Live Forever)", "A-Live"]
+    originals += [" (Remix)", ""]
     cases = {**versions, **{title: (title, "original") for title in originals}}
     assert [tuple(row.values()) for row in apply(titles.split_version, cases)] == [*cases.values()]
 
@@ -123,7 +125,8 @@ def test_a_message_decodes_to_what_went_in():
     wire = base64.urlsafe_b64decode(raw)
     assert wire.isascii() and max(map(len, wire.split(b"\r\n"))) <= 78
     message = email.message_from_bytes(wire, policy=email.policy.default)
-    assert [message[name] for name in ("To", "From", "Subject")] == ["a@mail.example", sender, subject]
+    headers = [message[name] for name in ("To", "From", "Subject")]
+    assert headers == ["a@mail.example", sender, subject]
     assert message.get_content() == body
 
 

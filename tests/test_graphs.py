@@ -36,7 +36,8 @@ def test_pagerank_solves_the_walk_exactly(spark, folder):
             weights[place[artist], place[next_artist]] += 1
     weights[weights.sum(axis=1) == 0] = 1
     walk = weights / weights.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * walk.T, np.full(len(place), 0.15 / len(place)))
+    jump = np.full(len(place), 0.15 / len(place))
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * walk.T, jump)
     scores = dict(rows_of(music.artist_pagerank(spark, folder)))
     assert scores == pytest.approx(dict(zip(place, exact, strict=True)), rel=1e-7)
 

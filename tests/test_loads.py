@@ -65,7 +65,8 @@ def test_ingest_survives_stops_and_reruns(spark, paths, stored, quarantine, with
     def ingest():
         return loads.ingest(spark, paths.source, paths.target, paths.quarantine)
 
-    landing.PAGES.land(pages(page(1, 1, "11:00", "never", "10:00"), page(1, 2, "11:00")), paths.source)
+    overlapping = pages(page(1, 1, "11:00", "never", "10:00"), page(1, 2, "11:00"))
+    landing.PAGES.land(overlapping, paths.source)
     assert clocks_of(with_stops(ingest)) == ["11:00", "11:00"]
     assert ingest().isEmpty()
     landing.PAGES.land(pages(page(1, 3, "12:00", "10:30")), paths.source)
@@ -109,7 +110,8 @@ def test_refused_responses_keep_their_text_and_reason(paths, stored, quarantine,
     rows = [(number, 1, at("23:00"), body) for number, body in enumerate(bodies)]
 
     def load():
-        return loads.load_responses(frame(schemas.FEED_PAYLOADS, rows), paths.target, paths.quarantine)
+        responses = frame(schemas.FEED_PAYLOADS, rows)
+        return loads.load_responses(responses, paths.target, paths.quarantine)
 
     assert rows_of(with_stops(load), "play_time", "payload_id") == [(at("11:00"), 4)]
     assert load().isEmpty()

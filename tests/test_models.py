@@ -86,7 +86,8 @@ def test_segments_are_tight_and_stable(spark, sample, plays):
     for who, time, _, _ in plays:
         hours[who][time.hour] += 1
     found = rows_of(estimates.listener_segments(spark, sample))
-    assert [row[:2] for row in found] == [(who, n.sum()) for who, n in hours.items() if n.sum() >= 50]
+    regulars = [(who, counts.sum()) for who, counts in hours.items() if counts.sum() >= 50]
+    assert [row[:2] for row in found] == regulars
     profiles = np.array([hours[who] / count for who, count, _, _ in found])
     segments = np.array([row[2] for row in found])
     assert set(segments) == set(range(6))
@@ -126,7 +127,7 @@ def test_suggestions_back_off_and_ignore_the_play_itself(spark):
     training = [(1, *track, f"2024-08-01T10:0{n}:00Z") for n, track in enumerate(tracks)]
     later = [(2, "Rain", "Ash", "10:00"), (2, None, "Ash", "10:10"), (2, "New", "Fir", "10:30")]
     plays = distinct_plays(history(*training, *later))
-    ((suggested,),) = rows_of(next_track.suggest_next_tracks(plays, at("00:00").date()), "suggestions")
+    ((*_, suggested),) = rows_of(next_track.suggest_next_tracks(plays, at("00:00").date()))
     assert [track["song_name"] for track in suggested] == ["Fog", "Dew", "Rain", "Hit"]
 
 
@@ -134,7 +135,8 @@ def test_tracks_played_together_later_lie_close(spark, sample, plays):
     training = Counter(p[2:] for p in plays if None not in p and p[1].date() < TRACK_MODEL_CUT)
     found = rows_of(estimates.track_embeddings(spark, sample))
     assert [row[:3] for row in found] == sorted((*t, n) for t, n in training.items() if n >= 5)
-    vectors, place = np.array([row[3] for row in found]), {row[:2]: n for n, row in enumerate(found)}
+    vectors = np.array([row[3] for row in found])
+    place = {row[:2]: n for n, row in enumerate(found)}
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     beaten = []
     for first, second in steps(plays):
@@ -157,5 +159,6 @@ def test_tracks_played_together_later_lie_close(spark, sample, plays):
 def test_plays_from_the_cut_on_change_no_prediction(spark, awkward, model, truth):
     everything = snapshot.history(spark, awkward)
     only_earlier = before_day(everything, LAPSE_CUT).repartition(5)
-    seen, blind = (rows_of(model(rows, LAPSE_CUT).drop(*truth)) for rows in (everything, only_earlier))
+    seen = rows_of(model(everything, LAPSE_CUT).drop(*truth))
+    blind = rows_of(model(only_earlier, LAPSE_CUT).drop(*truth))
     assert seen and seen == blind

@@ -79,7 +79,8 @@ def test_every_message_decodes_to_its_listeners_digest(spark, folder):
     outbox = rows_of(plans.weekly_email_outbox(spark, folder))
     assert outbox and [row[0] for row in outbox] == sorted(expected)
     for listener, *fields, raw in outbox:
-        message = email.message_from_bytes(base64.urlsafe_b64decode(raw), policy=email.policy.default)
+        wire = base64.urlsafe_b64decode(raw)
+        message = email.message_from_bytes(wire, policy=email.policy.default)
         decoded = (message["To"], message["From"], message["Subject"], message.get_content())
         assert tuple(fields) == decoded == expected[listener]
 
@@ -113,7 +114,8 @@ def test_reporting_again_after_a_load_appends_nothing_twice(spark, paths):
 
 def test_rebuilding_one_week_replaces_only_that_week(spark, paths):
     def weeks(song):
-        return history((1, song, None, "2024-08-18T23:59:59Z"), (1, song, None, "2024-08-19T00:00:00Z"))
+        sunday, monday = "2024-08-18T23:59:59Z", "2024-08-19T00:00:00Z"
+        return history((1, song, None, sunday), (1, song, None, monday))
 
     reports.rebuild_weekly_charts(weeks("Old"), paths.target)
     table = reports.rebuild_weekly_charts(weeks("New"), paths.target, week=AS_OF)

@@ -1,4 +1,4 @@
-"""The properties that matter on a cluster: pruned scans, split hot keys and shared scratch space."""
+"""What matters on a cluster: pruned scans, split hot keys and shared scratch space."""
 
 import re
 from contextlib import contextmanager

@@ -25,7 +25,8 @@ def nearest(sets: dict[int, set], k: int, min_shared: int = 1) -> list[tuple]:
             for neighbour, other in sets.items()
             if neighbour != owner and len(own & other) >= min_shared
         )
-        rows += [(owner, n, who, shared, -score) for n, (score, who, shared) in enumerate(scored[:k], 1)]
+        for rank, (score, neighbour, shared) in enumerate(scored[:k], 1):
+            rows.append((owner, rank, neighbour, shared, -score))
     return rows
 
 
@@ -46,7 +47,8 @@ def test_approximate_search_comes_close_while_comparing_few():
         for owner in range(900)
     }
     found = rows_of(similarity.nearest_approximate(memberships(sets), 5, cell_size=16))
-    assert all(score == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, _, b, _, score in found)
+    for owner, _, neighbour, _, score in found:
+        assert score == len(sets[owner] & sets[neighbour]) / len(sets[owner] | sets[neighbour])
     assert sum(row[4] for row in found) >= 0.85 * sum(row[4] for row in nearest(sets, 5))
 
 
@@ -63,7 +65,10 @@ def test_itemsets_are_exact_even_with_baskets_that_hold_everything(monkeypatch):
     baskets = [set(chance.choices(names, range(40), k=chance.randint(1, 12))) for _ in range(300)]
     baskets += [set(names)] * 9
     counts = Counter(
-        subset for held in baskets for size in (1, 2, 3) for subset in combinations(sorted(held), size)
+        subset
+        for held in baskets
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(held), size)
     )
     rows = [(number, name) for number, held in enumerate(baskets) for name in held]
     found = itemsets.frequent_itemsets(frame("basket int, item string", rows), len(baskets), 14, 3)

@@ -21,8 +21,8 @@ def deliver(paths, with_stops):
 
     def run(job, rows, kind=landing.PAGES, stopping=False):
         def drain():
-            places = {"source": paths.source, "target": paths.target, "checkpoint": paths.checkpoint}
-            job(**places, drain=True).awaitTermination()
+            places = {"source": paths.source, "target": paths.target}
+            job(**places, checkpoint=paths.checkpoint, drain=True).awaitTermination()
 
         kind.land(rows, paths.source)
         return with_stops(drain) if stopping else drain()
@@ -41,7 +41,9 @@ def test_the_plain_stream_stores_everything_once(spark, paths, deliver):
 
 def test_a_scheduled_stream_loads_at_once_and_then_waits(spark, paths):
     landing.PAGES.land(pages(page(1, 1, "12:00")), paths.source)
-    query = loads.stream_all_plays(spark, paths.source, paths.target, paths.quarantine, paths.checkpoint)
+    query = loads.stream_all_plays(
+        spark, paths.source, paths.target, paths.quarantine, paths.checkpoint
+    )
     try:
         deadline = time.monotonic() + 120
         while query.isActive and not query.lastProgress and time.monotonic() < deadline:

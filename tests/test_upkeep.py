@@ -25,7 +25,8 @@ def test_the_canonical_table_is_replaced_and_accounts_for_every_row(spark, paths
 
 
 def test_compaction_loses_nothing_if_it_stops_and_is_idempotent(spark, paths, monkeypatch):
-    distinct = [(1, "Rain", "Ash", at("10:00")), (1, "rain", "Ash", at("10:00")), (1, None, None, None)]
+    distinct = [(1, song, "Ash", at("10:00")) for song in ("Rain", "rain")]
+    distinct.append((1, None, None, None))
     archive = Archive(spark, "spark_catalog.default.compacted_archive")
     archive.create(frame(schemas.PLAY_ARCHIVE, distinct * 2), paths.target)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
