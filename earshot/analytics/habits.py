@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from earshot.functions.times import HOUR, shifted, time_slot
 from earshot.operators import sessions
 from earshot.operators.graphs import both_ways
+from earshot.operators.joins import join_on
 from earshot.operators.ordered import SLICE, slice_by_time, with_previous_play
 from earshot.operators.plays import with_known_track, with_play_date
 from earshot.operators.ranking import top_k
 from earshot.operators.sessions import SESSION_GAP
 from earshot.schemas import TRACK
-from earshot.session import checkpoint
 
 NEXT_TRACK = ("next_song", "next_artist")
 
@@ -25,11 +25,11 @@ def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     A shared account may never pause, so one session can hold most of its plays. Artists are
     therefore counted by an ordinary aggregation, after spans have been given their session.
     """
-    by_artist = checkpoint(sessions.spans(plays, gap, "artist_name"))
+    by_artist = sessions.spans(plays, gap, "artist_name")
     numbered = sessions.with_session_no(sessions.combine(by_artist, "span"), gap)
     span = ["listener_id", "span"]
     return (
-        by_artist.join(numbered.select(*span, "session_no"), span)
+        join_on(by_artist, numbered.select(*span, "session_no"), span)
         .groupBy("listener_id", "session_no")
         .agg(
             F.min("first_play").alias("first_play"),
@@ -137,18 +137,15 @@ def artist_links(plays: DataFrame) -> DataFrame:
 
 def next_tracks(plays: DataFrame, length: int = 5, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The tracks most often played right after each track, with their share of all that follow."""
-    counts = checkpoint(
+    counts = (
         transition_counts(plays, TRACK, gap)
         .select("previous.*", "next.*", "transitions")
         .toDF(*TRACK, *NEXT_TRACK, "transitions")
     )
     leaving = counts.groupBy(*TRACK).agg(F.sum("transitions").alias("leaving"))
     share = (F.col("transitions") / F.col("leaving")).alias("share")
-    return (
-        top_k(counts, TRACK, [F.desc("transitions"), *NEXT_TRACK], length)
-        .join(leaving, list(TRACK))
-        .select(*TRACK, "rank", *NEXT_TRACK, "transitions", share)
-    )
+    best = top_k(counts, TRACK, [F.desc("transitions"), *NEXT_TRACK], length)
+    return join_on(best, leaving, TRACK).select(*TRACK, "rank", *NEXT_TRACK, "transitions", share)
 
 
 def track_lengths(plays: DataFrame, min_timed: int = 5, gap: timedelta = SESSION_GAP) -> DataFrame:

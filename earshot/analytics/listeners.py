@@ -17,7 +17,6 @@ from earshot.operators.plays import (
     with_play_date,
 )
 from earshot.operators.ranking import score_ranks
-from earshot.session import checkpoint
 
 ACTIVE_SPANS = (1, 7, 28)
 
@@ -32,7 +31,7 @@ def active_dates(history: DataFrame) -> DataFrame:
 
 def top_fans(plays: DataFrame, percent: int = 1) -> DataFrame:
     """The listeners in the top ``percent`` of each artist's audience by plays. Ties all stay."""
-    listens = checkpoint(
+    listens = (
         with_known_artist(plays)
         .groupBy("artist_name", "listener_id")
         .agg(F.count("*").alias("plays"))

@@ -63,6 +63,8 @@ def heavy_tracks(history: DataFrame, share: float = 0.002) -> DataFrame:
         .withColumn("merger", F.pmod(F.spark_partition_id(), mergers))
         .groupBy("merger")
         .agg(accumulate.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, a task that has no sketch would still try to combine them, and fail.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("rows").alias("rows"),
@@ -137,12 +139,12 @@ def key_filter(history: DataFrame, expected_keys: int) -> DataFrame:
 
 def screen(pages: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Tell for each polled key whether it is certainly new or ``maybe_stored``."""
-    sample = stored_filter.select("blocks").first()
+    any_row = stored_filter.select("blocks").first()
     keys = readable(feed.timed_items(pages)).select("listener_id", "play_time").distinct()
-    unset = [_key_bits(word).bitwiseAND(F.bitwise_not(f"word_{word}")) for word in range(_WORDS)]
-    maybe_stored = F.least(*(bits.eqNullSafe(0) for bits in unset))
+    unset = (_key_bits(word).bitwiseAND(F.bitwise_not(f"word_{word}")) for word in range(_WORDS))
+    maybe_stored = sum(map(F.bit_count, unset)).eqNullSafe(0)
     return (
-        _with_block(keys, sample.blocks if sample else 1)
+        _with_block(keys, any_row.blocks if any_row else 1)
         .join(stored_filter, "block", "left")
         .select("listener_id", "play_time", maybe_stored.alias("maybe_stored"))
     )

@@ -15,7 +15,7 @@ from earshot.operators.plays import (
 )
 from earshot.operators.ranking import top_k, with_shared_rank
 from earshot.schemas import TRACK
-from earshot.session import checkpoint
+from earshot.session import stage
 
 
 def rolling_song_chart(
@@ -26,7 +26,7 @@ def rolling_song_chart(
     Totals add up from daily counts. Distinct listeners do not, so they are counted afterwards,
     and only for the titles that made a chart.
     """
-    listens = checkpoint(
+    listens = stage(
         with_play_date(plays)
         .groupBy("play_date", "song_name", "listener_id")
         .agg(F.count("*").alias("plays"))
@@ -95,7 +95,7 @@ def credited_artists(pages: DataFrame) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    return with_shared_rank(checkpoint(totals), [], "total").drop("total")
+    return with_shared_rank(totals, [], "total").drop("total")
 
 
 def trending_tracks(
@@ -105,17 +105,14 @@ def trending_tracks(
 
     The first ``prior_days`` of the history are left out, since everything is new then.
     """
-    daily = checkpoint(
-        with_play_date(plays)
-        .groupBy("play_date", *TRACK)
-        .agg(F.count("*").alias("plays"), F.count_distinct("listener_id").alias("listeners"))
-    )
-    first_date = daily.agg(F.min("play_date")).scalar()
+    first_date = plays.agg(utc_date(F.min("play_time"))).scalar()
     prior = (
         Window.partitionBy(*TRACK).orderBy(F.unix_date("play_date")).rangeBetween(-prior_days, -1)
     )
     return (
-        with_known_track(daily)
+        with_play_date(with_known_track(plays))
+        .groupBy("play_date", *TRACK)
+        .agg(F.count("*").alias("plays"), F.count_distinct("listener_id").alias("listeners"))
         .withColumn("prior_plays", F.coalesce(F.sum("plays").over(prior), F.lit(0)))
         .where(F.col("plays") >= min_plays)
         .where(prior_days * F.col("plays") >= factor * F.col("prior_plays"))

@@ -24,6 +24,7 @@ from earshot.session import build_session
 from earshot.sources import landing
 from earshot.sources.database import HistoryDatabase
 from earshot.sources.history import read_history
+from earshot.sources.tables import unused_folders
 from earshot.streaming import counts, notices, sessions
 from earshot.streaming import loads as stream_loads
 
@@ -54,6 +55,7 @@ JOBS = {
     "merge-refetched": upkeep.merge_refetched,
     "start-daily-counts": upkeep.start_daily_counts,
     "merge-daily-counts": upkeep.merge_daily_counts,
+    "unused-folders": unused_folders,
     "reach-summaries": summaries.write_reach_summaries,
     "key-filter": summaries.write_key_filter,
     "embeddings": summaries.write_embeddings,
@@ -105,6 +107,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.write.parquet(options["output"])
     elif isinstance(result, DataFrame):
         result.show(truncate=60)
+    elif isinstance(result, list):
+        for line in result:
+            print(line)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -80,10 +80,13 @@ def export_log(history: DataFrame, target: str) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, table: str, location: str) -> int:
-    """Move the archive to a new location without its repeats, and count the rows removed."""
+    """Move the archive to a new location without its repeats, and count the rows removed.
+
+    The new files are ordered by time, so that a weekly report can skip nearly all of them.
+    """
     archive = Archive(spark, table)
     rows_before = archive.read().count()
-    archive.replace(archive.read().distinct().sortWithinPartitions("played_at"), location)
+    archive.replace(archive.read().distinct().orderBy("played_at", "listener_id"), location)
     removed = rows_before - archive.read().count()
     log.info("removed %d repeated rows from %s", removed, table)
     return removed

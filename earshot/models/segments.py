@@ -35,10 +35,9 @@ def listener_segments(
     regulars = hour_profiles(plays).where(F.col("plays") >= min_plays)
     profiles = checkpoint(regulars.withColumn("features", array_to_vector(F.col("profile"))))
     if profiles.isEmpty():
-        members = profiles.withColumn("segment", F.lit(0))
-    else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
-        members = k_means.fit(profiles).transform(profiles)
+        return profiles.selectExpr("listener_id", "plays", "0 AS segment", "0D AS distance")
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
+    members = k_means.fit(profiles).transform(profiles)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     centres = members.groupBy("segment").agg(centre)
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)

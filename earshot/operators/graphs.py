@@ -42,18 +42,14 @@ def distances(start: DataFrame, edges: DataFrame) -> DataFrame:
     so each step needs to remember only the last two rings.
     """
     via = F.lit(None).cast(start.schema["node"].dataType).alias("via")
-    rings = [checkpoint(start.select("node", F.lit(0).alias("hops"), via))]
+    nearest = F.min(F.struct("hops", "via")).alias("nearest")
+    rings = [stage(start.select("node", F.lit(0).alias("hops"), via))]
     while not rings[-1].isEmpty():
+        hops = F.lit(len(rings))
         frontier = rings[-1].select(F.col("node").alias("src"))
-        reached = (
-            join_on(edges, frontier, ["src"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(len(rings)).alias("hops"), F.min("src").alias("via"))
-        )
-        nearest = F.min(F.struct("hops", "via")).alias("nearest")
-        known = union_all([reached, *rings[-2:]]).groupBy("node").agg(nearest)
-        fresh = known.select("node", "nearest.*").where(F.col("hops") == len(rings))
-        rings.append(checkpoint(fresh))
+        reached = join_on(edges, frontier, ["src"]).select("dst", hops, "src")
+        known = union_all(rings[-2:]).union(reached).groupBy("node").agg(nearest)
+        rings.append(stage(known.select("node", "nearest.*").where(F.col("hops") == hops)))
     return union_all(rings)
 
 

@@ -19,6 +19,7 @@ from earshot.session import task_count
 SLICE = "_slice"
 SLICE_WIDTH = timedelta(hours=3)
 _SLICES_PER_TASK = 4
+_MOST_SLICES = 4096
 
 
 def slice_by_time(
@@ -37,7 +38,7 @@ def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame | None = Non
     The cut points, a few per task, take one pass over that column of ``like``, or of ``rows``
     if no cheaper table has the same distribution. They decide balance only, never a result.
     """
-    slices = _SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
     shares = [step / slices for step in range(1, slices)]
     cuts = (rows if like is None else like).approxQuantile(column, shares, 0.25 / slices)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]

@@ -22,6 +22,8 @@ from earshot.session import checkpoint, stage, task_count
 _WORKING_CELLS = 1 << 22
 # About how many parts one MinHash divides a crowd of similar sets into.
 _MINHASH_FANOUT = 8
+# Every level of a tree may part true neighbours, so deeper trees need to be more.
+_TREES_PER_LEVEL = 4
 _TILE_RESULT = (
     "block long, other_block long, slot long, other_slot long, shared long, similarity double"
 )
@@ -65,13 +67,13 @@ def nearest_exact(
 
 
 def nearest_approximate(
-    memberships: DataFrame, k: int, min_size: int = 1, trees: int = 8, cell_size: int = 128
+    memberships: DataFrame, k: int, min_size: int = 1, cell_size: int = 128
 ) -> DataFrame:
     """Up to ``k`` near neighbours of each numeric owner with at least ``min_size`` members.
 
-    Each of several ``trees`` splits the owners by successive MinHashes, which similar sets tend
-    to share, into cells of about ``cell_size``. Similarities inside a cell are exact, so only
-    the choice of neighbours is approximate, and the work per owner does not grow with their
+    Each of several trees splits the owners by successive MinHashes, which similar sets tend to
+    share, into cells of about ``cell_size``. Similarities inside a cell are exact, so only the
+    choice of neighbours is approximate, and the work per owner grows with the logarithm of their
     number. A set travels as one 64-bit hash per distinct member.
     """
     sets = memberships.groupBy("owner").agg(F.collect_list(F.xxhash64("member")).alias("members"))
@@ -81,7 +83,7 @@ def nearest_approximate(
         return _cell_nearest(cell, k)
 
     found = (
-        sets.join(_cells(sets, trees, cell_size), "owner")
+        sets.join(_cells(sets, cell_size), "owner")
         .groupBy("cell")
         .applyInArrow(search_cell, "owner long, neighbour long, shared long, similarity double")
     )
@@ -180,7 +182,7 @@ def _best(
     return rows[kept], columns[kept], overlap[kept], similarity[kept]
 
 
-def _cells(sets: DataFrame, trees: int, cell_size: int) -> DataFrame:
+def _cells(sets: DataFrame, cell_size: int) -> DataFrame:
     """Each owner's ``cell`` in every tree.
 
     Every level divides the cells that are still too large by one more MinHash. The last divides
@@ -192,7 +194,7 @@ def _cells(sets: DataFrame, trees: int, cell_size: int) -> DataFrame:
         return F.array_min(F.transform("members", lambda x: F.xxhash64(x, "cell", F.lit(level))))
 
     hashes = F.array(*map(minhash, range(depth)), F.xxhash64("owner", "cell")).alias("hashes")
-    roots = F.explode(F.sequence(F.lit(1), F.lit(trees)))
+    roots = F.explode(F.sequence(F.lit(1), F.lit(_TREES_PER_LEVEL * (depth + 1))))
     placed = sets.withColumn("cell", roots).select("owner", "cell", hashes)
     for level in range(depth + 1):
         placed = stage(placed)

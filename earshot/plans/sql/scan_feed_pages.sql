@@ -1 +1,3 @@
-SELECT listener_id, page_seq, make_timestamp(epoch_us(fetched_at)) AS fetched_at, items FROM feed_pages
+SELECT listener_id, page_seq, make_timestamp(epoch_us(fetched_at)) AS fetched_at, pos,
+       song_name, artist_name, played_at
+FROM delivered_items

@@ -12,10 +12,10 @@ from earshot.sources import landing, snapshot
 
 
 def scan_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The polled pages after landing as JSON and being read with their declared schema."""
+    """The items of the polled pages after a trip through landed JSON and its declared schema."""
     source = Rehearsal(spark, folder).source
     landing.PAGES.land(snapshot.pages(spark, folder), source)
-    return landing.PAGES.read(spark, source)
+    return feed.flatten(landing.PAGES.read(spark, source))
 
 
 def project_plays(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,11 +56,11 @@ def stream_artist_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep listening sessions current over the stream of archived plays."""
+    """Keep listening sessions current while archived plays arrive, late ones among them."""
     run = Rehearsal(spark, folder)
     job = partial(sessions.stream_listening_sessions, spark)
-    plays = snapshot.archive(spark, folder)
-    run.replay(plays, landing.ARCHIVED_PLAYS, F.unix_micros("played_at"), job)
+    load_order = F.col("_metadata.row_index")
+    run.replay(snapshot.archive(spark, folder), landing.ARCHIVED_PLAYS, load_order, job)
     return sessions.sessions_table(spark, run.target).read()
 
 

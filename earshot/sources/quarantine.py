@@ -29,7 +29,8 @@ class Quarantine(Table):
         """
         if not label and self.commits():
             rejects = rejects.exceptAll(self.read())
-        self.append(rejects, label)
+        # Rejects are few and come from every task, which would each write a tiny file.
+        self.append(rejects.hint("rebalance"), label)
 
 
 def untimed_rows(rows: DataFrame, source: str, batch: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from earshot.sources.files import Folder
 _MARKER = "_COMMITTED"
 _APPEND = "append"
 _REPLACE = "replace"
+_DATES = "dates"
 
 
 class Commit(NamedTuple):
@@ -60,7 +61,7 @@ class _Commits:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first. A table that does not exist yet has none."""
-        return [Commit.of(path) for path in self.folder.find(f"commit=*/{_MARKER}")]
+        return _finished(self.folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with the ``commit`` that wrote each."""
@@ -101,9 +102,7 @@ class Table(_Commits):
 
     def current(self) -> list[Commit]:
         """The commits that make up the content: the last replacement and all since."""
-        commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-        return commits[start:]
+        return _since_replacement(self.commits())
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The content of the table, or only the rows that the given commits wrote."""
@@ -135,17 +134,11 @@ class DatedTable(_Commits):
 
     def read(self) -> DataFrame:
         """Every date as the last commit that held it left it."""
-        finished = set(self.commits())
-        newest = {
-            path.split("/")[1]: path
-            for path in self.folder.find(f"commit=*/{self.partition}=*")
-            if Commit.of(path) in finished
-        }
-        return self._scan(list(newest.values())).select(*self.columns)
+        return self._scan(_newest_partitions(self.folder)).select(*self.columns)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> Commit:
         """Replace the dates that occur in ``rows``, and ``dates`` even if no row is left there."""
-        commit = self._write(rows, "dates")
+        commit = self._write(rows, _DATES)
         for day in dates:
             self.folder.make_folder(f"{commit.folder}/{self.partition}={day.isoformat()}")
         return self._finish(commit)
@@ -193,3 +186,40 @@ class KeyedTable:
         self._log.append(changes, label)
         if len(self._log.current()) > self._max_upserts:
             self.replace(self.read())
+
+
+def unused_folders(spark: SparkSession, target: str) -> list[str]:
+    """List the commit folders of a table and its side tables that are safe to delete.
+
+    These are abandoned attempts and superseded commits, once running readers have finished. The
+    last labelled commit is never among them, since a stream may still replay it.
+    """
+    folder = Folder(spark, target)
+    finished = _finished(folder)
+    needed = {commit for commit in _since_replacement(finished) if commit.kind != _DATES}
+    needed.update(c for c in map(Commit.of, _newest_partitions(folder)) if c.kind == _DATES)
+    needed.update([commit for commit in finished if commit.label][-1:])
+    unused = [
+        f"{folder.path}/{commit.folder}"
+        for commit in map(Commit.of, folder.find("commit=*"))
+        if finished and commit < finished[-1] and commit not in needed
+    ]
+    for side_table in folder.find("_*"):
+        unused += unused_folders(spark, f"{folder.path}/{side_table}")
+    return unused
+
+
+def _finished(folder: Folder) -> list[Commit]:
+    return [Commit.of(path) for path in folder.find(f"commit=*/{_MARKER}")]
+
+
+def _since_replacement(commits: list[Commit]) -> list[Commit]:
+    start = max((at for at, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
+    return commits[start:]
+
+
+def _newest_partitions(folder: Folder) -> list[str]:
+    """For each partition, its folder in the last finished commit that has one."""
+    finished = set(_finished(folder))
+    paths = [path for path in folder.find("commit=*/*=*") if Commit.of(path) in finished]
+    return list({path.split("/")[1]: path for path in paths}.values())

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 TABLES = (
     "play_history",
@@ -27,9 +26,9 @@ def run_sql(query: str, folder: str) -> pa.Table:
         return pa.table(database.sql(query))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check column names, types and the multiset of rows. Doubles may differ in the last digits."""
-    got, wanted = _without_zones(actual.toArrow()), _without_zones(expected)
+    got, wanted = _without_zones(actual), _without_zones(expected)
     assert got.schema.names == wanted.schema.names
     assert got.schema.types == wanted.schema.types
     for row, other in zip(_sorted_rows(got), _sorted_rows(wanted), strict=False):
@@ -43,8 +42,7 @@ def _without_zones(table: pa.Table) -> pa.Table:
 
 
 def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
-    flat = [field.name for field in table.schema if not pa.types.is_nested(field.type)]
-    ordered = table.sort_by([(name, "ascending") for name in flat])
+    ordered = table.sort_by([(name, "ascending") for name in table.schema.names])
     return zip(*(column.to_pylist() for column in ordered.columns), strict=True)
 
 

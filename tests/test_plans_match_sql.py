@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from earshot.plans.index import all_plans, has_plain_sql, plain_sql
@@ -8,8 +10,22 @@ from tests.comparison import assert_same_table, run_sql
 PLANS = all_plans()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected plans a few at a time, since one small job leaves most cores idle."""
+
+    def run(name, folder):
+        return PLANS[name](spark, folder).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [(case["name"], request.getfixturevalue(case["folder"])) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, PLANS)))
-def test_plan_matches_its_sql(spark, folder, name):
+def test_plan_matches_its_sql(results, folder, name):
     expected = run_sql(plain_sql(name), folder)
     assert expected.num_rows, "an empty result would prove nothing"
-    assert_same_table(PLANS[name](spark, folder), expected)
+    assert_same_table(results[name, folder].result(), expected)

@@ -14,7 +14,7 @@ from earshot.operators import feed, marks
 from earshot.operators.ordered import slice_by_quantile, with_previous_play
 from earshot.operators.plays import number_plays
 from earshot.operators.sessions import SESSION_GAP
-from earshot.plans import listeners
+from earshot.plans import listeners, music
 from earshot.plans import reports as report_plans
 from earshot.schemas import TRACK
 from earshot.sources.history import History
@@ -102,10 +102,31 @@ def test_a_report_from_the_stored_history_skips_old_partitions(spark, paths):
     store = History(spark, paths.target)
     store.append(history((1, "Rain", "Ash", "10:00")))
     plan = plan_of(reports.weekly_chart(store.read(), "songs", date(2024, 8, 22)))
-    assert re.search(r"PartitionFilters: \[[^\]]*play_date#\d+ >= 2024-08-15", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*play_week#\d+ > 2024-08-08", plan)
+    assert "GreaterThanOrEqual(play_date,2024-08-15)" in plan
     assert "RLIKE" not in plan
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        listeners.artist_top_fans,
+        music.credited_artists_chart,
+        music.track_transitions,
+        report_plans.week_plays_recent_first,
+    ],
+)
+def test_rows_that_a_plan_needs_twice_are_read_once(spark, sample, plan):
+    result = plan(spark, sample)
+    result.collect()
+    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_session_boundaries_are_found_without_reading_names(spark, sample):
+    scans = re.findall(r"ReadSchema: (\S+)", plan_of(listeners.listening_sessions(spark, sample)))
+    assert sorted("song_name" in scan for scan in scans) == [False, True]
+
+
 def test_activity_reads_no_names(spark, sample):
     plan = plan_of(listeners.active_listeners(spark, sample))
     assert "ReadSchema: struct<listener_id:bigint,played_at:string>" in plan

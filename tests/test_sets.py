@@ -54,8 +54,9 @@ def test_approximate_search_comes_close_while_comparing_few():
 
 def test_a_crowd_of_identical_sets_is_split_into_small_cells():
     crowd = frame("owner bigint, members array<bigint>", [(owner, [1, 2]) for owner in range(2000)])
-    cells = Counter(cell for _, cell in rows_of(similarity._cells(crowd, trees=2, cell_size=50)))
-    assert cells.total() == 4000 and max(cells.values()) < 100
+    owners, cells = map(Counter, zip(*rows_of(similarity._cells(crowd, 50)), strict=True))
+    assert len(owners) == 2000 and len(set(owners.values())) == 1
+    assert max(cells.values()) < 100
 
 
 def test_itemsets_are_exact_even_with_baskets_that_hold_everything(monkeypatch):

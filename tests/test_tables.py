@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.sources.history import History
-from earshot.sources.tables import DatedTable, KeyedTable, Table
+from earshot.sources.tables import DatedTable, KeyedTable, Table, unused_folders
 from tests.builders import at, frame, history, rows_of
 
 PAIRS = "key string, rank int"
@@ -66,6 +66,24 @@ def test_upserts_insert_update_and_remove(spark, paths, max_upserts):
     assert rows_of(table.read()) == [("b", 2), ("c", 3), (None, 2)]
 
 
+def test_only_folders_that_nothing_needs_are_listed_as_unused(spark, paths):
+    table = Table(spark, paths.target, PAIRS)
+    superseded = table.append(pairs(("a", 1)), "batch-1")
+    table.append(pairs(("b", 1)), "batch-2")
+    Path(paths.target, "commit=00000003-append-").mkdir()
+    table.replace(table.read())
+    Path(paths.target, "commit=00000005-append-running").mkdir()
+    side = DatedTable(spark, f"{paths.target}/_side", "day date, value int", "day")
+    for day in (1, 2, 2):
+        side.replace_dates(frame(side.schema, [(date(2024, 1, day), 1)]))
+    unused = unused_folders(spark, paths.target)
+    assert [path.removeprefix(f"{paths.target}/") for path in unused] == [
+        superseded.folder,
+        "commit=00000003-append-",
+        "_side/commit=00000002-dates-",
+    ]
+
+
 def test_marks_follow_the_history_without_rereading_it(spark, paths, monkeypatch):
     store = History(spark, paths.target)
     store.append(history((1, "a", "b", "10:00"), (2, "a", "b", "10:00"), (3, "a", "b", "never")))
