@@ -90,7 +90,8 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.02) -
 
     Nodes move to the neighbouring community that raises modularity most, as in the first phase
     of the Louvain method. They move at once, so a changing fifth of them sits each pass out;
-    otherwise pairs would swap for ever. It ends when at most a ``settled`` share has moved.
+    otherwise pairs would swap for ever. It ends after a pass in which at most a ``settled`` share
+    of them wanted to move.
     """
     strengths = edges.groupBy("src").agg(F.sum("weight")).toDF("node", "strength")
     members = checkpoint(strengths.withColumn("community", F.col("node")))
@@ -100,8 +101,8 @@ def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.02) -
         chosen = F.when(turn, F.col("best")).otherwise(F.col("community"))
         moved = stage(_with_best_community(members, edges, total).withColumn("chosen", chosen))
         members = moved.select("node", "strength", F.col("chosen").alias("community"))
-        movers = F.avg((F.col("chosen") != F.col("community")).cast("int"))
-        if moved.agg(movers).first()[0] <= settled:
+        restless = F.avg((F.col("best") != F.col("community")).cast("int"))
+        if moved.agg(restless).first()[0] <= settled:
             break
     return members.select("node", "community")
 

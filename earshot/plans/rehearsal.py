@@ -1,7 +1,8 @@
 """Scratch copies of a snapshot's stores and feeds, for running jobs that write."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,13 +62,30 @@ class Rehearsal:
         """
         (middle,) = rows.agg(F.percentile_approx(order, 0.5, 100)).first()
         early = F.coalesce(order <= F.lit(middle), F.lit(True))
-        for delivery in (early, ~early):
-            kind.land(rows.where(delivery), self.source)
-            job(
-                source=self.source, target=self.target, checkpoint=self.checkpoint, drain=True
-            ).awaitTermination()
+        places = {"source": self.source, "target": self.target, "checkpoint": self.checkpoint}
+        with _one_partition_per_local_core(self.spark):
+            for delivery in (early, ~early):
+                kind.land(rows.where(delivery), self.source)
+                job(**places, drain=True).awaitTermination()
 
     def _new_archive(self) -> Archive:
         catalog = self.spark.catalog
         database = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}"
         return Archive(self.spark, f"{database}.rehearsal_archive_{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _one_partition_per_local_core(spark: SparkSession) -> Iterator[None]:
+    """Spare a local session that never chose its shuffle partitions Spark's default of 200.
+
+    A stream keeps a state store per partition and cannot merge small ones as a batch query does.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_single_process(spark) or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

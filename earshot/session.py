@@ -17,6 +17,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Unlike the default INT96, this type has the statistics that let a scan skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Lets small shuffles be merged before they are cached, as they are everywhere else.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()

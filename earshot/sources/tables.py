@@ -74,8 +74,11 @@ class _Commits:
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> Commit:
         """Write the files of the next commit. Unfinished attempts keep their numbers."""
-        attempts = [Commit.of(path).number for path in self.folder.find("commit=*")]
-        commit = Commit(max(attempts, default=0) + 1, kind, label)
+        entries = self.folder.find("[!_.]*")
+        if not all(entry.startswith("commit=") for entry in entries):
+            raise ValueError(f"{self.folder.path} holds other files, which a table would hide")
+        number = max((Commit.of(entry).number for entry in entries), default=0) + 1
+        commit = Commit(number, kind, label)
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
         if self.partition:
             # Rebalancing merges small groups into one task and splits large ones. Files that hold

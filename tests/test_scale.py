@@ -18,6 +18,7 @@ from earshot.plans import listeners, music
 from earshot.plans import reports as report_plans
 from earshot.schemas import TRACK
 from earshot.sources.history import History
+from earshot.streaming import runner
 from tests.builders import history
 
 ROWS = 120_000
@@ -75,6 +76,18 @@ def test_a_hot_listener_is_split_in_the_mark_join(lopsided):
     assert largest_share(marks.with_mark(lopsided, marks.latest_marks(lopsided))) < 0.25
 
 
+def test_a_hot_listener_is_split_inside_a_micro_batch_too(spark, lopsided, paths):
+    shares = []
+
+    def store(batch, _label):
+        shares.append(largest_share(marks.with_mark(batch, marks.latest_marks(lopsided))))
+
+    lopsided.write.parquet(paths.source)
+    plays = spark.readStream.schema(lopsided.schema).parquet(paths.source)
+    runner.start(plays, store, paths.checkpoint, drain=True).awaitTermination()
+    assert len(shares) == 1 and shares[0] < 0.25
+
+
 def test_a_plain_join_would_not_split_it(lopsided):
     assert largest_share(lopsided.join(marks.latest_marks(lopsided), "listener_id", "left")) > 0.9
 

@@ -22,6 +22,12 @@ def test_a_missing_table_is_empty(spark, paths):
     assert rows.columns == ["key", "rank"] and rows.isEmpty()
 
 
+def test_a_table_is_not_started_on_top_of_other_data(spark, paths):
+    pairs(("a", 1)).write.parquet(paths.target)
+    with pytest.raises(ValueError, match="other files"):
+        Table(spark, paths.target, PAIRS).append(pairs(("b", 2)))
+
+
 def test_a_failed_write_leaves_nothing_to_see(spark, paths):
     table = Table(spark, paths.target, PAIRS)
     table.append(pairs(("a", 1)))

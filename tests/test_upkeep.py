@@ -12,6 +12,7 @@ from earshot.sources.quarantine import Quarantine
 from tests.builders import at, frame, history, item, page, pages, rows_of, text, values_of
 
 DAY = date(2024, 8, 22)
+MONDAY = date(2024, 8, 19)
 
 
 def test_the_canonical_table_is_replaced_and_accounts_for_every_row(spark, paths, with_stops):
@@ -46,7 +47,7 @@ def test_consolidation_names_the_store_of_each_unusable_row(spark, paths):
         paths.target,
         paths.quarantine,
     )
-    assert rows_of(table) == [(1, None, "Ash", at("10:00"), DAY, True, False, True)]
+    assert rows_of(table) == [(1, None, "Ash", at("10:00"), DAY, MONDAY, True, False, True)]
     set_aside = Quarantine(spark, paths.quarantine).read()
     assert values_of(set_aside, "source") == ["archive", "history", "log"]
 
