@@ -9,8 +9,6 @@ from earshot.operators.joins import join_on
 from earshot.operators.plays import with_known_artist
 from earshot.session import checkpoint, stage
 
-_CREDITS_PER_PIECE = 64
-
 
 def artist_pagerank(plays: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score artists by the listening that flows to them from other artists within sessions."""
@@ -22,25 +20,26 @@ def artist_pagerank(plays: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def collaboration_components(pages: DataFrame) -> DataFrame:
     """Group artists joined by chains of shared credits, each group under its first name."""
-    credits = _credit_lists(pages)
-    # Linking a list's artists to its first one connects them just as linking all would.
-    links = credits.select(F.get("credits", 0).alias("src"), F.explode("credits").alias("dst"))
-    artists = _with_collaborators(credits, _collaborations(credits))
+    credited = _line_ups(pages)
+    artists = graphs.neighbour_counts(credited.drop("first"))
+    # Linking a line-up's artists to its first one connects them just as linking all would.
+    links = credited.select("first", "node").toDF("src", "dst")
     members = checkpoint(graphs.connected_components(artists, links))
-    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-    return join_on(members, sizes, ["component"]).select(
-        F.col("node").alias("artist_name"), "component", "component_size", "collaborators"
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    return (
+        join_on(members, sizes, ["component"])
+        .select("node", "component", "size", "neighbours")
+        .toDF("artist_name", "component", "component_size", "collaborators")
     )
 
 
 def collaboration_distance(pages: DataFrame) -> DataFrame:
     """Each artist's degrees of separation from the one with the most collaborators."""
-    credits = _credit_lists(pages)
-    edges = stage(_collaborations(credits))
-    artists = checkpoint(_with_collaborators(credits, edges))
-    hub = artists.orderBy(F.desc("collaborators"), "node").limit(1)
-    reached = artists.join(graphs.distances(hub, edges), "node", "left")
-    return reached.select(F.col("node").alias("artist_name"), "hops", "via")
+    credited = _line_ups(pages).drop("first")
+    hub = graphs.neighbour_counts(credited).orderBy(F.desc("neighbours"), "node").limit(1)
+    artists = credited.select("node").distinct()
+    reached = artists.join(graphs.distances(hub, credited), "node", "left")
+    return reached.withColumnRenamed("node", "artist_name")
 
 
 def artist_communities(plays: DataFrame) -> DataFrame:
@@ -72,37 +71,14 @@ def artist_communities(plays: DataFrame) -> DataFrame:
     )
 
 
-def _credit_lists(pages: DataFrame) -> DataFrame:
-    """The distinct sets of artists credited together, however often their tracks were played."""
-    names = F.sort_array(F.array_distinct(F.array_compact("credits")))
-    lists = feed.credited_items(pages).select(names.alias("credits")).distinct()
-    return stage(lists)
-
-
-def _collaborations(credits: DataFrame) -> DataFrame:
-    """The distinct links, both ways, between artists who share a credit.
-
-    These links are the data itself, and a credit list is as long as a track's line-up, not as
-    its audience. A long list is still cut into pieces that different tasks expand.
-    """
-    size = F.array_size("credits")
-    starts = F.sequence(F.lit(1), size, F.lit(_CREDITS_PER_PIECE))
-    return (
-        credits.where(size > 1)
-        .withColumn("start", F.explode(starts))
-        .repartition("credits", "start")
-        .withColumn("src", F.explode(F.slice("credits", "start", _CREDITS_PER_PIECE)))
-        .select("src", F.explode("credits").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
+def _line_ups(pages: DataFrame) -> DataFrame:
+    """The members of each distinct set of artists credited together, with its ``first`` name."""
+    names = F.sort_array(F.array_distinct(F.array_compact("credits"))).alias("credits")
+    identity = F.unhex(F.sha2(F.to_json("credits"), 256))
+    return stage(
+        feed.credited_items(pages)
+        .select(names)
         .distinct()
-    )
-
-
-def _with_collaborators(credits: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every credited artist as a ``node``, with their number of ``collaborators``."""
-    named = credits.select(F.explode("credits").alias("src"))
-    return (
-        edges.unionByName(named, allowMissingColumns=True)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.count("dst").alias("collaborators"))
+        .withColumns({"group": identity, "first": F.get("credits", 0)})
+        .select("group", "first", F.explode("credits").alias("node"))
     )

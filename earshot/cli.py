@@ -28,6 +28,7 @@ from earshot.sources.tables import unused_folders
 from earshot.streaming import counts, notices, sessions
 from earshot.streaming import loads as stream_loads
 
+# Commands that write. They show no rows, which would put listeners' data into a scheduler's logs.
 JOBS = {
     "import-history": loads.import_history,
     "import-log": loads.import_log,
@@ -37,13 +38,6 @@ JOBS = {
     "load-database": loads.load_database,
     "load-archive": loads.load_archive,
     "load-log": loads.load_log,
-    "validate": validation.validate,
-    "lookback": feed.recent_items,
-    "cursors": feed.cursors,
-    "backfill-day": feed.items_covering,
-    "chart": reports.weekly_chart,
-    "archive-chart": reports.archive_chart,
-    "digest": reports.weekly_digests,
     "outbox": reports.write_outbox,
     "load-and-report": reports.load_and_report,
     "rebuild-charts": reports.rebuild_weekly_charts,
@@ -55,7 +49,6 @@ JOBS = {
     "merge-refetched": upkeep.merge_refetched,
     "start-daily-counts": upkeep.start_daily_counts,
     "merge-daily-counts": upkeep.merge_daily_counts,
-    "unused-folders": unused_folders,
     "reach-summaries": summaries.write_reach_summaries,
     "key-filter": summaries.write_key_filter,
     "embeddings": summaries.write_embeddings,
@@ -68,6 +61,17 @@ JOBS = {
     "stream-first-listens": notices.stream_new_artists,
     "stream-alerts": notices.stream_alerts,
 }
+# Commands that only read, and show their result.
+QUESTIONS = {
+    "chart": reports.weekly_chart,
+    "archive-chart": reports.archive_chart,
+    "digest": reports.weekly_digests,
+    "validate": validation.validate,
+    "lookback": feed.recent_items,
+    "cursors": feed.cursors,
+    "backfill-day": feed.items_covering,
+    "unused-folders": unused_folders,
+}
 
 # What the location given for each DataFrame parameter is expected to be.
 _INPUTS = {
@@ -100,12 +104,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
-    result = _call(options["function"], options, spark or build_session())
+    function = options["function"]
+    result = _call(function, options, spark or build_session())
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and options["output"]:
         result.write.parquet(options["output"])
-    elif isinstance(result, DataFrame):
+    elif isinstance(result, DataFrame) and function not in JOBS.values():
         result.show(truncate=60)
     elif isinstance(result, list):
         for line in result:
@@ -116,8 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("earshot", description="Load and analyse listening history.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     plans = commands.add_parser("plan", help="Run a ready-made query on a snapshot folder.")
-    groups = [(commands, JOBS), (plans.add_subparsers(required=True, metavar="NAME"), all_plans())]
-    for group, functions in groups:
+    plan_names = plans.add_subparsers(required=True, metavar="NAME")
+    for group, functions in [(commands, JOBS | QUESTIONS), (plan_names, all_plans())]:
         for name, function in functions.items():
             text = inspect.getdoc(function).replace("``", "")
             command = group.add_parser(name, help=text.splitlines()[0], description=text)
@@ -126,8 +131,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    parameters = inspect.signature(function).parameters
     clock = {"as_of": today(), "day": today(), "now": datetime.now(UTC)}
-    for name, parameter in inspect.signature(function).parameters.items():
+    if "checkpoint" in parameters:
+        # A restarted stream must be given the date that its state was built for.
+        clock = {}
+    for name, parameter in parameters.items():
         if name in ("spark", "properties"):
             continue
         flag = "--" + name.replace("_", "-")

@@ -1,13 +1,16 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Nodes are a table of ``node`` and edges a table of ``src`` and ``dst``. Every loop keeps its state
-in the shared checkpoint folder, so a lost executor costs one step and plans do not grow.
+Nodes are a table of ``node`` and edges a table of ``src`` and ``dst``. Where whole groups of nodes
+are linked to one another, the graph is instead a table of distinct members: ``group`` and ``node``.
+Every loop keeps its state in the shared checkpoint folder, so a lost executor costs one step and
+plans do not grow.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_on, union_all
+from earshot.operators.ranking import first_of_each
 from earshot.session import checkpoint, stage
 
 _WALK_STEPS_PER_CHECKPOINT = 9
@@ -35,19 +38,42 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("component", "node"))
 
 
-def distances(start: DataFrame, edges: DataFrame) -> DataFrame:
+def neighbour_counts(members: DataFrame) -> DataFrame:
+    """The number of distinct ``neighbours`` that each node shares a group with.
+
+    A node's largest group is counted by its size. Only the members of its other groups are looked
+    at, to add those that the largest lacks, so a huge group is never expanded into its pairs.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    sized = join_on(members, sizes, ["group"])
+    largest = first_of_each(sized, ["node"], [F.desc("size"), "group"])
+    largest = largest.withColumnRenamed("group", "largest")
+    others = members.select("group", F.col("node").alias("other"))
+    smaller = join_on(members, largest, ["node"]).where(F.col("group") != F.col("largest"))
+    met = join_on(smaller, others, ["group"]).select("node", "largest", "other").distinct()
+    new = join_on(met, others.toDF("largest", "other"), ["largest", "other"], "anti")
+    return (
+        largest.select("node", (F.col("size") - 1).alias("neighbours"))
+        .union(new.select("node", F.lit(1)))
+        .groupBy("node")
+        .agg(F.sum("neighbours").alias("neighbours"))
+    )
+
+
+def distances(start: DataFrame, members: DataFrame) -> DataFrame:
     """The ``hops`` to each node reachable from ``start``, and ``via``, its first nearer neighbour.
 
-    ``edges`` must run both ways. A node's neighbours are then at most one hop nearer than it is,
-    so each step needs to remember only the last two rings.
+    A hop goes into a group and out to its members. A node's neighbours are at most one hop nearer
+    than it is, so each step needs to remember only the last two rings.
     """
     via = F.lit(None).cast(start.schema["node"].dataType).alias("via")
     nearest = F.min(F.struct("hops", "via")).alias("nearest")
     rings = [stage(start.select("node", F.lit(0).alias("hops"), via))]
     while not rings[-1].isEmpty():
         hops = F.lit(len(rings))
-        frontier = rings[-1].select(F.col("node").alias("src"))
-        reached = join_on(edges, frontier, ["src"]).select("dst", hops, "src")
+        frontier = join_on(members, rings[-1].select("node"), ["node"])
+        entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
+        reached = join_on(members, entered, ["group"]).select("node", hops, "via")
         known = union_all(rings[-2:]).union(reached).groupBy("node").agg(nearest)
         rings.append(stage(known.select("node", "nearest.*").where(F.col("hops") == hops)))
     return union_all(rings)

@@ -54,10 +54,10 @@ def validate(pages: DataFrame, strict: bool = False) -> DataFrame:
         F.min(F.when(broken, F.struct(*PAGE))).alias("example"),
     ).first()
     if found.empty:
-        log.warning("%d batches hold no plays", found.empty)
+        log.warning("batches that hold no plays: %d", found.empty)
     if strict and found.broken:
         raise DuplicateKeyError(
-            f"{found.broken} batches repeat a played_at, such as page {found.example.page_seq} "
-            f"of listener {found.example.listener_id}"
+            f"batches that repeat a played_at: {found.broken}, such as page "
+            f"{found.example.page_seq} of listener {found.example.listener_id}"
         )
     return report

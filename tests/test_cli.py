@@ -16,7 +16,7 @@ def run(spark, command, *flags, **options):
 
 
 def test_every_command_explains_itself(capsys):
-    for command in [*cli.JOBS, *(f"plan {name}" for name in all_plans())]:
+    for command in [*cli.JOBS, *cli.QUESTIONS, *(f"plan {name}" for name in all_plans())]:
         with pytest.raises(SystemExit, match="0"):
             cli.main([*command.split(), "--help"])
         assert "--output" in capsys.readouterr().out

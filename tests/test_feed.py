@@ -76,7 +76,7 @@ def test_the_three_mark_rules():
 def test_an_empty_batch_is_a_notice_even_when_strict(caplog):
     polled = pages(page(1, 1), page(1, 2, "10:00"), page(1, 3, "10:00"))
     assert values_of(validation.validate(polled, strict=True), "status") == ["empty", "ok", "ok"]
-    assert "1 batches hold no plays" in caplog.text
+    assert "batches that hold no plays: 1" in caplog.text
 
 
 def test_a_duplicate_key_fails_only_when_strict():

@@ -13,7 +13,7 @@ from earshot.analytics import networks
 from earshot.operators import graphs
 from earshot.plans import music
 from earshot.sources import snapshot
-from tests.builders import at, frame, rows_of
+from tests.builders import at, frame, item, page, pages, rows_of
 
 
 def test_long_chains_are_single_components(spark):
@@ -26,6 +26,21 @@ def test_long_chains_are_single_components(spark):
     assert rows_of(found) == sorted((node, min(chain)) for chain in chains for node in chain)
 
 
+def test_a_line_up_too_large_for_pairs(spark):
+    choir = [f"Voice {number:05d}" for number in range(50_000)]
+    line_ups = [choir, [choir[7], choir[9], "Ash", None], ["Ash", "Birch", "Ash"], ["Cedar"]]
+    polled = pages(page(1, 1, *(item(None, None, *names) for names in line_ups)))
+    components = {row[0]: row[1:] for row in rows_of(networks.collaboration_components(polled))}
+    assert [components[name] for name in (choir[0], choir[9], "Ash", "Cedar")] == [
+        ("Ash", 50_002, 49_999),
+        ("Ash", 50_002, 50_000),
+        ("Ash", 50_002, 3),
+        ("Cedar", 1, 0),
+    ]
+    hops = Counter(row[1:] for row in rows_of(networks.collaboration_distance(polled)))
+    assert hops == {(0, None): 1, (1, choir[7]): 50_000, (2, "Ash"): 1, (None, None): 1}
+
+
 def test_pagerank_solves_the_walk_exactly(spark, folder):
     listens = rows_of(snapshot.plays(spark, folder), "listener_id", "play_time", "artist_name")
     listens = [listen for listen in listens if listen[2] is not None]
