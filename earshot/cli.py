@@ -32,6 +32,7 @@ from earshot.streaming import loads as stream_loads
 JOBS = {
     "import-history": loads.import_history,
     "import-log": loads.import_log,
+    "import-log-files": loads.import_log_files,
     "ingest": loads.ingest,
     "catch-up": loads.catch_up,
     "load-responses": loads.load_responses,

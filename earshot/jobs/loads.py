@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import feed, log_records, marks, validation
-from earshot.operators.plays import with_play_time
+from earshot.operators.plays import readable, with_play_time
 from earshot.schemas import PAGE, PLAY, TRACK
 from earshot.session import cached, checkpoint
 from earshot.sources import landing
 from earshot.sources.archive import Appended, Archive
-from earshot.sources.csv_log import CsvLog
+from earshot.sources.csv_log import CsvLog, read_listener_files
 from earshot.sources.database import HistoryDatabase
 from earshot.sources.history import History
 from earshot.sources.quarantine import (
@@ -177,6 +177,16 @@ def import_log(raw_log: DataFrame, target: str, quarantine: str) -> None:
     CsvLog(raw_log.sparkSession, target).append(read_log(raw_log, quarantine), _IMPORT)
 
 
+def import_log_files(spark: SparkSession, source: str, target: str, quarantine: str) -> None:
+    """Start a CSV log from one four-field CSV file per listener.
+
+    ``source`` holds them as ``listener_id=<id>/<name>.csv``. Headers go to the quarantine.
+    """
+    records = read_listener_files(spark, source)
+    Quarantine(spark, quarantine).add(untimed_rows(records, "log"))
+    CsvLog(spark, target).append(readable(records), _IMPORT)
+
+
 def load_log(pages: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Append, as a new batch, the items later than their listener's last log record."""
     spark = pages.sparkSession

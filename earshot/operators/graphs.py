@@ -111,7 +111,7 @@ def pagerank(
         scores = state.select("src", "score")
 
 
-def communities(edges: DataFrame, max_passes: int = 12, settled: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, max_passes: int = 15, settled: float = 0.005) -> DataFrame:
     """A ``community`` for each linked node, for weighted edges that run both ways.
 
     Nodes move to the neighbouring community that raises modularity most, as in the first phase

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.plays import readable, with_play_time
 from earshot.sources.tables import Commit, Table
 
-_SCHEMA = (
-    "row_index bigint, song_name string, artist_name string, played_at string, "
-    "listener_id bigint, batch_id bigint"
-)
+_RECORD = "row_index bigint, song_name string, artist_name string, played_at string"
 
 
 class CsvLog(Table):
@@ -37,7 +34,7 @@ class CsvLog(Table):
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA)
+        super().__init__(spark, path, f"{_RECORD}, listener_id bigint, batch_id bigint")
 
     def records(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The records that have an index and a readable time, with their ``play_time``."""
@@ -47,3 +44,16 @@ class CsvLog(Table):
     def next_batch_id(self) -> int:
         """A batch number above all that the log holds."""
         return self.read().agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+
+
+def read_listener_files(spark: SparkSession, path: str) -> DataFrame:
+    """Timed records from logs kept as one file per listener: ``listener_id=<id>/<name>.csv``.
+
+    Such a file holds only ``index,song,artist,time``. Its order is all that says which record
+    came last, so each record becomes a batch of its own, numbered in that order.
+    """
+    schema = f"{_RECORD}, listener_id bigint"
+    # Files from other tools may end their lines in any way, so the ending is detected.
+    options = {name: value for name, value in CsvLog.options.items() if name != "lineSep"}
+    records = spark.read.options(**options).csv(path, schema)
+    return with_play_time(records.withColumn("batch_id", F.monotonically_increasing_id()))

@@ -187,3 +187,19 @@ def test_a_log_load_adds_a_batch_that_any_csv_reader_can_read(spark, paths, with
         ["3", "Old", "Ash", text("10:00"), "1", "40"],
         *([str(n), song or "", "Ash", text("11:00"), "1", "41"] for n, song in enumerate(SONGS, 1)),
     ]
+
+
+def test_listeners_own_files_are_continued_from_their_last_line(spark, paths, quarantine):
+    files = {
+        1: f',song,artist,time\n7,"a\nb",Ash,{text("12:00")}\n0,Rain,Ash,{text("10:00")}\n',
+        2: f"0,Rain,Ash,{text('12:00')}\r\n",
+    }
+    for listener, content in files.items():
+        own_folder = Path(paths.source, f"listener_id={listener}")
+        own_folder.mkdir(parents=True)
+        (own_folder / "plays.csv").write_bytes(content.encode())
+    loads.import_log_files(spark, paths.source, paths.target, paths.quarantine)
+    assert values_of(CsvLog(spark, paths.target).read(), "song_name") == ["Rain", "Rain", "a\nb"]
+    polled = pages(page(1, 1, "11:00"), page(2, 1, "11:00"))
+    assert values_of(loads.load_log(polled, paths.target, paths.quarantine), "listener_id") == [1]
+    assert quarantine.read().count() == 1
