@@ -1,5 +1,5 @@
 """Batch jobs that write: they take DataFrames to read and the locations to write to.
 
-Every job can be run again after a stop at any point. Each returns what it wrote, read back from
-the target.
+A job that was stopped can simply be run again. Most return what they wrote, read back from the
+target.
 """

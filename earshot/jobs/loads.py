@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.operators import feed, log_records, marks, validation
 from earshot.operators.plays import readable, with_play_time
 from earshot.schemas import PAGE, PLAY, TRACK
-from earshot.session import cached, checkpoint
+from earshot.session import cached, checkpoint, stage
 from earshot.sources import landing
 from earshot.sources.archive import Appended, Archive
 from earshot.sources.csv_log import CsvLog, read_listener_files
@@ -188,12 +188,16 @@ def import_log_files(spark: SparkSession, source: str, target: str, quarantine:
 
 
 def load_log(pages: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Append, as a new batch, the items later than their listener's last log record."""
+    """Append, as a new batch, the items later than their listener's last log record.
+
+    That record need not be their latest, so loading the same pages again can repeat some plays.
+    """
     spark = pages.sparkSession
     csv_log = CsvLog(spark, target)
+    tails = stage(marks.tail_marks(csv_log.records()))
+    next_batch = tails.agg(F.coalesce(F.max("last_batch") + 1, F.lit(0))).scalar()
     with cached(feed.indexed_items(pages)) as items:
         Quarantine(spark, quarantine).add(untimed_items(items))
-        new = marks.new_rows(items, marks.tail_marks(csv_log.records()))
-        batch = new.withColumn("batch_id", F.lit(csv_log.next_batch_id()))
+        batch = marks.new_rows(items, tails).withColumn("batch_id", next_batch)
         commit = csv_log.append(batch.sortWithinPartitions("listener_id", "row_index"))
     return csv_log.read([commit])

@@ -24,8 +24,9 @@ def tail_time() -> Column:
 
 
 def tail_marks(records: DataFrame) -> DataFrame:
-    """The time of each listener's last log record as ``mark``."""
-    return records.groupBy("listener_id").agg(tail_time().alias("mark"))
+    """The time of each listener's last log record as ``mark``, and its batch as ``last_batch``."""
+    last_batch = F.max("batch_id").alias("last_batch")
+    return records.groupBy("listener_id").agg(tail_time().alias("mark"), last_batch)
 
 
 def with_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:

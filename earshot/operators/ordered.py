@@ -39,9 +39,10 @@ def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame | None = Non
     if no cheaper table has the same distribution. They decide balance only, never a result.
     """
     slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
-    shares = [step / slices for step in range(1, slices)]
-    cuts = (rows if like is None else like).approxQuantile(column, shares, 0.25 / slices)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    shares = F.array(*(F.lit(step / slices) for step in range(1, slices)))
+    quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 4 * slices)
+    (cuts,) = (rows if like is None else like).agg(quantiles).first()
+    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
 
 

@@ -41,10 +41,6 @@ class CsvLog(Table):
         timed = with_play_time(self.read(commits))
         return readable(timed).where(F.col("row_index").isNotNull())
 
-    def next_batch_id(self) -> int:
-        """A batch number above all that the log holds."""
-        return self.read().agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-
 
 def read_listener_files(spark: SparkSession, path: str) -> DataFrame:
     """Timed records from logs kept as one file per listener: ``listener_id=<id>/<name>.csv``.
