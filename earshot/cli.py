@@ -44,6 +44,7 @@ JOBS = {
     "rebuild-charts": reports.rebuild_weekly_charts,
     "canonical": upkeep.write_canonical,
     "export-log": upkeep.export_log,
+    "compact-history": upkeep.compact_history,
     "compact-archive": upkeep.compact_archive,
     "consolidate": upkeep.consolidate,
     "start-keyed-plays": upkeep.start_keyed_plays,

@@ -23,7 +23,7 @@ from earshot.schemas import DATED_PLAYS, PLAY, STORED_PLAYS, TRACK
 from earshot.session import cached, checkpoint
 from earshot.sources.archive import Archive
 from earshot.sources.csv_log import CsvLog
-from earshot.sources.history import PlaySet
+from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine, damaged_log_records, untimed_rows
 from earshot.sources.tables import KeyedTable, Table
 
@@ -79,6 +79,16 @@ def export_log(history: DataFrame, target: str) -> DataFrame:
     return csv_log.read()
 
 
+def compact_history(spark: SparkSession, target: str) -> None:
+    """Rewrite the history's many small commits as one, with the same rows.
+
+    Loads add eight commits a day, and every reader has to list them all.
+    """
+    history = History(spark, target)
+    if len(history.current()) > 1:
+        history.replace(history.read())
+
+
 def compact_archive(spark: SparkSession, table: str, location: str) -> int:
     """Move the archive to a new location without its repeats, and count the rows removed.
 

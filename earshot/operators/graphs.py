@@ -27,8 +27,8 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, the smallest node that a chain of undirected links leads to.
 
-    This is the alternating large-star and small-star method of Kiveris et al. (2014). It takes
-    a number of passes logarithmic in the size of a component and never adds edges.
+    This is the alternating large-star and small-star method of Kiveris et al. (2014). It never
+    adds edges, and in practice its passes grow with the logarithm of a component's size.
     """
     downhill = links.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("src", "dst")
     edges = stage(downhill.where(F.col("src") != F.col("dst")).distinct())
@@ -86,7 +86,7 @@ def pagerank(
 
     A walker who has no edge to follow jumps. What lands on a node by jumping is measured once per
     checkpoint and held for the steps in between. That changes the scale of the scores but not
-    their proportions. The loop ends when their total error is provably below ``tolerance``.
+    their proportions. The loop ends when a bound on their total error is below ``tolerance``.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")

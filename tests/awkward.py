@@ -19,13 +19,14 @@ LISTENERS = [SHARED_ACCOUNT] * 12 + [0, 2**62, *range(1, 19)]
 
 SONGS = [
     *["Rain"] * 8,
-    *("rain", " Rain ", "Rain (Live)", "Home", "Home", "Déjà vu", "Déjà  vu"),
-    *(None, "", " ", "null", "NA", "0042", "#1", "100% %s", "🌙", "￮", "long " * 600),
+    *("rain", " Rain ", "Rain (Live)", "Home", "Home", "Déjà vu", "De\u0301ja\u0300  vu"),
+    *(None, "", " ", "null", "NA", "0042", "#1", "100% %s", "🌙", "\uffee", "long " * 600),
     *('Say "Hi", ok', '"', "back\\", "two\nlines", "dos\r\nline", "tab\tbed"),
 ]
 ARTISTS = [
     *["Ash"] * 6,
-    *("ASH", "Asp", "Birch", "Birch", "Cedar, Oak & Elm", None, "", "Ünal", "Ünal", "🌲", "￮"),
+    *("ASH", "Asp", "Birch", "Birch", "Cedar, Oak & Elm", None, ""),
+    *("Ünal", "U\u0308nal", "🌲", "\uffee"),
     *("Evergreens", "Evergreen", "Evergreem", "Overgreem", "Evegrreens", "Larchway", "Larchwa"),
 ]
 BAD_TIMES = [

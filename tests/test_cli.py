@@ -3,9 +3,10 @@
 import pytest
 
 from earshot import cli
+from earshot.jobs import upkeep
 from earshot.plans.index import all_plans
 from earshot.plans.rehearsal import Rehearsal
-from earshot.sources import landing
+from earshot.sources import landing, snapshot
 from earshot.sources.database import HistoryDatabase
 from tests.builders import history, page, pages, rows_of
 
@@ -32,6 +33,27 @@ def test_load_stream_and_report(spark, paths):
     assert rows_of(spark.read.parquet(paths.other)) == [(1, 1, "Rain", 3)]
 
 
+def test_a_job_reads_each_kind_of_store_and_prints_no_rows(spark, awkward, paths, capsys):
+    run(
+        spark,
+        "consolidate",
+        history=snapshot.location(awkward, "play_history"),
+        archive=Rehearsal(spark, awkward).register_archive(),
+        raw_log=snapshot.location(awkward, "play_log"),
+        target=paths.target,
+        quarantine=paths.quarantine,
+    )
+    stored = upkeep.consolidated_table(spark, paths.target).read()
+    assert not stored.where("in_history AND in_archive AND in_log").isEmpty()
+    assert capsys.readouterr().out == ""
+
+
+def test_a_live_chart_must_be_given_its_date(spark, capsys):
+    with pytest.raises(SystemExit):
+        run(spark, "stream-charts", source="a", target="b", checkpoint="c")
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_a_report_can_read_a_database(spark, awkward, capsys):
     url = Rehearsal(spark, awkward).embedded_database()
     HistoryDatabase(spark, url, "played").create(history((1, "Rain", "Ash", "10:00")))

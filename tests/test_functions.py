@@ -88,8 +88,8 @@ def test_responses_are_classified():
 
 
 def test_folding_keeps_accents_and_other_white_space():
-    cases = {" DÉJÀ \t\r\n Vu\n": "déjà vu", "a b": "a b", "\t": "", None: None}
-    cases["Déjà"] = "déjà"
+    cases = {" DÉJÀ \t\r\n Vu\n": "déjà vu", "a\u00a0b": "a\u00a0b", "\t": "", None: None}
+    cases["De\u0301ja\u0300"] = "déjà"
     assert apply(names.folded, cases) == list(cases.values())
 
 

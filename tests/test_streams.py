@@ -5,9 +5,11 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.jobs.loads import import_history
+from earshot.plans.rehearsal import Rehearsal
 from earshot.sources import landing
 from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine
@@ -94,6 +96,23 @@ def test_a_window_takes_plays_up_to_a_day_late(spark, paths, deliver):
     ]
 
 
+def test_a_rehearsal_leaves_an_untuned_session_as_it_found_it(spark, awkward):
+    setting = "spark.sql.shuffle.partitions"
+    tuned, seen = spark.conf.get(setting), []
+
+    def job(**places):
+        seen.append(int(spark.conf.get(setting)))
+        return loads.stream_each_play_once(spark, **places)
+
+    spark.conf.unset(setting)
+    try:
+        Rehearsal(spark, awkward).replay(pages(page(1, 1)), landing.PAGES, F.col("page_seq"), job)
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, tuned)
+    assert seen == [spark.sparkContext.defaultParallelism] * 2
+
+
 def test_a_late_play_joins_two_sessions(spark, paths, deliver):
     def plays(*clocks):
         return frame(schemas.PLAY_ARCHIVE, [(1, None, "Ash", at(clock)) for clock in clocks])

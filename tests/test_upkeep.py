@@ -8,6 +8,7 @@ import pytest
 from earshot import schemas
 from earshot.jobs import upkeep
 from earshot.sources.archive import Archive
+from earshot.sources.history import History
 from earshot.sources.quarantine import Quarantine
 from tests.builders import at, frame, history, item, page, pages, rows_of, text, values_of
 
@@ -25,6 +26,16 @@ def test_the_canonical_table_is_replaced_and_accounts_for_every_row(spark, paths
     assert any(Path(paths.target).glob("*/play_date=2024-08-22/*.parquet"))
 
 
+def test_a_compacted_history_keeps_its_rows_and_marks(spark, paths, with_stops):
+    store = History(spark, paths.target)
+    for clock in ("11:00", "11:00", "never"):
+        store.append(history((1, "Rain", None, clock)))
+    rows, marks = rows_of(store.read()), rows_of(store.marks())
+    with_stops(lambda: upkeep.compact_history(spark, paths.target))
+    assert len(store.current()) == 1
+    assert (rows_of(store.read()), rows_of(store.marks())) == (rows, marks)
+
+
 def test_compaction_loses_nothing_if_it_stops_and_is_idempotent(spark, paths, monkeypatch):
     distinct = [(1, song, "Ash", at("10:00")) for song in ("Rain", "rain")]
     distinct.append((1, None, None, None))
