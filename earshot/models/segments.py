@@ -34,10 +34,20 @@ def listener_segments(
     """Each regular listener's k-means ``segment`` and their ``distance`` from its mean profile."""
     regulars = hour_profiles(plays).where(F.col("plays") >= min_plays)
     profiles = checkpoint(regulars.withColumn("features", array_to_vector(F.col("profile"))))
-    if profiles.isEmpty():
+    points = checkpoint(profiles.groupBy("features").agg(F.count("*").alias("weight")))
+    distinct = points.count()
+    if distinct < 2:
         return profiles.selectExpr("listener_id", "plays", "0 AS segment", "0D AS distance")
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment")
-    members = k_means.fit(profiles).transform(profiles)
+    # MLlib fails if it starts with fewer than k centres, as k-means|| may among few points.
+    k_means = KMeans(
+        k=min(segments, distinct),
+        initMode="k-means||" if distinct > 10 * segments else "random",
+        seed=seed,
+        maxIter=50,
+        weightCol="weight",
+        predictionCol="segment",
+    )
+    members = k_means.fit(points).transform(profiles)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     centres = members.groupBy("segment").agg(centre)
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from earshot.models import embeddings, forecast, lapse, next_track, recommender
+from earshot.models.segments import listener_segments
 from earshot.operators.plays import before_day, distinct_plays
 from earshot.plans import estimates
 from earshot.plans.dates import ARTIST_MODEL_CUT, LAPSE_CUT, TRACK_MODEL_CUT
@@ -99,6 +100,14 @@ def test_segments_are_tight_and_stable(spark, sample, plays):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("hours", [[], [9, 9], [1, 1, 1, 2, 2, 3, 4], range(7)])
+def test_few_distinct_profiles_get_a_segment_each(spark, hours):
+    listens = history(*((who, None, None, f"{hour:02d}:00") for who, hour in enumerate(hours)))
+    found = rows_of(listener_segments(distinct_plays(listens), min_plays=1))
+    assert len(found) == len(hours)
+    assert {row[2] for row in found} == set(range(min(6, len(set(hours)))))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample, plays):
     daily = Counter((artist, time.date()) for _, time, _, artist in plays if artist is not None)
     known = sorted({artist for artist, day in daily if day < ARTIST_MODEL_CUT})
