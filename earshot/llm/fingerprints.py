@@ -131,8 +131,8 @@ def with_changes(
 
     Every row is compared on its own, so repeated rows give repeated results.
     """
-    both = F.array(fingerprint(old, cells), fingerprint(new, cells))
-    return versions.withColumn(name, _let(both, lambda pair: compare(pair[0], pair[1])))
+    printed = versions.withColumn(name, F.array(fingerprint(old, cells), fingerprint(new, cells)))
+    return printed.withColumn(name, compare(F.col(name)[0], F.col(name)[1]))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
