@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import binaries, bytes_of, lists, offsets_of, owners, ranges
 from earshot.llm.bpe import BYTE_LEVEL_PATTERN
-from earshot.llm.tasks import in_pieces, share, whole_text
+from earshot.llm.tasks import PIECE_BYTES, in_pieces, share, whole_text
 from earshot.llm.word_cache import Memo, encode_by_word, packed
 
 PACKED_ROWS = (
@@ -108,8 +108,8 @@ def pack(
     row is padded with the end id at position 0.
 
     Every row of ``docs`` is packed, also a repeated one or one without an id. A null or empty
-    text is its end id alone. A shard exceeds ``shard_tokens`` by less than two MiB of text, or
-    by one text that is longer.
+    text is its end id alone. A shard holds up to about twice ``shard_tokens``, unless one text
+    is longer.
     """
     if length < 1:
         raise ValueError("a row must hold at least one token")
@@ -117,7 +117,8 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        shards = _shards(in_pieces(batches, "text"), shared.value, shard_tokens)
+        pieces = in_pieces(batches, "text", min(PIECE_BYTES, shard_tokens))
+        shards = _shards(pieces, shared.value, shard_tokens)
         for shard, (doc_ids, ids, lengths) in enumerate(shards, first):
             yield _pack_shard(shard, doc_ids, ids, lengths, length, shared.value.end_id)
 
