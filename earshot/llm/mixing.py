@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from earshot.llm.domains import DomainClassifier
 
-_STEP_LENGTHS = [1.0, 1.5, 2.5, 4.0, 8.0, 20.0, 50.0]
-_RIDGE = 0.01
+_STEP_LENGTHS = [1.0, 1.5, 2.5, 4.0, 8.0, 20.0]
+_RIDGE = 0.002
 _DRAWS = 1 << 53
 
 
@@ -51,7 +51,7 @@ def fit_rates(
     weights: Mapping[str, float],
     total_tokens: float | None = None,
     max_rate: float = float("inf"),
-    tolerance: float = 1e-4,
+    tolerance: float = 0.01,
     max_steps: int = 200,
 ) -> Mixture:
     """Fit rates for ``members``: ``n_tokens``, and ``posteriors`` in the order of ``domains``.
@@ -61,8 +61,8 @@ def fit_rates(
     with nulls add nothing, and repeated rows each count. If no weighted domain has tokens, there
     is nothing to aim at and every rate is 1.
 
-    The descent ends once no total moves by more than ``tolerance`` of the whole, and warns if
-    ``max_steps`` end it sooner. Targets that no rates can reach get totals near them.
+    The descent ends with a step that lowers the loss by no more than a share ``tolerance``, and
+    warns if ``max_steps`` end it sooner. Targets that no rates can reach get totals near them.
     """
     if any(weight < 0 for weight in weights.values()) or max_rate <= 0:
         raise ValueError("weights must not be negative, and max_rate must be positive")
@@ -79,13 +79,12 @@ def fit_rates(
     plain = mixture.wanted / np.where(supply > 0, supply, 1)
     # In this metric a step of length 1 nearly reaches the targets, unless rates are clipped.
     metric = np.linalg.pinv(gram + _RIDGE * np.diag(supply), hermitian=True)
-    _take_best([(0.0, plain)], mixture, members, plain, metric)
+    loss = _take_best([(0.0, plain)], mixture, members, plain, metric)
     for _ in range(max_steps):
-        before = mixture.expected
-        downhill = _RIDGE * plain - metric @ (before - mixture.wanted)
+        downhill = _RIDGE * plain - metric @ (mixture.expected - mixture.wanted)
         trials = [(1 - length * _RIDGE, length * downhill) for length in _STEP_LENGTHS]
-        _take_best(trials, mixture, members, plain, metric)
-        if abs(mixture.expected - before).max() <= tolerance * total_tokens:
+        before, loss = loss, _take_best(trials, mixture, members, plain, metric)
+        if before - loss <= tolerance * before:
             break
     else:
         warnings.warn(f"the rates still move after {max_steps} steps", stacklevel=2)
@@ -119,17 +118,18 @@ def resample(
 
 def _take_best(
     trials: list[tuple], mixture: Mixture, members: DataFrame, plain: np.ndarray, metric: np.ndarray
-) -> None:
-    """Try some steps in one pass over the documents, and take the one with the least loss."""
+) -> float:
+    """Try some steps in one pass over the documents, take the best, and return its loss."""
     anchor = _dot("posteriors", F.lit(plain.tolist()))
     state = F.struct(mixture.rate().alias("rate"), anchor.alias("anchor"))
     placed = members.select("n_tokens", "posteriors", F.inline(F.array(state)))
     rates = F.transform(_literal(trials), lambda step: mixture.moved(F.col("rate"), step))
     totals, strayed = _totals(placed, rates, len(trials), len(plain), F.col("anchor"))
     misses = totals - mixture.wanted
-    best = (((misses @ metric) * misses).sum(axis=1) + _RIDGE * strayed).argmin()
-    mixture.steps.append(trials[best])
-    mixture.expected = totals[best]
+    losses = ((misses @ metric) * misses).sum(axis=1) + _RIDGE * strayed
+    mixture.steps.append(trials[losses.argmin()])
+    mixture.expected = totals[losses.argmin()]
+    return losses.min()
 
 
 def _totals(
