@@ -22,8 +22,9 @@ from earshot.llm.arrays import (
     structs,
     sum_each,
 )
-from earshot.llm.sampling import labelled_sample
+from earshot.llm.sampling import MOST_LABELS, labelled_sample
 from earshot.llm.tasks import per_text, share
+from earshot.session import stage
 
 MEMBERSHIP = "struct<n_tokens: long, posteriors: array<double>>"
 
@@ -67,21 +68,28 @@ class DomainClassifier:
 
 
 def fit(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     domain: str = "domain",
+    doc_id: str = "doc_id",
     text: str = "text",
+    sample_rows: int = 30_000,
     sample_bytes: int = 12 << 20,
-    sample_rows: int = 50_000,
     words_per_domain: int = 200,
     epochs: int = 400,
 ) -> DomainClassifier:
-    """Learn the domains from a sample of ``sample_bytes`` and ``sample_rows`` at most.
+    """Learn the domains that ``labels`` gives some ids, from a sample of those documents.
 
-    Every domain has an equal share of the sample and of the loss, and contributes the
-    ``words_per_domain`` words that point to it most clearly. Its prior is its share of all rows.
-    Rows without a domain or a text teach nothing, and copies of a text are sampled once. Without
-    any other rows, there are no domains.
+    The sample has at most ``sample_rows`` rows and about ``sample_bytes`` of whole texts. Every
+    domain has an equal share of it and of the loss, and contributes the ``words_per_domain`` words
+    that point to it most clearly. Its prior is its share of all labels. Rows with a null id, domain
+    or text teach nothing, and copies of a text are sampled once. Without other rows, there are no
+    domains.
     """
+    known = labels.select(F.col(doc_id).alias("id"), F.col(domain).cast("string").alias("label"))
+    sizes = dict(known.dropna().groupBy("label").count().take(MOST_LABELS + 1))
+    chosen = F.broadcast(_some_of_each(known.dropna(), sizes, sample_rows))
+    labelled = stage(docs.select(doc_id, text).toDF("id", "text").join(chosen, "id"))
 
     def extract(texts: pa.Array) -> pa.Array:
         words, offsets, form, _ = _features(texts)
@@ -89,7 +97,7 @@ def fit(
         return structs(words=lists(words.astype(np.int32), offsets), form=form)
 
     sample = (
-        labelled_sample(labelled, domain, text, sample_bytes)
+        labelled_sample(labelled, "label", "text", sample_bytes)
         .select("draw", "label", per_text(extract, _FEATURES, "text").alias("features"))
         .orderBy("draw", "label")
         .limit(sample_rows)
@@ -107,11 +115,18 @@ def fit(
         offsets = offsets_of(sum_each(telling, offsets, np.int64))
         form = form.flatten().to_numpy().reshape(-1, _FORMS)
         _descend(model, words[telling], offsets, form, truth, epochs)
-        sizes = dict(labelled.groupBy(F.col(domain).cast("string")).count().collect())
         model.form_weights[:, -1] += np.log([sizes[name] for name in domains])
     return model
 
 
+def _some_of_each(known: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
+    """At most ``most`` rows, about equally many of each label, chosen by the hash of the id."""
+    size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 53)) / (1 << 53)
+    place = draw * size_of.cast("map<string, long>")[F.col("label")]
+    return known.orderBy(place, "id", "label").limit(most)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct word buckets (ragged), its measures of form and its number of words."""
     words, offsets = split_words(texts)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from earshot.llm import domains, language_id, licenses, lm_scoring, mixing, packing, top_k_search
 from earshot.llm.bpe import BytePairCodec, tokenizer_file
 from earshot.llm.jaccard_join import JaccardJoin
-from earshot.llm.sieve import sieve
 from earshot.llm.unigram import with_unigram_score
 from earshot.session import scratch_folder, stage
 from earshot.sources.snapshot import location
@@ -102,10 +101,7 @@ def domain_classifier(docs: DataFrame, labels: DataFrame) -> domains.DomainClass
         .when(F.col("quality") == 0, "low_quality")
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
     )
-    doc_id = F.col("doc_id").cast("long")
-    known = labels.select(doc_id, domain.alias("domain")).dropna()
-    texts = sieve(docs.select(doc_id, "text"), known, "doc_id")[0]
-    return domains.fit(stage(texts.join(known, "doc_id")))
+    return domains.fit(docs, labels.select("doc_id", domain.alias("domain")))
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
