@@ -41,8 +41,11 @@ def per_text(
 ) -> Column:
     """A column that ``kernel`` computes from whole texts, about ``piece_bytes`` of them a call."""
 
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, piece_bytes)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in pieces(texts, piece_bytes):
+                yield kernel(texts[piece])
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the kernel once per use of its result.
     return F.arrow_udf(run, returns).asNondeterministic()(whole_text(text))
@@ -55,3 +58,4 @@ def in_pieces(
     for batch in batches:
         for piece in pieces(batch[column], piece_bytes):
             yield batch[piece]
+        pa.default_memory_pool().release_unused()
