@@ -11,6 +11,7 @@ from earshot.llm import domains, language_id, licenses, lm_scoring, mixing, pack
 from earshot.llm.bpe import BytePairCodec, tokenizer_file
 from earshot.llm.jaccard_join import JaccardJoin
 from earshot.llm.unigram import with_unigram_score
+from earshot.operators.joins import join_on
 from earshot.session import scratch_folder, stage
 from earshot.sources.snapshot import location
 
@@ -43,11 +44,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs, held_out = table(spark, folder, "documents"), _held_out(7)
     steps = lm_scoring.count_steps(docs.where(~held_out))
-    mixed = lm_scoring.fit(steps).score()
-    scored = docs.select("doc_id", held_out.alias("held_out"), "text", mixed.alias("mixed"))
-    return with_unigram_score(scored, steps).select(
+    row = ["doc_id", "version"]
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    mixed = texts.select(*row, lm_scoring.fit(steps).score().alias("mixed")).dropDuplicates(row)
+    return join_on(with_unigram_score(texts, steps), mixed, row).select(
         "doc_id",
-        "held_out",
+        held_out.alias("held_out"),
         "unigram.n_tokens",
         "unigram.n_known",
         "unigram.train_tokens",
@@ -86,7 +88,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The ``k`` largest inner products of every twentieth vector, in steps of 1/64 per component."""
+    """The ``k`` largest inner products of every twentieth vector, with components in 64ths."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = table(spark, folder, "embeddings").where(top_k_search.is_finite("embedding"))
     vectors = vectors.select("vec_id", steps.alias("embedding"))
