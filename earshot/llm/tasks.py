@@ -1,6 +1,7 @@
 """Handing array kernels and their models to Spark tasks."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -13,19 +14,24 @@ from earshot.llm.arrays import pieces
 PIECE_BYTES = 2 << 20
 
 
-class _Parcel:
-    """Unpickles as its content, whose classes travel with it."""
+class _Call:
+    """Unpickles as the result of a call."""
 
-    def __init__(self, content: object):
-        self._content = content
+    def __init__(self, function: Callable, argument: object):
+        self._call = function, (argument,)
 
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._content),)
+    def __reduce__(self) -> tuple:
+        return self._call
 
 
 def share(model: object) -> Broadcast:
-    """Broadcast a model of bounded size. Executors need no copy of this package to load it."""
-    return SparkSession.active().sparkContext.broadcast(_Parcel(model))
+    """Broadcast a model of bounded size. Executors need no copy of this package to load it.
+
+    It is compressed, because every executor keeps it on disk as it was sent.
+    """
+    packed = zlib.compress(cloudpickle.dumps(model), 1)
+    parcel = _Call(pickle.loads, _Call(zlib.decompress, packed))
+    return SparkSession.active().sparkContext.broadcast(parcel)
 
 
 def whole_text(text: Column | str) -> Column:
