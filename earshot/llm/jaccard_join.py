@@ -8,7 +8,10 @@
    There, bit counts of hashed bitmaps bound each overlap from above, and what passes is
    intersected exactly (:mod:`earshot.llm.tiles`).
 
-No step caps or samples. Shingles are compared by 64-bit hashes.
+A crowd of near copies would make tiles by the square of its size. But those that lie near enough
+to its centre, its *core*, provably all link, so their links are counted without comparing them.
+
+No step caps the result. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,19 +19,21 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.llm.neighbourhoods import fold_copies, neighbourhoods, representative_entries
 from earshot.llm.shingles import PROFILE, Shingling
 from earshot.llm.sieve import sieve
-from earshot.llm.tasks import per_text, whole_text
-from earshot.llm.tiles import linked_rows
+from earshot.llm.tasks import in_pieces, per_text, whole_text
+from earshot.llm.tiles import in_core, linked_rows, majority
 from earshot.operators.graphs import connected_components
 from earshot.operators.joins import join_on
-from earshot.operators.ranking import first_of_each
+from earshot.operators.ranking import first_of_each, top_k
 from earshot.session import stage, task_count
 
 _LEAST_WEIGHT = 256
+_CENTRE_VOTERS = 15
 
 
 class JaccardJoin:
@@ -50,7 +55,7 @@ class JaccardJoin:
         threshold: float = 0.8,
         doc_id: str = "doc_id",
         text: str = "text",
-        block_shingles: int = 1 << 19,
+        block_shingles: int = 1 << 17,
     ):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("the width must be positive and the threshold above 0, at most 1")
@@ -61,9 +66,11 @@ class JaccardJoin:
         ).withColumn("version", F.xxhash64("text"))
         profiled = texts.withColumn("profile", per_text(self._rule.profiles, PROFILE, "text"))
         profiles = stage(profiled.select("doc_id", "version", "profile.*"))
-        self._members = stage(_members(profiles))
-        entries = _neighbourhoods(_representative_entries(profiles, self._members))
-        self._tiles = _tiles(entries, self._members, texts, block_shingles)
+        self._members, self._block_shingles = stage(fold_copies(profiles)), block_shingles
+        entries = neighbourhoods(representative_entries(profiles, self._members))
+        sized = stage(entries.join(self._members.select("doc_id", "size", "copies"), "doc_id"))
+        wanted = first_of_each(sieve(texts, sized, "doc_id")[0], ["doc_id"], ["version"])
+        self._entries = stage(sized.join(wanted.drop("version"), "doc_id"))
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles`` and ``representative``, the least id with its set."""
@@ -82,7 +89,8 @@ class JaccardJoin:
                 left, right = np.minimum(ids[row], ids[others]), np.maximum(ids[row], ids[others])
                 yield {"left_id": left, "right_id": right, "overlap": overlap}
 
-        return _per_tile(self._tiles, list_links, "left_id long, right_id long, overlap long")
+        tiles = _tiles(self._entries.withColumn("core", F.lit(False)), self._block_shingles)
+        return _per_tile(tiles, list_links, "left_id long, right_id long, overlap long")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles``, ``component_id`` and ``n_links``.
@@ -103,7 +111,10 @@ class JaccardJoin:
                     lowest[np.isin(lowest, joined)] = joined[0]
             yield {"src": ids[links > 0], "dst": lowest[links > 0], "links": links[links > 0]}
 
-        found = stage(_per_tile(self._tiles, summarise, "src long, dst long, links long"))
+        entries = stage(_with_cores(self._entries, rule, self._block_shingles))
+        tiles = _tiles(entries, self._block_shingles)
+        compared = _per_tile(tiles, summarise, "src long, dst long, links long")
+        found = stage(compared.union(_core_links(entries.where("core"))))
         linked = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
         components = connected_components(linked, found).withColumnRenamed("node", "representative")
         return join_on(self._members, components, ["representative"], "left").select(
@@ -129,70 +140,65 @@ class JaccardJoin:
         return clear.select("row.*").union(once.select("row.*"))
 
 
-def _members(profiles: DataFrame) -> DataFrame:
-    """One row per id, with its ``representative`` and how many ``copies`` its set has."""
-    versions = profiles.groupBy("doc_id").agg(
-        F.min(F.struct("version", "size", "digest.low", "digest.high")).alias("chosen"),
-        F.count("*").alias("rows"),
-    )
-    own_if_empty = F.when(F.col("size") > 0, F.col("low")).otherwise(F.col("doc_id"))
-    docs = versions.select("doc_id", "rows", "chosen.*").withColumn("low", own_if_empty)
-    key = ["size", "low", "high"]
-    sets = docs.groupBy(*key).agg(
-        F.min("doc_id").alias("representative"), F.count("*").alias("copies")
-    )
-    return join_on(docs, sets, key).drop("low", "high")
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_WEIGHT))
 
 
-def _representative_entries(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """The entries of representatives. Only profiles that may be surplus are shuffled for this."""
-    stands_for_itself = F.col("doc_id") == F.col("representative")
-    rows = profiles.select("doc_id", "version", "entries")
-    doubtful, clear = sieve(rows, members.where(~stands_for_itself | (F.col("rows") > 1)), "doc_id")
-    chosen = members.where(stands_for_itself).select("doc_id", "version")
-    once = first_of_each(doubtful, ["doc_id"], ["version"]).join(chosen, "doc_id", "semi")
-    return clear.union(stage(once)).select("doc_id", F.inline("entries"))
+def _with_cores(entries: DataFrame, rule: Shingling, block_size: int) -> DataFrame:
+    """Mark the ``core`` of each neighbourhood that is larger than a block.
 
+    Its centre is the majority of a few of its sets. That choice decides the work, never a link.
+    """
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """The ``neighbourhood`` of each entry that may have a link.
+    def vote(voters: pa.Table) -> pa.Table:
+        centre = majority(*rule.sets(voters["text"].combine_chunks()))
+        return pa.table({"group": voters["group"][:1], "centre": [centre.tobytes()]})
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches, "text"):
+            groups = piece["group"].to_numpy()
+            for own in (piece.filter(groups == group) for group in np.unique(groups)):
+                core = in_core(own["text"], np.frombuffer(own["centre"][0].as_py(), "<u8"), rule)
+                yield own.drop_columns("centre").append_column("core", pa.array(core))
+
+    weights = entries.groupBy("group").agg(F.sum(_weight()).alias("weight"))
+    crowded = join_on(entries, weights.where(F.col("weight") > block_size), ["group"], "semi")
+    voters = top_k(crowded, ["group"], [F.xxhash64("doc_id")], _CENTRE_VOTERS)
+    centres = stage(voters.groupBy("group").applyInArrow(vote, "group long, centre binary"))
+    others = join_on(entries, centres, ["group"], "anti").withColumn("core", F.lit(False))
+    marked = join_on(entries, centres, ["group"]).mapInArrow(mark, others.schema.toNullable())
+    return others.union(marked)
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Tie each core to its least id, and count the links in it. Guests meet in their own band."""
+    copies, guest = F.col("copies"), F.col("guest")
+    totals = cores.groupBy("group").agg(
+        F.min("doc_id").alias("first"),
+        F.sum(copies).alias("everyone"),
+        F.zeroifnull(F.sum(F.when(~guest, copies))).alias("residents"),
+    )
+    links = F.when(guest, F.col("residents")).otherwise(F.col("everyone") - copies)
+    return join_on(cores, totals, ["group"]).select("doc_id", "first", links)
 
-    This is a prefix filter with signatures in order of frequency. Since partners share more than
-    ``spare`` signatures, they still share one after each has dropped that many most common ones.
-    """
-    entry = ["doc_id", "band", "guest"]
-    signed = entries.select(*entry, "spare", F.explode("signatures").alias("signature"))
-    shared = stage(signed.groupBy("signature").count().where(F.col("count") > 1))
-    common_first = Window.partitionBy(*entry).orderBy(F.desc("count"), "signature")
-    prefixes = stage(
-        join_on(sieve(signed, shared, "signature")[0], shared, ["signature"])
-        .withColumn("place", F.row_number().over(common_first))
-        .where(F.col("place") > F.col("spare"))
-        .select(*entry, "signature", F.xxhash64("doc_id", "band").alias("node"))
+
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """Each entry once for every tile that its block is in. Blocks of a core count down from -1."""
+    core, inner, outer = F.col("core"), F.col("inner"), F.col("outer")
+    cuts = entries.groupBy("group").agg(
+        F.ceil(F.sum(_weight() * core.cast("int")) / block_size).alias("inner"),
+        F.ceil(F.sum(_weight() * (~core).cast("int")) / block_size).alias("outer"),
+        F.bool_and("guest").alias("only_guests"),
     )
-    hubs = prefixes.groupBy("signature").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    spokes = join_on(prefixes, hubs.where(F.col("n") > 1), ["signature"])
-    spokes = stage(spokes.select(*entry, "node", "hub").distinct())
-    links = spokes.select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    components = connected_components(spokes.drop("hub").distinct(), links)
-    return components.select(*entry, F.col("component").alias("neighbourhood"))
-
-
-def _tiles(entries: DataFrame, members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
-    """Each entry with its text, once for every tile that its block is in."""
-    place = ["neighbourhood", "band"]
-    sized = stage(entries.join(members.select("doc_id", "version", "size", "copies"), "doc_id"))
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    cuts = sized.groupBy(*place).agg(F.ceil(weight / block_size).alias("blocks"))
-    wanted = first_of_each(sieve(texts, sized, "doc_id")[0], ["doc_id"], ["version"])
-    blocks = F.least("block", "other"), F.greatest("block", "other")
+    draw = F.xxhash64("doc_id")
+    block = F.when(core, -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.when(core, 0).otherwise(-inner), outer - 1)
+    tile = F.concat_ws("/", "group", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        join_on(sized, cuts, place)
-        .join(wanted.drop("version"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.concat_ws("/", *place, *blocks))
-        .select("tile", "block", "other", "doc_id", "guest", "copies", "text")
+        join_on(entries, cuts.where((outer > 0) & ~F.col("only_guests")), ["group"])
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select(tile.alias("tile"), "block", "other", "doc_id", "guest", "copies", "text")
     )
 
 

@@ -105,6 +105,13 @@ class Shingling:
         least, whole = self.threshold.as_integer_ratio()
         return overlap * whole >= (both_sizes - overlap) * least
 
+    def surely_link(self, differences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Mark sets that differ so little from one same set that any two of them link.
+
+        Two sets differ from each other by no more than the sum of their differences from a third.
+        """
+        return differences <= self._most_differences(sizes)
+
     def _most_differences(self, both_sizes: np.ndarray) -> np.ndarray:
         least, whole = self.threshold.as_integer_ratio()
         return both_sizes * (whole - least) // (whole + least)

@@ -43,6 +43,20 @@ def linked_rows(tile: pa.Table, rule: Shingling) -> Iterator[tuple[int, np.ndarr
             yield row, others[linked], overlap[linked]
 
 
+def majority(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sorted shingles that over half of some sets have."""
+    values, counts = np.unique(shingles, return_counts=True)
+    return values[2 * counts > len(offsets) - 1]
+
+
+def in_core(texts: pa.Array, centre: np.ndarray, rule: Shingling) -> np.ndarray:
+    """Mark the texts whose sets are so near to ``centre`` that they all link with each other."""
+    shingles, offsets = rule.sets(texts)
+    sizes = np.diff(offsets)
+    common = _intersections(centre, shingles, offsets[:-1], sizes)
+    return rule.surely_link(sizes + len(centre) - 2 * common, sizes)
+
+
 def bitmaps_of(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row of 64-bit words per set, in which each shingle sets the bit of its hash."""
     count = len(offsets) - 1
@@ -57,10 +71,8 @@ def _against_majority(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
 
     Any two sets differ in the same shingles as before, and near copies become very short.
     """
-    values, counts = np.unique(shingles, return_counts=True)
-    majority = values[2 * counts > len(offsets) - 1]
-    sets = np.split(shingles, offsets[1:-1])
-    changes = [np.setxor1d(one, majority, assume_unique=True) for one in sets]
+    usual, sets = majority(shingles, offsets), np.split(shingles, offsets[1:-1])
+    changes = [np.setxor1d(one, usual, assume_unique=True) for one in sets]
     return np.concatenate(changes), offsets_of([len(one) for one in changes])
 
 

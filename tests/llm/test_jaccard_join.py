@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from earshot.llm import jaccard_join
 from earshot.llm.arrays import offsets_of
 from earshot.llm.jaccard_join import JaccardJoin
 from earshot.llm.tiles import bitmaps_of
@@ -31,7 +32,9 @@ def families(chance):
     return chance.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "block"), [(4, 85, 1 << 19), (2, 50, 1500)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block"), [(4, 85, 1 << 19), (2, 50, 1500), (1, 80, 600)]
+)
 def test_links_and_classes_equal_brute_force(width, percent, block):
     texts = [*ODD_TEXTS, "SAME \t text twice", *families(random.Random(width))]
     sets = [shingles(text, width) for text in texts]
@@ -56,14 +59,16 @@ def test_links_and_classes_equal_brute_force(width, percent, block):
     assert len(between) > 100 and rows_of(join.pairs()) == between
 
 
-def test_the_threshold_is_inclusive_and_a_crowd_is_cut_into_tiles():
-    words = [f"w{number}" for number in range(200)]
-    crowd = [" ".join([*words[100:], f"own{number}"]) for number in range(600)]
-    texts = [" ".join(words[:20]), " ".join(words[:17]), " ".join(words[4:20]), *crowd]
-    join = JaccardJoin(documents(texts), 1, 0.85, block_shingles=30_000)
-    found = rows_of(join.classes(), "component_id", "n_links")
-    assert found == [(0, 1), (0, 1), (2, 0), *[(3, 599)] * 600]
-    assert max(values_of(join._tiles.groupBy("tile").count(), "count")) < 300
+def test_the_threshold_is_inclusive_and_a_crowd_is_not_compared_with_itself(monkeypatch):
+    words, tiled, run = [f"w{number}" for number in range(200)], [], jaccard_join._per_tile
+    monkeypatch.setattr(jaccard_join, "_per_tile", lambda *x: tiled.append(x[0]) or run(*x))
+    crowd = [[*words[100:], f"own{number}"] for number in range(3000)]
+    texts = map(" ".join, [words[:20], words[:17], words[4:20], *crowd, words[112:]])
+    found = JaccardJoin(documents(texts), 1, 0.85, block_shingles=30_000).classes()
+    expected = [(0, 1), (0, 1), (2, 0), *[(3, 3000)] * 3001]
+    assert rows_of(found, "component_id", "n_links") == expected
+    sizes = values_of(tiled[0].groupBy("tile").count(), "count")
+    assert max(sizes) < 200 and sum(sizes) < 2.1 * len(crowd)
 
 
 def test_bitmaps_never_overstate_a_difference():
@@ -71,7 +76,8 @@ def test_bitmaps_never_overstate_a_difference():
     sets = [np.unique(chance.integers(0, 300, 80)).astype(np.uint64) for _ in range(30)]
     bitmaps = bitmaps_of(np.concatenate(sets), offsets_of([len(own) for own in sets]))
     for a, b in combinations(range(30), 2):
-        assert 0 < np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+        differing = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum()
+        assert 0 < differing <= len(np.setxor1d(sets[a], sets[b]))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns():
