@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from earshot.llm.license_texts import PHRASES, TEMPLATES
 from earshot.operators.joins import join_on
 
-# Words are runs of anything but ASCII controls, spaces and punctuation.
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_IN_WORD = f"[^{_BETWEEN_WORDS}]"
-_WORD = f"{_IN_WORD}+"
+# Words lie between ASCII controls, spaces and punctuation. These are listed one by one, because
+# Java tests such a list with one lookup, and ranges with a call each.
+_GAP = "[{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 # A block ends at a blank line or where a sentence ends a line, so wrapped lines stay together.
 _BLOCK_END = r"[.!?\n][ \t\r]*\n"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -30,8 +29,7 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def words(text: Column | str) -> Column:
     """The words of a text, with A-Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def phrase_places(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column:
@@ -41,16 +39,16 @@ def phrase_places(text: Column, phrases: Mapping[str, str] = PHRASES) -> Column:
 
     def places(all_words: Column, parts: list[str], label: str) -> Column:
         def place(word: Column, start: Column) -> Column:
-            stands = (word == parts[0]) & (F.slice(all_words, start + 1, len(parts)) == F.lit(parts))
+            stands = F.slice(all_words, start + 1, len(parts)) == F.lit(parts)
             found = F.struct(start.cast("long").alias("start"), F.lit(label).alias("label"))
-            return F.when(stands, found)
+            return F.when((word == parts[0]) & stands, found)
 
         return F.array_compact(F.transform(all_words, place))
 
     found = F.transform(
         F.array(words(text)), lambda own: F.concat(nowhere, *(places(own, *x) for x in spelled))
     )
-    anywhere = "|".join(f"[{_BETWEEN_WORDS}]+".join(parts) for parts, _ in spelled)
+    anywhere = "|".join(_GAP.join(parts) for parts, _ in spelled)
     return F.when(text.rlike(f"(?i){anywhere}"), found[0]).otherwise(nowhere)
 
 
@@ -129,7 +127,7 @@ def scan(
     whole = F.coalesce(text, F.lit(""))
     counted = docs.select(
         F.col(doc_id).alias("doc_id"),
-        F.regexp_count(whole, F.lit(_WORD)).cast("long").alias("n_words"),
+        F.size(_split(whole)).cast("long").alias("n_words"),
         phrase_places(whole, phrases).alias("places"),
     )
     labels = F.array_union("places.label", F.coalesce("matched", F.array()))
@@ -139,8 +137,12 @@ def scan(
     )
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _GAP), "")
+
+
 def _words_of(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.translate(_LOWER_CASE))
+    return [word for word in re.split(_GAP, wording.translate(_LOWER_CASE)) if word]
 
 
 def _rarest_first(word_lists: DataFrame, vocabulary: set[str]) -> list[str]:

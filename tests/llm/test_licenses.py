@@ -19,11 +19,12 @@ def test_the_filters_lose_no_match(percent):
     templates = {wording(14): f"label {number % 5}" for number in range(12)} | {"...": "no words"}
     docs = [[wording(45) for _ in range(3)] for _ in range(100)]
     expected = sorted(
-        (doc_id, place, template, label, len(wanted & set(block.split())) / len(wanted))
+        (doc_id, place, template, label, shared / len(wanted))
         for doc_id, blocks in enumerate(docs)
         for place, block in enumerate(blocks)
         for template, label in templates.items()
-        if 100 * len((wanted := set(template.split())) & set(block.split())) >= percent * len(wanted)
+        for wanted in [set(template.split())]
+        if 100 * (shared := len(wanted & set(block.split()))) >= percent * len(wanted)
     )
     found = licenses.match_templates(documents(map(".\n".join, docs)), templates, percent / 100)
     assert expected and rows_of(found) == expected
