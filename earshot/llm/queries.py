@@ -43,11 +43,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     Both models learn from all documents but the ``held_out`` seventh.
     """
     docs, held_out = table(spark, folder, "documents"), _held_out(7)
-    steps = lm_scoring.count_steps(docs.where(~held_out))
+    counts = lm_scoring.count_corpus(docs.where(~held_out))
     row = ["doc_id", "version"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    mixed = texts.select(*row, lm_scoring.fit(steps).score().alias("mixed")).dropDuplicates(row)
-    return join_on(with_unigram_score(texts, steps), mixed, row).select(
+    mixed = texts.select(*row, lm_scoring.fit(counts).score().alias("mixed")).dropDuplicates(row)
+    return join_on(with_unigram_score(texts, counts.words), mixed, row).select(
         "doc_id",
         held_out.alias("held_out"),
         "unigram.n_tokens",
