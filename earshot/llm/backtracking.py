@@ -44,31 +44,30 @@ class BacktrackingEncoder:
         for text, token in usable.items():
             prefixes = (text[:end] for end in range(len(text) - 1, 0, -1))
             self._shorter[token] = next((usable[p] for p in prefixes if p in usable), NONE)
-            self._matcher.add_word(text[::-1], token)
+            self._matcher.add_word(text, token)
         self._matcher.make_automaton()
 
     def encode(self, word: str) -> list[int]:
         """The tokens that applying all merges to ``word`` gives."""
-        # Matching backwards finds the tokens that start at each place, the longest first.
-        longest = dict(reversed(list(self._matcher.iter(word[::-1]))))
         length, shorter, compatible = self._length, self._shorter, self._compatible
+        # Matches come in the order of their ends, so the longest from each place is the last.
+        longest = [NONE] * (len(word) + 1)
+        for last, token in self._matcher.iter(word):
+            longest[last + 1 - length[token]] = token
         tokens: list[int] = []
         dead_ends: set[int] = set()
-        remaining = len(word)
-        token = longest.get(remaining - 1)
-        while remaining:
+        place, end, token = 0, len(word), longest[0]
+        while place < end:
             if token == NONE:
-                dead_ends.add(remaining)
-                remaining += length[tokens[-1]]
+                dead_ends.add(place)
+                place -= length[tokens[-1]]
                 token = shorter[tokens.pop()]
-            elif remaining - length[token] in dead_ends or (
-                tokens and not compatible(tokens[-1], token)
-            ):
+            elif place + length[token] in dead_ends or tokens and not compatible(tokens[-1], token):
                 token = shorter[token]
             else:
                 tokens.append(token)
-                remaining -= length[token]
-                token = longest.get(remaining - 1)
+                place += length[token]
+                token = longest[place]
         return tokens
 
     def _compatible(self, left: int, right: int) -> int:
