@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ PACKED_ROWS = (
     " cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
+# Longer runs of white space are encoded in parts, as they would overflow the stack of tiktoken.
+_LONGEST_BLANK = 1 << 16
+
 
 class RankedTokenizer:
     """A lossless byte-level tokenizer from a rank file. Its first free id ends a document."""
@@ -37,7 +41,7 @@ class RankedTokenizer:
             Path(path).name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         )
         self.end_id = max(ranks.values()) + 1
-        self._words = Memo(self._encode_word, 48 << 20)
+        self._pattern, self._words = pattern, Memo(self._encode_word, 48 << 20)
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
@@ -45,7 +49,13 @@ class RankedTokenizer:
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def _encode_word(self, word: bytes) -> bytes:
-        return packed(self.encoding.encode_ordinary(word.decode()))
+        if len(word) <= _LONGEST_BLANK:
+            return packed(self.encoding.encode_ordinary(word.decode()))
+        parts = []
+        for unit in regex.findall(self._pattern, word.decode()):
+            step = _LONGEST_BLANK if unit.isspace() else len(unit)
+            parts += [unit[start : start + step] for start in range(0, len(unit), step)]
+        return b"".join(packed(self.encoding.encode_ordinary(part)) for part in parts)
 
 
 class CapacityTree:

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,19 +43,22 @@ def test_written_rows_restore_every_document(tokenizer, paths, length):
     texts += [prose(chance, "south", chance.randrange(120)) for _ in range(600)]
     rows = packing.pack(documents(texts).repartition(2), tokenizer, length, shard_tokens=5000)
     table = packing.write_packed(rows, paths.target).toArrow().combine_chunks()
-    ids, positions = (packing.matrix(table[x].chunk(0), length) for x in ("input_ids", "position_ids"))
+    ids = packing.matrix(table["input_ids"].chunk(0), length)
+    positions = packing.matrix(table["position_ids"].chunk(0), length)
     segments = defaultdict(dict)
     for at, row in enumerate(table.to_pylist()):
         ends = row["cu_seqlens"]
         assert (ends[0], ends[-1]) == (0, row["n_tokens"])
-        assert (ids[at, ends[-1] :] == tokenizer.end_id).all() and not positions[at, ends[-1] :].any()
+        assert (ids[at, ends[-1] :] == tokenizer.end_id).all()
+        assert not positions[at, ends[-1] :].any()
         spans = zip(row["doc_ids"], row["doc_offsets"], ends[:-1], ends[1:], strict=True)
         for doc_id, offset, start, stop in spans:
             assert positions[at, start:stop].tolist() == list(range(stop - start))
             segments[doc_id][offset] = ids[at, start:stop].tolist()
     for doc_id, text in enumerate(texts):
         whole = [*tokenizer.encoding.encode_ordinary(text or ""), tokenizer.end_id]
-        assert segments[doc_id] == {at: whole[at : at + length] for at in range(0, len(whole), length)}
+        starts = range(0, len(whole), length)
+        assert segments[doc_id] == {start: whole[start : start + length] for start in starts}
     assert table.group_by(["shard", "row"]).aggregate([]).num_rows == table.num_rows
     sizes = defaultdict(list)
     for row in table.select(["shard", "cu_seqlens"]).to_pylist():
@@ -65,9 +69,15 @@ def test_written_rows_restore_every_document(tokenizer, paths, length):
 
 def test_repeated_rows_and_null_ids_are_packed_without_a_shuffle(tokenizer):
     rows = packing.pack(rows_of_texts([(1, "a"), (1, "a"), (None, None)]).coalesce(1), tokenizer, 8)
-    assert [(row.doc_ids, row.cu_seqlens) for row in rows.collect()] == [([1, 1, None], [0, 2, 4, 5])]
+    assert rows.select("doc_ids", "cu_seqlens").collect() == [([1, 1, None], [0, 2, 4, 5])]
     assert "Exchange" not in plan_of(rows)
 
 
 def test_an_empty_table_writes_no_rows(tokenizer, paths):
     assert packing.write_packed(packing.pack(documents([]), tokenizer), paths.target).count() == 0
+
+
+def test_millions_of_blanks_are_encoded_without_loss(tokenizer):
+    text = "a" + " \n" * 1_000_000 + "b"
+    ids, _ = tokenizer.ids_of(pa.array([text]))
+    assert tokenizer.encoding.decode(ids[:-1].tolist()) == text
