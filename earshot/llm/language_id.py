@@ -97,8 +97,9 @@ def fit(
 
     A quarter of the sample is first held back, and at most ``calibration_rows`` of it set the
     scale of scores and the limit beyond which about a share ``false_rejections`` of texts like
-    them are rejected. The final models learn from the whole sample. Rows with a null language
-    or without a letter teach nothing, and copies of a text count once.
+    them are rejected; a text within a bit per character of the usual never is. The final models
+    learn from the whole sample. Rows with a null language or without a letter teach nothing, and
+    copies of a text count once.
     """
     sample = labelled_sample(labelled, lang, text, sample_bytes)
     held_back = F.col("draw") % _CALIBRATION_FOLDS == 0
@@ -147,7 +148,8 @@ def _calibrate(
 
     def measure(texts: pa.Array) -> pa.Array:
         bits, lengths = shared.value.measure(texts)
-        return structs(bits=lists(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]), n=lengths)
+        offsets = np.arange(len(bits) + 1) * bits.shape[1]
+        return structs(bits=lists(bits.ravel(), offsets), n=lengths)
 
     measured = per_text(measure, "struct<bits: array<double>, n: long>", "text", _PIECE_BYTES)
     rows = (

@@ -24,10 +24,10 @@ def turns_of(chats):
 
 
 def branching_chats(count):
-    chance = random.Random(1)
+    chance, roles = random.Random(1), ["user", "assistant"] * 2
     return [
         [("system", "Be brief.")]
-        + [(role, chance.choice(["Yes.", "No, sorry."])) for role in ["user", "assistant"] * 2][:size]
+        + [(role, chance.choice(["Yes.", "No, sorry."])) for role in roles[:size]]
         for size in chance.choices(range(5), k=count)
     ]
 

@@ -58,7 +58,8 @@ def test_probabilities_follow_the_definition():
     found = kneser_ney.probabilities(model, kneser_ney.levels_of(test.distinct))
     assert found == pytest.approx([chance_of("".join(map(chr, row))) for row in test.distinct])
     every_next = np.array([[ord("t"), ord("h"), point] for point in range(65536)], np.uint32)
-    assert kneser_ney.probabilities(model, kneser_ney.levels_of(every_next)).sum() == pytest.approx(1)
+    chances = kneser_ney.probabilities(model, kneser_ney.levels_of(every_next))
+    assert chances.sum() == pytest.approx(1)
 
 
 def test_held_out_texts_are_named_and_an_unknown_language_is_rejected(identifier):
@@ -92,5 +93,5 @@ def test_a_tie_goes_to_the_first_name():
 def test_without_labels_nothing_is_named_and_only_blanks_are_rejected():
     unlearned = language_id.fit(labelled([]))
     found = verdicts(unlearned, ["words", None])
-    assert [(verdict.lang, verdict.rejected) for verdict in found] == [("und", False), ("und", True)]
+    assert [(x.lang, x.rejected) for x in found] == [("und", False), ("und", True)]
     assert verdicts(unlearned, []) == []
