@@ -15,6 +15,7 @@ PLAY_HISTORY = "listener_id bigint, song_name string, artist_name string, played
 PLAY_ARCHIVE = "listener_id bigint, song_name string, artist_name string, played_at timestamp"
 PLAY_LOG = "listener_id bigint, batch_id bigint, csv_line string"
 RECIPIENTS = "listener_id bigint, recipient string"
+ERASURE_REQUESTS = "request_id bigint, listener_id bigint, requested_at timestamp"
 
 DATED_PLAYS = (
     "listener_id bigint, song_name string, artist_name string, play_time timestamp, play_date date"

@@ -10,15 +10,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._storage = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob, relative to this folder, which need not exist."""
         root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         depth = pattern.count("/") + 1
-        found = self._storage.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        found = self._storage.globStatus(self._hadoop_path(f"{root}/{pattern}"))
+        if not found:
+            return []
+        # The paths cross from the JVM as one string, instead of in several calls each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listed = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, unless it exists."""
@@ -31,7 +37,3 @@ class Folder:
     def qualified(self) -> str:
         """The absolute path, with its file system."""
         return self._storage.makeQualified(self._hadoop_path(self.path)).toString()
-
-    def size(self) -> int:
-        """The number of bytes stored under this path."""
-        return self._storage.getContentSummary(self._hadoop_path(self.path)).getLength()

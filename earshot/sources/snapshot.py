@@ -4,25 +4,14 @@ It holds one Parquet file or folder per table, named ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.plays import distinct_plays, with_play_time
-from earshot.sources.files import Folder
-
-_MIB = 1 << 20
-# A table of this size is worth several cores, yet is often a single row group.
-_WORTH_SPREADING = range(2 * _MIB, 32 * _MIB)
 
 
 def stored_history(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the live store, with their times as text."""
-    rows = _read(spark, folder, "play_history", schemas.PLAY_HISTORY)
-    if Folder(spark, location(folder, "play_history")).size() not in _WORTH_SPREADING:
-        return rows
-    # A row group is read by one task. Deal its rows out so that all cores share the parsing.
-    block = F.shiftright(F.col("_metadata.row_index"), 10)
-    return rows.repartition(spark.sparkContext.defaultParallelism, block)
+    return _read(spark, folder, "play_history", schemas.PLAY_HISTORY)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +54,11 @@ def recipients(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "recipients", schemas.RECIPIENTS)
 
 
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that asked to be forgotten."""
+    return _read(spark, folder, "erasure_requests", schemas.ERASURE_REQUESTS)
+
+
 def location(folder: str, table: str) -> str:
     """Where a snapshot keeps a table."""
     return f"{folder}/{table}.parquet"
