@@ -12,16 +12,17 @@ from earshot.session import checkpoint
 
 RECENT_DAYS = 28
 QUIET_DAYS = 14
-_TRAINING_CUTS = 4
+TRAINING_WEEKS = 4
 
 
-def predict_lapse(history: DataFrame, cut: date) -> DataFrame:
+def predict_lapse(history: DataFrame, cut: date, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """For each listener active in the four weeks before ``cut``, the chance of two silent weeks.
 
-    A logistic regression learns from the same question asked at earlier cuts, a week apart,
-    whose answers were all known by ``cut``. ``lapsed`` is what really happened, for scoring.
+    A logistic regression learns from the same question asked of all listeners at
+    ``training_weeks`` earlier cuts, a week apart, whose answers were all known by ``cut``.
+    ``lapsed`` is what really happened, for scoring.
     """
-    past_cuts = [cut - timedelta(days=QUIET_DAYS, weeks=back) for back in range(_TRAINING_CUTS)]
+    past_cuts = [cut - timedelta(days=QUIET_DAYS, weeks=back) for back in range(training_weeks)]
     examples = checkpoint(_examples(history, [cut, *past_cuts]))
     training = examples.where(F.col("cut") < cut)
     current = examples.where(F.col("cut") == cut)

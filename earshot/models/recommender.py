@@ -12,6 +12,8 @@ from earshot.operators.plays import before_day, distinct_plays, with_known_artis
 from earshot.operators.ranking import top_k
 from earshot.session import stage
 
+NEIGHBOURS = 20
+
 # Links that every artist is assumed to have, so that a few chance ones count for little.
 _SHRINKAGE = 10
 # Votes are summed as whole numbers of this unit, so the order of addition cannot change a rank.
@@ -19,13 +21,14 @@ _VOTE_UNIT = 1e-9
 
 
 def recommend_artists(
-    history: DataFrame, cut: date, length: int = 10, neighbours: int = 20
+    history: DataFrame, cut: date, length: int = 10, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """Each listener's ``length`` best unheard artists, or all of them if there are fewer.
 
     Every artist that a listener has played votes for its ``neighbours``, more strongly the more
     it was played. Popular artists, with a score of 0, fill a list that votes leave short. The
-    work is proportional to the (listener, artist) pairs heard, not to listeners times artists.
+    work is ``neighbours`` times the (listener, artist) pairs heard. A hit is linked with nearly
+    every artist, so letting all links vote would score listeners times artists.
     """
     pair = ["listener_id", "artist_name"]
     plays = stage(distinct_plays(with_known_artist(before_day(history, cut))))

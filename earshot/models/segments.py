@@ -29,25 +29,31 @@ def hour_profiles(plays: DataFrame) -> DataFrame:
 
 
 def listener_segments(
-    plays: DataFrame, segments: int = 6, min_plays: int = 50, seed: int = 0
+    plays: DataFrame, segments: int = 6, min_plays: int = 50, seed: int = 0, max_passes: int = 1000
 ) -> DataFrame:
-    """Each regular listener's k-means ``segment`` and their ``distance`` from its mean profile."""
+    """Each regular listener's k-means ``segment`` and their ``distance`` from its mean profile.
+
+    The centres start at distinct profiles drawn by ``seed``. It is an error if they have not
+    settled within ``max_passes``.
+    """
     regulars = hour_profiles(plays).where(F.col("plays") >= min_plays)
     profiles = checkpoint(regulars.withColumn("features", array_to_vector(F.col("profile"))))
     points = checkpoint(profiles.groupBy("features").agg(F.count("*").alias("weight")))
     distinct = points.count()
     if distinct < 2:
         return profiles.selectExpr("listener_id", "plays", "0 AS segment", "0D AS distance")
-    # MLlib fails if it starts with fewer than k centres, as k-means|| may among few points.
     k_means = KMeans(
         k=min(segments, distinct),
-        initMode="k-means||" if distinct > 10 * segments else "random",
+        initMode="random",
         seed=seed,
-        maxIter=50,
+        maxIter=max_passes + 1,
         weightCol="weight",
         predictionCol="segment",
     )
-    members = k_means.fit(points).transform(profiles)
+    model = k_means.fit(points)
+    if model.summary.numIter > max_passes:
+        raise RuntimeError(f"the segments still move after {max_passes} passes")
+    members = model.transform(profiles)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     centres = members.groupBy("segment").agg(centre)
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)

@@ -6,6 +6,8 @@ Every loop keeps its state in the shared checkpoint folder, so a lost executor c
 plans do not grow.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from earshot.operators.ranking import first_of_each
 from earshot.session import checkpoint, stage
 
 _WALK_STEPS_PER_CHECKPOINT = 9
-_MOVERS_PERCENT = 80
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -111,26 +112,32 @@ def pagerank(
         scores = state.select("src", "score")
 
 
-def communities(edges: DataFrame, max_passes: int = 15, settled: float = 0.005) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """A ``community`` for each linked node, for weighted edges that run both ways.
 
     Nodes move to the neighbouring community that raises modularity most, as in the first phase
-    of the Louvain method. They move at once, so a changing fifth of them sits each pass out;
-    otherwise pairs would swap for ever. It ends after a pass in which at most a ``settled`` share
-    of them wanted to move.
+    of the Louvain method. They move at once, so each pass allows moves in one direction only,
+    along an order of the communities; otherwise pairs would swap for ever. A pass is kept only
+    if it raised modularity, and the search ends when neither direction does.
     """
     strengths = edges.groupBy("src").agg(F.sum("weight")).toDF("node", "strength")
     members = checkpoint(strengths.withColumn("community", F.col("node")))
-    total = members.agg(F.sum("strength")).first()[0]
-    for number in range(max_passes if total else 0):
-        turn = F.pmod(F.xxhash64("node", F.lit(number)), 100) < _MOVERS_PERCENT
-        chosen = F.when(turn, F.col("best")).otherwise(F.col("community"))
-        moved = stage(_with_best_community(members, edges, total).withColumn("chosen", chosen))
-        members = moved.select("node", "strength", F.col("chosen").alias("community"))
-        restless = F.avg((F.col("best") != F.col("community")).cast("int"))
-        if moved.agg(restless).first()[0] <= settled:
+    total = members.agg(F.sum("strength")).first()[0] or 1
+
+    def assessed(labelled: DataFrame) -> tuple[DataFrame, float]:
+        state = stage(_with_best_community(labelled, edges, total))
+        return state, round((state.agg(F.sum("gain")).first()[0] or 0) / total, 10)
+
+    (best, modularity), failures = assessed(members), 0
+    for downwards in cycle([True, False]):
+        turn = (F.xxhash64("best") < F.xxhash64("community")) == downwards
+        chosen = F.when(turn, F.col("best")).otherwise(F.col("community")).alias("community")
+        moved, reached = assessed(best.select("node", "strength", chosen))
+        if reached > modularity:
+            best, modularity, failures = moved, reached, 0
+        elif (failures := failures + 1) == 2:
             break
-    return members.select("node", "community")
+    return best.select("node", "community")
 
 
 def _with_lowest_neighbour(edges: DataFrame, among: DataFrame) -> DataFrame:
@@ -159,7 +166,10 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _with_best_community(members: DataFrame, edges: DataFrame, total: float) -> DataFrame:
-    """Add ``best``: its own or a neighbour's community, wherever a node adds most modularity."""
+    """Add ``best``: its own or a neighbour's community, wherever a node adds most modularity.
+
+    ``gain`` is what it adds where it is. Up to a constant, the gains sum to the modularity.
+    """
     beside = members.select(F.col("node").alias("dst"), F.col("community").alias("option"))
     pulls = (
         join_on(edges, beside, ["dst"])
@@ -177,5 +187,8 @@ def _with_best_community(members: DataFrame, edges: DataFrame, total: float) ->
     return (
         join_on(join_on(pulls, volumes, ["option"]), members, ["node"])
         .groupBy(*members.columns)
-        .agg(F.min_by("option", F.struct(-gain, leaves, "option")).alias("best"))
+        .agg(
+            F.min_by("option", F.struct(-gain, leaves, "option")).alias("best"),
+            F.sum(F.when(~leaves, gain)).alias("gain"),
+        )
     )

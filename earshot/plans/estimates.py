@@ -49,14 +49,31 @@ def approx_similar_listeners(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.similar_listeners(snapshot.history(spark, folder))
 
 
-def recommend_artists(spark: SparkSession, folder: str, cut: date = ARTIST_MODEL_CUT) -> DataFrame:
-    """Ten artists for each listener that they had not heard before ``cut``."""
-    return recommender.recommend_artists(snapshot.history(spark, folder), cut)
+def recommend_artists(
+    spark: SparkSession,
+    folder: str,
+    cut: date = ARTIST_MODEL_CUT,
+    neighbours: int = recommender.NEIGHBOURS,
+) -> DataFrame:
+    """Ten artists for each listener that they had not heard before ``cut``.
+
+    The model keeps each artist's ``neighbours`` strongest links.
+    """
+    history = snapshot.history(spark, folder)
+    return recommender.recommend_artists(history, cut, neighbours=neighbours)
 
 
-def predict_lapse(spark: SparkSession, folder: str, cut: date = LAPSE_CUT) -> DataFrame:
-    """The chance that each recently active listener plays nothing for two weeks from ``cut``."""
-    return lapse.predict_lapse(snapshot.history(spark, folder), cut)
+def predict_lapse(
+    spark: SparkSession,
+    folder: str,
+    cut: date = LAPSE_CUT,
+    training_weeks: int = lapse.TRAINING_WEEKS,
+) -> DataFrame:
+    """The chance that each recently active listener plays nothing for two weeks from ``cut``.
+
+    The model learns from the outcomes of ``training_weeks`` earlier weeks.
+    """
+    return lapse.predict_lapse(snapshot.history(spark, folder), cut, training_weeks)
 
 
 def listener_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Graph algorithms against brute force and planted structure."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
@@ -10,8 +10,10 @@ import pytest
 
 from earshot import schemas
 from earshot.analytics import networks
+from earshot.analytics.habits import artist_links
 from earshot.operators import graphs
 from earshot.plans import music
+from earshot.session import stage
 from earshot.sources import snapshot
 from tests.builders import at, frame, item, page, pages, rows_of
 
@@ -71,3 +73,19 @@ def test_planted_scenes_are_found_despite_a_shared_account(spark):
     assert all(artist[:4] == scene[:4] for artist, scene, _, _ in members)
     assert Counter(size for _, _, size, _ in members) == {12: 36, 1: 1}
     assert all(share > 0.6 for artist, _, _, share in members if artist != "Loner")
+
+
+def test_the_search_for_scenes_ends_where_hardly_any_move_would_help(spark, sample):
+    edges = stage(artist_links(snapshot.plays(spark, sample)))
+    community = dict(rows_of(graphs.communities(edges)))
+    pulls, volumes = defaultdict(Counter), Counter()
+    for src, dst, weight in rows_of(edges):
+        pulls[src][community[dst]] += weight
+        volumes[community[src]] += weight
+    total, modularity, left = volumes.total(), 0.0, 0.0
+    for node, pull in pulls.items():
+        own, links, share = community[node], pull.total(), pull.total() / total
+        gains = {c: pull[c] - share * (volumes[c] - links * (c == own)) for c in {own, *pull}}
+        modularity += (pull[own] - share * volumes[own]) / total
+        left += 2 * (max(gains.values()) - gains[own]) / total
+    assert modularity > 0.2 and left < 0.002
