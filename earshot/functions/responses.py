@@ -13,19 +13,29 @@ def parse_response(payload: Column, item_type: str = schemas.ITEM) -> Column:
 
     ``from_json`` stops after the first value and keeps what it had read of a text that breaks
     off. The payload is therefore parsed as the first of two array elements: the second is only
-    reached, and only second, if the payload was a single whole value.
+    reached, and only second, if the payload was a single whole value. It holds the payload's
+    digest, so no payload can bring its own.
     """
-    element = f"struct<items: array<{item_type}>, error: struct<status: string>, _end: boolean>"
-    framed = F.concat(F.lit("["), payload, F.lit(',{"_end":true}]'))
+    element = f"struct<items: array<{item_type}>, error: struct<status: string>, _end: string>"
 
     def if_whole(values: Column) -> Column:
-        return F.when((F.array_size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0))
+        return F.when(F.get(values, 1)["_end"] == _seal(payload), F.get(values, 0))
 
     # Going through transform binds the parsed value to a name, so the text is parsed once.
-    parsed = F.array(F.from_json(framed, f"array<{element}>", _STRICT_JSON))
+    parsed = F.array(F.from_json(_framed(payload), f"array<{element}>", _STRICT_JSON))
     return F.transform(parsed, if_whole)[0]
 
 
+def parse_any_object(payload: Column) -> Column:
+    """A response as a variant with all its fields; null unless it is one JSON object."""
+
+    def if_whole(values: Column) -> Column:
+        whole = F.try_variant_get(values, "$[1]._end", "string") == _seal(payload)
+        return F.when(whole & payload.rlike(r"\A\s*\{"), F.variant_get(values, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(_framed(payload))), if_whole)[0]
+
+
 def response_outcome(response: Column) -> Column:
     """Classify a parsed response as ``page``, ``empty``, ``error`` or ``malformed``."""
     size = F.array_size(response["items"])
@@ -35,3 +45,11 @@ def response_outcome(response: Column) -> Column:
         .when(response["error"].isNotNull(), "error")
         .otherwise("malformed")
     )
+
+
+def _framed(payload: Column) -> Column:
+    return F.concat(F.lit("["), payload, F.lit(',{"_end":"'), _seal(payload), F.lit('"}]'))
+
+
+def _seal(payload: Column) -> Column:
+    return F.sha2(payload, 256)
