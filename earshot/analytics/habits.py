@@ -6,18 +6,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earshot.functions.times import HOUR, shifted, time_slot
+from earshot.functions.times import HOUR, shifted, week_start
 from earshot.operators import sessions
 from earshot.operators.graphs import both_ways
 from earshot.operators.joins import join_on
-from earshot.operators.ordered import SLICE, slice_by_time, with_previous_play
+from earshot.operators.ordered import SLICE, SlicedWindow, slice_by_time, with_previous_play
 from earshot.operators.plays import with_known_track, with_play_date
 from earshot.operators.ranking import top_k
 from earshot.operators.sessions import SESSION_GAP
 from earshot.schemas import TRACK
+from earshot.session import stage
 
 NEXT_TRACK = ("next_song", "next_artist")
 
+_LOWER_MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)"
+# A longer duration, of over 30,000 years, would overflow a count of microseconds.
+_LONGEST_MS = 10**15
+
 
 def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each listener's sessions in order, with their extent, plays and distinct artists.
@@ -74,28 +79,27 @@ def repeat_runs(plays: DataFrame, min_plays: int = 3) -> DataFrame:
 def bursts(plays: DataFrame, period: timedelta = HOUR, max_plays: int = 60) -> DataFrame:
     """The days on which a listener had more than ``max_plays`` within one ``period``.
 
-    A play enters the load at its instant and leaves it one period later, which is always in the
-    next slice of that length. So a slice opens with as much load as will leave during it, and a
-    running sum does the rest. A sliding frame would instead recount the period for every play.
+    A play enters the load at its instant and leaves it one period later, so the load is a
+    running sum. A sliding frame would instead recount the period for every play.
     """
-    enters, leaves = F.col("enters"), ~F.col("enters")
     events = F.array(
-        F.struct("play_time", F.lit(True).alias("enters")),
-        F.struct(shifted("play_time", period).alias("play_time"), F.lit(False).alias("enters")),
+        F.struct("play_time", F.lit(1).alias("change")),
+        F.struct(shifted("play_time", period).alias("play_time"), F.lit(-1).alias("change")),
     )
-    so_far = Window.partitionBy("listener_id", SLICE).orderBy("play_time")
-    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    change = F.sum(F.when(enters, 1).otherwise(-1)).over(so_far)
-    load = F.col("load")
-    return (
+    change, load = F.col("change"), F.col("before") + F.col("change")
+    moments = (
         plays.select("listener_id", F.inline(events))
-        .withColumn(SLICE, time_slot("play_time", period))
-        .withColumn("load", F.count_if(leaves).over(whole_slice) + change)
-        .where(enters & (load > max_plays))
+        .groupBy("listener_id", "play_time")
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("entering"))
+    )
+    so_far = SlicedWindow(["listener_id"], ["play_time"])
+    return (
+        so_far.sum_before(slice_by_time(stage(moments), "play_time"), change, "before")
+        .where((F.col("entering") > 0) & (load > max_plays))
         .transform(with_play_date)
         .groupBy("listener_id", "play_date")
         .agg(
-            F.count("*").alias("burst_plays"),
+            F.sum("entering").alias("burst_plays"),
             F.max(load).alias("peak_load"),
             F.min_by("play_time", F.struct(-load, "play_time")).alias("peak_at"),
         )
@@ -148,31 +152,75 @@ def next_tracks(plays: DataFrame, length: int = 5, gap: timedelta = SESSION_GAP)
     return join_on(best, leaving, TRACK).select(*TRACK, "rank", *NEXT_TRACK, "transitions", share)
 
 
-def track_lengths(plays: DataFrame, min_timed: int = 5, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each track's usual length in whole seconds, and the share of plays cut before half of it.
+def track_lengths(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each timed track's usual length in seconds, and the share of plays cut before half of it.
 
-    The stores keep no durations, but the median time until the next play is close to one. It is
-    exact, taken from a histogram that has at most one row per second of ``gap`` for a track.
+    The stores keep no durations, but the median time until the next play is close to one. On an
+    account with several devices that time says little, so each listener has one vote per track:
+    the length is the median of their medians, and the share the mean of their shares.
+    ``listeners`` and ``timed_plays`` tell how much evidence there is.
     """
-    seconds, count = F.col("seconds"), F.col("plays")
+    heard, count = ["listener_id", *TRACK], F.col("count")
     elapsed = F.floor((F.unix_micros("play_time") - F.unix_micros("previous_time")) / 1_000_000)
-    track = Window.partitionBy(*TRACK)
-    past_middle = 2 * F.sum(count).over(track.orderBy(seconds)) >= F.sum(count).over(track)
-    skipped = F.when(2 * seconds < F.col("usual_seconds"), count).otherwise(0)
-    return (
+    waits = stage(
         with_previous_play(plays, TRACK, gap)
-        .select("previous.*", elapsed.alias("seconds"))
+        .select("listener_id", "previous.*", elapsed.alias("seconds"))
         .transform(with_known_track)
-        .groupBy(*TRACK, seconds)
-        .agg(F.count("*").alias("plays"))
-        .withColumn("past_middle", past_middle)
-        .withColumn("usual_seconds", F.min(F.when(F.col("past_middle"), seconds)).over(track))
+        .groupBy(*heard, "seconds")
+        .count()
+    )
+    votes = _median_seconds(waits, heard).groupBy(*TRACK, "seconds").count()
+    usual = _median_seconds(votes, TRACK).withColumnRenamed("seconds", "usual_seconds")
+    skipped = F.when(2 * F.col("seconds") < F.col("usual_seconds"), count).otherwise(0)
+    return (
+        join_on(waits, usual, TRACK)
+        .groupBy(*heard, "usual_seconds")
+        .agg(F.sum(count).alias("count"), (F.sum(skipped) / F.sum(count)).alias("share"))
         .groupBy(*TRACK, "usual_seconds")
-        .agg(F.sum(count).alias("timed_plays"), (F.sum(skipped) / F.sum(count)).alias("skip_share"))
-        .where(F.col("timed_plays") >= min_timed)
+        .agg(
+            F.count("*").alias("listeners"),
+            F.sum(count).alias("timed_plays"),
+            F.avg("share").alias("skip_share"),
+        )
     )
 
 
+def listening_time(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many seconds each listener had music playing in each week; overlaps count once.
+
+    A play lasts its track's ``duration_ms`` in ``catalog`` and belongs to the week it starts in.
+    Without one it is ``estimated``, by the lower median of the catalog's durations, or else 0.
+    """
+    durations = stage(catalog.select(*TRACK, "duration_ms").dropna())
+    (median,) = durations.agg(F.expr(_LOWER_MEDIAN)).first()
+    known = F.col("duration_ms")
+    start, week = F.unix_micros("play_time"), ["listener_id", "week_start"]
+    length = F.least(F.coalesce(known, F.lit(int(median or 0))), F.lit(_LONGEST_MS))
+    spans = join_on(plays, durations, TRACK, "left").select(
+        "listener_id",
+        week_start("play_time").alias("week_start"),
+        "play_time",
+        (start + 1000 * length).alias("end"),
+        known.isNull().alias("estimated"),
+    )
+    sliced = slice_by_time(stage(spans), "play_time")
+    covered = SlicedWindow(week, ["play_time"]).max_before(sliced, F.col("end"), "covered")
+    fresh = F.greatest(F.col("end") - F.greatest(start, "covered"), F.lit(0))
+    return covered.groupBy(*week).agg(
+        F.count("*").alias("plays"),
+        F.count_if("estimated").alias("estimated_plays"),
+        (F.sum(fresh) / 1_000_000).alias("listening_seconds"),
+    )
+
+
+def _median_seconds(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's upper median, from its one row of ``seconds`` and ``count`` per value."""
+    group = Window.partitionBy(*by)
+    past_middle = 2 * F.sum("count").over(group.orderBy("seconds")) > F.sum("count").over(group)
+    upper_half = histogram.withColumn("past_middle", past_middle).where("past_middle")
+    return upper_half.groupBy(*by).agg(F.min("seconds").alias("seconds"))
+
+
 def _with_run_no(
     rows: DataFrame, order: WindowSpec, may_continue: Column | bool = True
 ) -> DataFrame:

@@ -13,33 +13,31 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from earshot.functions.times import shifted, time_slot, within
+from earshot.functions.times import within
 from earshot.session import task_count
 
 SLICE = "_slice"
-SLICE_WIDTH = timedelta(hours=3)
-_SLICES_PER_TASK = 4
-_MOST_SLICES = 4096
+_SLICES_PER_TASK = 16
+_MOST_SLICES = 1 << 16
 
 
-def slice_by_time(
-    rows: DataFrame, column: str, width: timedelta = SLICE_WIDTH, descending: bool = False
-) -> DataFrame:
-    """Cut rows into slices of equal duration along a timestamp column."""
+def slice_by_time(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Cut rows along a timestamp column into slices of about equal size, however they crowd."""
+    micros = F.unix_micros(column) * (-1 if descending else 1)
+    sliced = slice_by_quantile(rows.withColumn("_micros", micros), "_micros").drop("_micros")
     # A join adds a null filter to only one side of a nullable key. The two passes of a sliced
     # window would then differ, and could no longer share the shuffles that produce their input.
-    slot = F.coalesce(time_slot(column, width), F.lit(0))
-    return rows.withColumn(SLICE, -slot if descending else slot)
+    return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0)))
 
 
 def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
-    """Cut rows into slices of about equal size along a number that has no natural unit.
+    """Cut rows into slices of about equal size along a numeric column.
 
-    The cut points, a few per task, take one pass over that column of ``like``, or of ``rows``
+    The cut points, several per task, take one pass over that column of ``like``, or of ``rows``
     if no cheaper table has the same distribution. They decide balance only, never a result.
     """
     slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
-    shares = F.array(*(F.lit(step / slices) for step in range(1, slices)))
+    shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
     quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 4 * slices)
     (cuts,) = (rows if like is None else like).agg(quantiles).first()
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
@@ -103,22 +101,14 @@ def with_previous_play(plays: DataFrame, names: Sequence[str], gap: timedelta) -
     """Add the listener's play just before: its ``names`` as ``previous``, and ``previous_time``.
 
     Plays are ordered by time and then by ``names``. Both columns are null if that play is more
-    than ``gap`` away. Since the reach is limited, the last ``gap`` of every slice is lent to the
-    next one as context, and no summaries have to be joined back.
+    than ``gap`` away.
     """
-    width = max(SLICE_WIDTH, gap)
-    own_slice = time_slot("play_time", width)
-    reached = F.sequence(own_slice, time_slot(shifted("play_time", gap), width))
-    in_slice = Window.partitionBy("listener_id", SLICE).orderBy("play_time", *names)
-    previous_time = F.lag("play_time").over(in_slice)
-    near = within(previous_time, "play_time", gap)
+    order = ["play_time", *names]
+    window, before = SlicedWindow(["listener_id"], order), F.col("_before")
+    near = within(before["play_time"], "play_time", gap)
     previous = {
-        "previous": F.when(near, F.lag(F.struct(*names)).over(in_slice)),
-        "previous_time": F.when(near, previous_time),
+        "previous": F.when(near, before.dropFields("play_time")),
+        "previous_time": F.when(near, before["play_time"]),
     }
-    return (
-        plays.withColumn(SLICE, F.explode(reached))
-        .withColumns(previous)
-        .where(F.col(SLICE) == own_slice)
-        .drop(SLICE)
-    )
+    found = window.max_before(slice_by_time(plays, "play_time"), F.struct(*order), "_before")
+    return found.withColumns(previous).drop("_before")

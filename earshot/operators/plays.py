@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import evaluated_once
-from earshot.functions.times import DAY, HOUR, instant, midnight, utc_date, week_start
+from earshot.functions.times import DAY, instant, midnight, utc_date, week_start
 from earshot.operators.joins import union_all
 from earshot.operators.ordered import SlicedWindow, slice_by_time
 from earshot.schemas import PLAY, TRACK
@@ -97,6 +97,15 @@ def before_day(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(F.col("play_time") < midnight(day))
 
 
+def from_first_day_of(rows: DataFrame, batch: DataFrame, time: str = "play_time") -> DataFrame:
+    """The timed rows from the date of the earliest ``time`` in ``batch`` on, if it has one."""
+    (day,) = batch.agg(F.unix_date(utc_date(F.min(time)))).first()
+    if day is None:
+        return rows.limit(0)
+    # A device clock may be so wrong that the bounds would leave Python's calendar.
+    return from_day(rows, date(1970, 1, 1) + day * DAY) if day > 0 else rows
+
+
 def on_dates_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """The timed rows on the dates that ``batch`` touches, with their ``play_date``.
 
@@ -114,12 +123,15 @@ def on_dates_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return dated.where(F.unix_date("play_date").isin(days))
 
 
-def trailing_plays(rows: DataFrame, as_of: date, days: int = WEEK_DAYS) -> DataFrame:
+def trailing_plays(
+    rows: DataFrame, as_of: date, days: int = WEEK_DAYS, closed: bool = False
+) -> DataFrame:
     """The plays since midnight ``days`` days before ``as_of``.
 
-    There is no upper bound, so a play from a device whose clock runs ahead still counts. To
-    report on a past week, apply :func:`before_day` first.
+    There is no upper bound, so a play from a device whose clock runs ahead still counts. A report
+    on a past week should be ``closed``: it then ends with the day ``as_of``.
     """
+    rows = before_day(rows, as_of + DAY) if closed else rows
     return distinct_plays(from_day(rows, as_of - timedelta(days=days)))
 
 
@@ -129,7 +141,7 @@ def number_plays(
     """Number each listener's plays by time, then by song and artist with nulls last."""
     time = F.desc("play_time") if newest_first else F.asc("play_time")
     window = SlicedWindow(["listener_id"], [time, *map(F.asc_nulls_last, TRACK)])
-    return window.number(slice_by_time(plays, "play_time", HOUR, newest_first), name, start)
+    return window.number(slice_by_time(plays, "play_time", newest_first), name, start)
 
 
 def _has_time_text(rows: DataFrame) -> bool:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot import schemas
-from earshot.operators.plays import with_play_time
+from earshot.operators.plays import distinct_plays, with_play_time
 
 DAY = "2024-08-22"
 
@@ -76,3 +76,18 @@ def values_of(result: DataFrame, column: str) -> list:
 def clocks_of(result: DataFrame, column: str = "play_time") -> list[str]:
     """The sorted times of one column as ``HH:MM``."""
     return [time.strftime("%H:%M") for time in values_of(result, column)]
+
+
+def plays(*rows: tuple) -> DataFrame:
+    """The distinct plays among :func:`history` rows."""
+    return distinct_plays(history(*rows))
+
+
+def january(day: int, seconds: float = 0) -> str:
+    """Time text for some seconds into a day of January 2024, whose first is a Monday."""
+    return (datetime(2024, 1, 1, tzinfo=UTC) + timedelta(day - 1, seconds)).isoformat()
+
+
+def jan(day: int) -> date:
+    """The date of :func:`january`."""
+    return at(january(day)).date()
