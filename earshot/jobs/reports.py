@@ -1,4 +1,7 @@
-"""Producing and storing the weekly reports."""
+"""Producing and storing the weekly reports.
+
+A week has no upper bound unless it is ``closed``, which a rerun for a past ``as_of`` needs.
+"""
 
 from datetime import date, timedelta
 
@@ -50,16 +53,21 @@ def weekly_charts_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def weekly_chart(
-    history: DataFrame, chart: str, as_of: date, days: int = WEEK_DAYS, length: int = CHART_LENGTH
+    history: DataFrame,
+    chart: str,
+    as_of: date,
+    days: int = WEEK_DAYS,
+    length: int = CHART_LENGTH,
+    closed: bool = False,
 ) -> DataFrame:
     """Chart each listener's ``songs`` or ``artists`` of the trailing week from the history."""
-    plays = trailing_plays(history, as_of, days)
+    plays = trailing_plays(history, as_of, days, closed)
     return charts.leaderboard(plays, charts.CHART_COLUMNS[chart], length)
 
 
-def weekly_digests(history: DataFrame, as_of: date) -> DataFrame:
+def weekly_digests(history: DataFrame, as_of: date, closed: bool = False) -> DataFrame:
     """Render each listener's two charts of the trailing week as the text of their report."""
-    return digest.render(trailing_plays(history, as_of))
+    return digest.render(trailing_plays(history, as_of, closed=closed))
 
 
 def load_and_report(pages: DataFrame, target: str, quarantine: str, as_of: date) -> DataFrame:
@@ -69,13 +77,18 @@ def load_and_report(pages: DataFrame, target: str, quarantine: str, as_of: date)
 
 
 def archive_chart(
-    spark: SparkSession, table: str, chart: str, as_of: date, display: bool = False
+    spark: SparkSession,
+    table: str,
+    chart: str,
+    as_of: date,
+    display: bool = False,
+    closed: bool = False,
 ) -> DataFrame:
     """Chart each listener's ``songs`` or ``artists`` of the trailing week from the archive.
 
     With ``display``, the columns carry headings such as ``Song Count`` for showing to people.
     """
-    plays = trailing_plays(with_play_time(Archive(spark, table).read()), as_of)
+    plays = trailing_plays(with_play_time(Archive(spark, table).read()), as_of, closed=closed)
     return charts.labelled(charts.leaderboard(plays, charts.CHART_COLUMNS[chart]), display)
 
 
@@ -87,6 +100,7 @@ def write_outbox(
     as_of: date,
     sender: str = SENDER,
     subject: str = SUBJECT,
+    closed: bool = False,
 ) -> DataFrame:
     """Write each listener's weekly digest to the outbox as an encoded e-mail. Nothing is sent.
 
@@ -96,7 +110,7 @@ def write_outbox(
     spark = history.sparkSession
     messages = outbox_table(spark, outbox)
     dated = {"as_of": F.lit(as_of)}
-    with cached(digest.address(weekly_digests(history, as_of), recipients)) as addressed:
+    with cached(digest.address(weekly_digests(history, as_of, closed), recipients)) as addressed:
         unsent = digest.skipped(addressed).withColumns(dated)
         encoded = digest.messages(addressed, sender, subject).withColumns(dated)
         skipped_table(spark, skipped).replace_dates(unsent, [as_of])
