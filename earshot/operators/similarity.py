@@ -2,7 +2,7 @@
 
 Both searches take distinct ``(owner, member)`` rows, such as artists and their listeners, and
 return ``owner``, ``rank``, ``neighbour``, ``shared`` and ``similarity``. Neither turns a group
-into its pairs: Spark cuts the work into pieces, a task counts overlaps in a small matrix, and
+into its pairs: Spark cuts the work into pieces, a task counts the overlaps of its piece, and
 only each owner's best few leave it.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import join_on
+from earshot.operators.ordered import SlicedWindow, slice_by_quantile
 from earshot.operators.ranking import top_k
-from earshot.session import checkpoint, stage, task_count
+from earshot.session import stage, task_count
 
 # The most numbers that a task expands its input into at a time.
 _WORKING_CELLS = 1 << 22
@@ -24,46 +25,45 @@ _WORKING_CELLS = 1 << 22
 _MINHASH_FANOUT = 8
 # Every level of a tree may part true neighbours, so deeper trees need to be more.
 _TREES_PER_LEVEL = 4
+_LIKE_SIZES = 0.5
 _TILE_RESULT = (
     "block long, other_block long, slot long, other_slot long, shared long, similarity double"
 )
 
 
 def nearest_exact(
-    memberships: DataFrame, k: int, min_shared: int = 1, block_size: int = 2048
+    memberships: DataFrame, k: int, min_shared: int = 1, tile_pairs: int = 1 << 23
 ) -> DataFrame:
     """Each owner's true ``k`` nearest among those that share at least ``min_shared`` members.
 
-    This is a blocked sparse matrix product. Owners are hashed into blocks of about
-    ``block_size``, and a task takes one tile, a block against a block. Members stream through
-    it, so it holds one tile of counters however popular an owner is, and a member that belongs
-    to every owner is spread evenly over all tiles.
+    This is a blocked sparse matrix product. Owners are cut, in order of size, into blocks with
+    equally many memberships, and a task takes one tile, a block against a block. It meets about
+    ``tile_pairs`` pairs and keeps a counter only for those that occur.
+
+    A similarity is at most the ratio of the two sizes. So tiles of like sizes go first, and a
+    member enters another tile only if its ratio could still beat some owner's kth best.
     """
     memberships = stage(memberships)
-    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    sizes = checkpoint(sizes.where(F.col("size") >= min_shared))
-    for_all_tasks = math.isqrt(2 * task_count(memberships.sparkSession))
-    blocks = max(math.ceil(sizes.count() / block_size), for_all_tasks)
-    # Slots follow the owners' order, so a task can break ties without seeing any names.
-    owners = stage(
-        sizes.withColumn("block", F.pmod(F.xxhash64("owner"), blocks)).withColumn(
-            "slot", F.row_number().over(Window.partitionBy("block").orderBy("owner")) - 1
-        )
-    )
-    width = (owners.agg(F.max("slot")).first()[0] or 0) + 1
+    owners = _blocked_owners(memberships, min_shared, tile_pairs)
+    width, blocks = (1 + (x or 0) for x in owners.agg(F.max("slot"), F.max("block")).first())
+    names = owners.select("block", "slot", "owner")
+    neighbours = names.toDF("other_block", "other_slot", "neighbour")
 
     def search_tile(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _tile_nearest(key[0].as_py(), key[1].as_py(), batches, width, k, min_shared)
 
-    found = (
-        _tile_rows(memberships, owners, blocks, width)
-        .groupBy("block", "other_block")
-        .applyInArrow(search_tile, _TILE_RESULT)
-    )
-    names = owners.select("block", "slot", "owner")
-    neighbours = names.toDF("other_block", "other_slot", "neighbour")
-    named = join_on(found, names, ["block", "slot"])
-    return _ranked(join_on(named, neighbours, ["other_block", "other_slot"]), k)
+    def search(with_floors: DataFrame, wanted: Column) -> DataFrame:
+        tiles = _tile_rows(memberships, with_floors, blocks, width, wanted)
+        found = tiles.groupBy("block", "other_block").applyInArrow(search_tile, _TILE_RESULT)
+        named = join_on(found, names, ["block", "slot"])
+        return _ranked(join_on(named, neighbours, ["other_block", "other_slot"]), k)
+
+    ratio = F.col("largest") / F.col("other_smallest")
+    alike = stage(search(owners.withColumn("floor", F.lit(0.0)), ratio >= _LIKE_SIZES))
+    floors = alike.where(F.col("rank") == k).select("owner", F.col("similarity").alias("floor"))
+    promising = (ratio < _LIKE_SIZES) & (ratio >= F.least("floor", "other_floor"))
+    unlike = search(owners.join(floors, "owner", "left").fillna(0.0, "floor"), promising)
+    return _ranked(alike.union(unlike), k)
 
 
 def nearest_approximate(
@@ -95,25 +95,53 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return best.select("owner", "rank", "neighbour", "shared", "similarity")
 
 
-def _tile_rows(memberships: DataFrame, owners: DataFrame, blocks: int, width: int) -> DataFrame:
-    """For each member and tile it touches, its owners in the tile's two blocks.
+def _blocked_owners(memberships: DataFrame, min_size: int, tile_pairs: int) -> DataFrame:
+    """Each owner's ``size``, ``block`` and ``slot``, and the block's range of sizes."""
+    count = F.col("count").cast("double")
+    per_member = memberships.groupBy("member").count()
+    total, pairs = (x or 1 for x in per_member.agg(F.sum(count), F.sum(count * count)).first())
+    blocks = math.sqrt(max(pairs / tile_pairs, 2 * task_count(memberships.sparkSession)))
+    sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
+    # The fraction breaks ties, so the long tail of equal sizes can be sliced like the rest.
+    key = F.col("size") + F.pmod(F.hash("owner"), 1 << 16) / (1 << 16)
+    keyed = stage(sizes.where(F.col("size") >= min_size).withColumn("key", key))
+    by_size = SlicedWindow([], ["key", "owner"])
+    placed = by_size.sum_before(slice_by_quantile(keyed, "key"), F.col("size"), "before")
+    block = Window.partitionBy("block")
+    return stage(
+        placed.withColumn("block", F.floor(F.col("before") * (blocks / total))).select(
+            "owner",
+            "size",
+            "block",
+            # Slots follow the owners' order, so a task can break ties without seeing any names.
+            (F.row_number().over(block.orderBy("owner")) - 1).alias("slot"),
+            F.min("size").over(block).alias("smallest"),
+            F.max("size").over(block).alias("largest"),
+        )
+    )
+
+
+def _tile_rows(
+    memberships: DataFrame, owners: DataFrame, blocks: int, width: int, wanted: Column
+) -> DataFrame:
+    """For each member and ``wanted`` tile it touches, its owners in the tile's two blocks.
 
     An owner is sent as ``size * width + slot``. The join is salted, so that the tiles of a
     member who is in every block are put together by several tasks.
     """
     entry = F.col("size") * width + F.col("slot")
-    lists = (
+    lists = stage(
         join_on(memberships, owners, ["owner"])
-        .groupBy("member", "block")
-        .agg(F.collect_list(entry).alias("entries"))
+        .groupBy("member", "block", "smallest", "largest")
+        .agg(F.collect_list(entry).alias("entries"), F.min("floor").alias("floor"))
     )
     salts = math.isqrt(blocks)
     salted = lists.withColumn("salt", F.pmod("block", salts))
-    others = lists.toDF("member", "other_block", "other_entries").withColumn(
+    others = lists.toDF("member", *(f"other_{name}" for name in lists.columns[1:])).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
     tiles = salted.join(others, ["member", "salt"]).where(F.col("block") <= F.col("other_block"))
-    return tiles.drop("member", "salt")
+    return tiles.where(wanted).select("block", "other_block", "entries", "other_entries")
 
 
 def _tile_nearest(
@@ -125,18 +153,18 @@ def _tile_nearest(
     min_shared: int,
 ) -> Iterator[pa.RecordBatch]:
     """The ``k`` nearest of each owner of either block among the owners of the other."""
-    shared = np.zeros((width, width), np.int64)
+    cells = shared = np.zeros(0, np.int64)
     sizes, other_sizes = np.ones((2, width), np.int64)
     for batch in batches:
-        rows = _unpack(batch["entries"], sizes)
-        columns = _unpack(batch["other_entries"], other_sizes)
-        _add_outer_products(shared, *rows, *columns)
-    shared[shared < min_shared] = 0
-    sides = [(block, other_block, shared, sizes, other_sizes)]
-    if block == other_block:
-        np.fill_diagonal(shared, 0)
-    else:
-        sides.append((other_block, block, shared.T, other_sizes, sizes))
+        lists = *_unpack(batch["entries"], sizes), *_unpack(batch["other_entries"], other_sizes)
+        for met in _outer_products(*lists, width):
+            cells, shared = _tally(cells, shared, met)
+    rows, columns = np.divmod(cells, width)
+    kept = (shared >= min_shared) & ((rows != columns) | (block != other_block))
+    rows, columns, shared = rows[kept], columns[kept], shared[kept]
+    sides = [(block, other_block, rows, columns, shared, sizes, other_sizes)]
+    if block != other_block:
+        sides.append((other_block, block, columns, rows, shared, other_sizes, sizes))
     for own, other, *counts in sides:
         slots, *rest = _best(*counts, k)
         yield pa.record_batch(
@@ -152,33 +180,43 @@ def _unpack(lists: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return slots, lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _add_outer_products(
-    counts: np.ndarray,
+def _outer_products(
     rows: np.ndarray,
     row_lengths: np.ndarray,
     columns: np.ndarray,
     column_lengths: np.ndarray,
-) -> None:
-    """Add 1 at every (row, column) of each pair of lists, a bounded number of cells at a time."""
+    width: int,
+) -> Iterator[np.ndarray]:
+    """Every ``row * width + column`` of each pair of lists, a bounded number at a time."""
     spans = np.repeat(column_lengths, row_lengths)
     starts = np.repeat(np.cumsum(column_lengths) - column_lengths, row_lengths)
-    step = max(1, _WORKING_CELLS // len(counts))
-    for first in range(0, len(rows), step):
-        part = slice(first, first + step)
-        span = spans[part]
-        places = np.arange(span.sum()) + np.repeat(starts[part] - (np.cumsum(span) - span), span)
-        np.add.at(counts.ravel(), np.repeat(rows[part], span) * len(counts) + columns[places], 1)
+    cuts = np.flatnonzero(np.diff(np.cumsum(spans) // _WORKING_CELLS)) + 1
+    for row, span, start in zip(*(np.split(x, cuts) for x in (rows, spans, starts)), strict=True):
+        places = np.arange(span.sum()) + np.repeat(start - (np.cumsum(span) - span), span)
+        yield np.repeat(row, span) * width + columns[places]
+
+
+def _tally(cells: np.ndarray, counts: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add the cells in ``met`` to sorted ``cells`` and their ``counts``."""
+    new, more = np.unique(met, return_counts=True)
+    merged = np.concatenate([cells, new])
+    order = np.argsort(merged, kind="stable")
+    firsts = np.flatnonzero(np.diff(merged[order], prepend=-1))
+    return merged[order[firsts]], np.add.reduceat(np.concatenate([counts, more])[order], firsts)
 
 
 def _best(
-    shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray, k: int
+    rows: np.ndarray,
+    columns: np.ndarray,
+    overlap: np.ndarray,
+    sizes: np.ndarray,
+    other_sizes: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, ...]:
     """Row, column, overlap and similarity of each row's ``k`` best; ties go to the first column."""
-    rows, columns = np.nonzero(shared)
-    overlap = shared[rows, columns]
     similarity = overlap / (sizes[rows] + other_sizes[columns] - overlap)
-    order = np.lexsort((-similarity, rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    order = np.lexsort((columns, -similarity, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
     return rows[kept], columns[kept], overlap[kept], similarity[kept]
 
 
@@ -221,7 +259,7 @@ def _cell_nearest(cell: pa.Table, k: int) -> pa.Table:
         holds[rows[part], columns[part] - first] = 1
         shared += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(shared, 0)
-    own, other, overlap, similarity = _best(shared, sizes, sizes, k)
+    own, other, overlap, similarity = _best(*shared.nonzero(), shared[shared > 0], sizes, sizes, k)
     return pa.table(
         [owners[own], owners[other], overlap, similarity],
         names=["owner", "neighbour", "shared", "similarity"],

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from earshot.operators import itemsets, similarity
@@ -30,16 +31,23 @@ def nearest(sets: dict[int, set], k: int, min_shared: int = 1) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize(("block_size", "working_cells"), [(2048, 1 << 22), (12, 40)])
-def test_exact_search_does_not_depend_on_how_work_is_cut(monkeypatch, block_size, working_cells):
+@pytest.mark.parametrize(("tile_pairs", "working_cells"), [(2048, 1 << 22), (12, 40)])
+def test_exact_search_does_not_depend_on_how_work_is_cut(monkeypatch, tile_pairs, working_cells):
     monkeypatch.setattr(similarity, "_WORKING_CELLS", working_cells)
     chance = random.Random(3)
     sets = {owner: {-1, *chance.sample(range(30), chance.randrange(12))} for owner in range(150)}
     sets[150] = set(range(-1, 400))
-    found = similarity.nearest_exact(memberships(sets), 5, 3, block_size)
+    found = similarity.nearest_exact(memberships(sets), 5, 3, tile_pairs)
     assert rows_of(found) == nearest(sets, 5, 3)
 
 
+def test_a_tile_keeps_counters_only_for_the_pairs_that_occur():
+    width = 1 << 22
+    rows = {"entries": [[3 * width + 7]] * 3, "other_entries": [[5 * width - 1]] * 3}
+    found = next(similarity._tile_nearest(0, 1, iter([pa.record_batch(rows)]), width, 5, 3))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(0, 1, 7, width - 1, 3, 0.75)]
+
+
 def test_approximate_search_comes_close_while_comparing_few():
     chance = random.Random(4)
     sets = {
