@@ -44,7 +44,7 @@ def stream_weekly_charts(spark: SparkSession, folder: str, as_of: date = AS_OF)
     """Keep each listener's weekly song and artist charts current while pages land."""
     run = Rehearsal(spark, folder)
     _replay_pages(run, partial(counts.stream_charts, spark, as_of=as_of))
-    return counts.live_charts_table(spark, run.target).read()
+    return counts.live_charts_table(spark, run.target).read().drop("shard")
 
 
 def stream_artist_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_artist_windows(spark: SparkSession, folder: str) -> DataFrame:
     run = Rehearsal(spark, folder)
     job = partial(counts.stream_windows, spark)
     run.replay(snapshot.pages(spark, folder), landing.PAGES, F.unix_micros("fetched_at"), job)
-    return counts.artist_windows_table(spark, run.target).read()
+    return counts.artist_windows_table(spark, run.target).read().drop("day")
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     job = partial(sessions.stream_listening_sessions, spark)
     load_order = F.col("_metadata.row_index")
     run.replay(snapshot.archive(spark, folder), landing.ARCHIVED_PLAYS, load_order, job)
-    return sessions.sessions_table(spark, run.target).read()
+    return sessions.sessions_table(spark, run.target).read().drop("week")
 
 
 def stream_first_listens(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     job = partial(notices.stream_alerts, spark)
     responses = snapshot.responses(spark, folder)
     run.replay(responses, landing.RESPONSES, F.unix_micros("fetched_at"), job)
-    return notices.alerts_table(spark, run.target).read()
+    return notices.alerts_table(spark, run.target).read().drop("week")
 
 
 def _replay_pages(run: Rehearsal, job: Callable[..., StreamingQuery]) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.operators.joins import join_on
 from earshot.operators.marks import latest_marks
-from earshot.operators.plays import on_dates_of, with_calendar, with_play_time
+from earshot.operators.plays import distinct_plays, on_dates_of, with_calendar, with_play_time
+from earshot.session import cached
 from earshot.sources import landing
 from earshot.sources.tables import Commit, Table
 
@@ -37,20 +38,12 @@ class History(Table):
         return super().append(with_calendar(rows).withColumns(unknown), label)
 
     def marks(self) -> DataFrame:
-        """Each listener's latest stored time, without a scan of the whole history.
+        """Each listener's latest stored time. Only commits since the last call are read."""
 
-        The marks are saved under the number of the last commit they cover, and brought up to
-        date from the commits since. They derive from finished commits alone, so a stop can
-        leave them behind the history but never ahead of it.
-        """
-        saved = self._marks.current()
-        covered = int(saved[-1].label) if saved else 0
-        newer = [commit for commit in self.current() if commit.number > covered]
-        if newer:
-            known = self._marks.read().withColumnRenamed("mark", "play_time")
-            times = self.read(newer).select(*known.columns).union(known)
-            self._marks.replace(latest_marks(times), label=str(newer[-1].number))
-        return self._marks.read()
+        def update(known: DataFrame, newer: list[Commit]) -> DataFrame:
+            return latest_marks(self.read(newer).select("listener_id", "play_time").union(known))
+
+        return self._summary(self._marks, update)
 
 
 class PlaySet(Table):
@@ -59,14 +52,18 @@ class PlaySet(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.STORED_PLAYS, "play_week")
 
-    def add(self, plays: DataFrame, label: str = "") -> Commit:
-        """Append those of some distinct plays that the table lacks, however old.
+    def add(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Append the plays among timed rows that the table lacks, however old, and return them.
 
         Only the dates that they touch are searched, so the cost follows the size of the batch
-        and not the age of the table. ``plays`` is read twice and is best cached.
+        and not the age of the table.
         """
-        stored = on_dates_of(self.read(), plays).select(*schemas.PLAY)
-        return self.append(with_calendar(join_on(plays, stored, schemas.PLAY, "anti")), label)
+        with cached(distinct_plays(rows)) as plays:
+            nearby = on_dates_of(self.read(), plays).select(*schemas.PLAY)
+            # Unlike the anti-join, this one can be done in the scan when the batch is small.
+            stored = join_on(nearby, plays, schemas.PLAY, "semi")
+            new = with_calendar(join_on(plays, stored, schemas.PLAY, "anti"))
+            return self.read([self.append(new, label)])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -20,9 +20,10 @@ class Landing:
         """Everything that has landed in a folder."""
         return spark.read.load(path, self.file_format, self.schema, **self.options)
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """The files of a folder as they land."""
-        return spark.readStream.load(path, self.file_format, self.schema, **self.options)
+    def stream(self, spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+        """The files of a folder as they land, oldest first and ``batch_bytes`` at a time."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return spark.readStream.load(path, self.file_format, self.schema, **self.options, **limit)
 
     def land(self, rows: DataFrame, path: str) -> None:
         """Add rows to a folder as new files."""
@@ -41,3 +42,4 @@ TEXT_HISTORY = Landing("parquet", schemas.PLAY_HISTORY)
 ARCHIVED_PLAYS = Landing("parquet", schemas.PLAY_ARCHIVE)
 RAW_LOG = Landing("parquet", schemas.PLAY_LOG)
 RECIPIENTS = Landing("parquet", schemas.RECIPIENTS)
+ERASURE_REQUESTS = Landing("parquet", schemas.ERASURE_REQUESTS)

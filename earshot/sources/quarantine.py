@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from earshot.operators.log_records import damaged_records
 from earshot.operators.plays import unreadable
 from earshot.schemas import TRACK
+from earshot.session import stage, task_count
 from earshot.sources.tables import Table
 
 _SCHEMA = "source string, reason string, listener_id bigint, batch_id bigint, record string"
+_LOT = 10_000
 
 
 class Quarantine(Table):
@@ -28,10 +30,25 @@ class Quarantine(Table):
         their content, which also works when the rerun's input has grown in the meantime.
         """
         if not label and self.commits():
-            rejects = rejects.exceptAll(self.read())
+            rejects = self._not_yet_recorded(rejects)
         # Rejects are few and come from every task, which would each write a tiny file.
         self.append(rejects.hint("rebalance"), label)
 
+    def _not_yet_recorded(self, rejects: DataFrame) -> DataFrame:
+        """The multiset difference with the stored rejects of the same sources and batches."""
+        counted = stage(rejects.groupBy(*self.columns).agg(F.count("*").alias("copies")))
+        batch = F.col("batch_id")
+        extent = counted.agg(F.collect_set("source"), F.min(batch), F.max(batch))
+        sources, low, high = extent.first()
+        near = F.col("source").isin(sources) & (batch.isNull() | batch.between(low, high))
+        stored = self.read().where(near).withColumn("copies", F.lit(-1))
+        missing = counted.union(stored).groupBy(*self.columns).agg(F.sum("copies").alias("copies"))
+        # The copies of one reject are made in lots, which are spread over the tasks.
+        lots = F.explode(F.sequence("copies", F.lit(1), F.lit(-_LOT))).alias("lot")
+        copies = F.explode(F.sequence(F.lit(1), F.least("lot", F.lit(_LOT))))
+        spread = missing.where("copies > 0").select("*", lots).repartition(task_count(self.spark))
+        return spread.select(*self.columns, copies)
+
 
 def untimed_rows(rows: DataFrame, source: str, batch: str | None = None) -> DataFrame:
     """Rejects for the timed rows or items whose time is missing or unreadable."""

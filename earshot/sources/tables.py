@@ -8,24 +8,28 @@ from those would skip the other half for good. So every write goes to a folder o
 and counts only once an empty ``_COMMITTED`` file is in it. That needs no atomic rename, so it
 holds on object stores too. No file is ever changed or deleted, and a reader keeps seeing what it
 started with. A table has one writer at a time.
+
+A write may carry a ``label``, such as the identity of a micro-batch. If a finished commit has that
+label already, the write is skipped and that commit is returned, which makes replaying it harmless.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.operators.joins import join_on
-from earshot.operators.ranking import first_of_each
+from earshot.session import stage
 from earshot.sources.files import Folder
 
 _MARKER = "_COMMITTED"
 _APPEND = "append"
 _REPLACE = "replace"
+_FOLD = "fold"
 _DATES = "dates"
+_SHARDS = 16
 
 
 class Commit(NamedTuple):
@@ -63,17 +67,23 @@ class _Commits:
         """The finished commits, oldest first. A table that does not exist yet has none."""
         return _finished(self.folder)
 
+    def _labelled(self, label: str) -> Commit | None:
+        return next((c for c in self.commits() if c.label == label), None) if label else None
+
+    def _last_label(self) -> str:
+        """A rewrite takes this over, so that no old commit has to stay for a stream's replay."""
+        return next((commit.label for commit in reversed(self.commits()) if commit.label), "")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, with the ``commit`` that wrote each."""
-        schema = f"{self.schema}, commit string"
+        """The rows in some of the table's folders."""
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, commit string")
         reader = reader.options(basePath=self.folder.path, **self.options)
-        return reader.load([f"{self.folder.path}/{folder}" for folder in folders])
+        return reader.load([f"{self.folder.path}/{name}" for name in folders]).select(*self.columns)
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> Commit:
-        """Write the files of the next commit. Unfinished attempts keep their numbers."""
+    def _write(self, rows: DataFrame, kind: str, label: str, emptied: Iterable = ()) -> Commit:
+        """Write and finish the next commit. Unfinished attempts keep their numbers."""
         entries = self.folder.find("[!_.]*")
         if not all(entry.startswith("commit=") for entry in entries):
             raise ValueError(f"{self.folder.path} holds other files, which a table would hide")
@@ -88,45 +98,55 @@ class _Commits:
         else:
             writer = rows.write
         writer.save(f"{self.folder.path}/{commit.folder}", self.file_format, **self.options)
-        return commit
-
-    def _finish(self, commit: Commit) -> Commit:
+        for value in emptied:
+            self.folder.make_folder(f"{commit.folder}/{self.partition}={value}")
         self.folder.touch(f"{commit.folder}/{_MARKER}")
         return commit
 
 
 class Table(_Commits):
-    """A table that is appended to or replaced as a whole.
-
-    A write may carry a ``label``, such as the identity of a micro-batch. If a finished commit
-    has that label already, the write is skipped and that commit is returned, which makes
-    replaying it harmless.
-    """
+    """A table that is appended to or replaced as a whole."""
 
     def current(self) -> list[Commit]:
-        """The commits that make up the content: the last replacement and all since."""
-        return _since_replacement(self.commits())
+        """The commits that make up the content."""
+        return _current(self.commits())
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The content of the table, or only the rows that the given commits wrote."""
-        chosen = self.current() if commits is None else commits
-        return self.read_with_commit(chosen).select(*self.columns)
-
-    def read_with_commit(self, commits: Iterable[Commit]) -> DataFrame:
-        """The rows of some commits, with a ``commit`` column that sorts in commit order."""
-        return self._scan([commit.folder for commit in commits])
+        return self._scan([c.folder for c in (self.current() if commits is None else commits)])
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add all of ``rows`` or, if the job stops, none of them."""
-        return self._commit(rows, _APPEND, label)
+        return self._labelled(label) or self._write(rows, _APPEND, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. They may be derived from the present content."""
-        return self._commit(rows, _REPLACE, label)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        done = [commit for commit in self.commits() if commit.label == label] if label else []
-        return done[0] if done else self._finish(self._write(rows, kind, label))
+        return self._labelled(label) or self._write(rows, _REPLACE, label)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, but so that no earlier commit is needed for anything."""
+        self._write(rows, _REPLACE, self._last_label())
+
+    def fold(self) -> None:
+        """Rewrite the appends since the last fold as one commit. No row is folded twice."""
+        appends = [commit for commit in self.current() if commit.kind == _APPEND]
+        if len(appends) > 1:
+            self._write(self.read(appends), _FOLD, self._last_label())
+
+    def _summary(
+        self, saved: "Table", update: Callable[[DataFrame, list[Commit]], DataFrame]
+    ) -> DataFrame:
+        """A summary of the content, which ``update`` brings up to date from newer commits.
+
+        It is saved under the number of the last commit it covers. It derives from finished commits
+        alone, so a stop can leave it behind the table but never ahead of it.
+        """
+        covered = int(saved._last_label() or 0)
+        newer = [commit for commit in self.current() if commit.number > covered]
+        if newer:
+            known = saved.read([] if newer[0].kind == _REPLACE else None)
+            saved.replace(update(known, newer), label=str(newer[-1].number))
+        return saved.read()
 
 
 class DatedTable(_Commits):
@@ -137,92 +157,106 @@ class DatedTable(_Commits):
 
     def read(self) -> DataFrame:
         """Every date as the last commit that held it left it."""
-        return self._scan(_newest_partitions(self.folder)).select(*self.columns)
+        return self._scan(list(_newest_partitions(self.folder).values()))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> Commit:
+    def replace_dates(self, rows: DataFrame, dates: Iterable = (), label: str = "") -> Commit:
         """Replace the dates that occur in ``rows``, and ``dates`` even if no row is left there."""
-        commit = self._write(rows, _DATES)
-        for day in dates:
-            self.folder.make_folder(f"{commit.folder}/{self.partition}={day.isoformat()}")
-        return self._finish(commit)
+        return self._write(rows, _DATES, label, dates)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, so that no earlier commit is needed for anything."""
+        self.replace_dates(rows, _newest_partitions(self.folder), self._last_label())
 
-class KeyedTable:
-    """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, and reading lays them over the rest. Once
-    ``max_upserts`` have piled up they are folded into one replacement, so reads stay cheap.
+class KeyedTable(DatedTable):
+    """A table with one row per key. An upsert rewrites the partitions it touches and no others.
+
+    Rows that have no date are partitioned by :func:`shard` instead.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition: str | None = None,
-        max_upserts: int = 32,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str
     ):
-        self._log = Table(spark, path, f"{schema}, removed boolean", partition)
-        # The partition follows from the key. Matching on it too lets a filter on it skip files.
-        self._key = list(dict.fromkeys([*key, partition] if partition else key))
-        self._max_upserts = max_upserts
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        commits = self._log.current()
-        rows = self._log.read(commits[:1])
-        if commits[1:]:
-            changes = self._log.read_with_commit(commits[1:])
-            latest = first_of_each(changes, self._key, [F.desc("commit")]).select(*rows.columns)
-            rows = join_on(rows, changes.select(*self._key), self._key, "anti").union(latest)
-        return rows.where(~F.col("removed")).drop("removed")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, one per key, the whole content."""
-        self._log.replace(rows.withColumn("removed", F.lit(False)))
+        super().__init__(spark, path, schema, partition)
+        self._key = key
 
     def upsert(self, changes: DataFrame, label: str = "") -> None:
-        """Insert or update one row per key; a row whose ``removed`` is true deletes its key."""
-        if "removed" not in changes.columns:
-            changes = changes.withColumn("removed", F.lit(False))
-        self._log.append(changes, label)
-        if len(self._log.current()) > self._max_upserts:
-            self.replace(self.read())
+        """Put ``changes`` in the place of the rows with their keys.
+
+        A change whose ``removed`` is true only deletes; a row that moves to another partition
+        needs one for the partition that it leaves.
+        """
+        if self._labelled(label):
+            return
+        changes = stage(changes)
+        values = changes.select(F.col(self.partition).cast("string")).distinct().collect()
+        touched, stored = [value for (value,) in values], _newest_partitions(self.folder)
+        before = self._scan([stored[value] for value in touched if value in stored])
+        kept = join_on(before, changes.select(*self._key), self._key, "anti")
+        put = changes.where(~F.col("removed")) if "removed" in changes.columns else changes
+        self.replace_dates(kept.union(put.select(*self.columns)), touched, label)
+
+
+def shard(*key: str) -> Column:
+    """A partition number for the rows of a :class:`KeyedTable` that have no date."""
+    return F.pmod(F.xxhash64(*key), F.lit(_SHARDS)).cast("int")
 
 
 def unused_folders(spark: SparkSession, target: str) -> list[str]:
-    """List the commit folders of a table and its side tables that are safe to delete.
+    """List the folders of a table and its side tables that are safe to delete.
 
-    These are abandoned attempts and superseded commits, once running readers have finished. The
-    last labelled commit is never among them, since a stream may still replay it.
+    These are abandoned attempts and superseded commits and partitions, once running readers have
+    finished. The last labelled commit is never among them, since a stream may still replay it.
     """
     folder = Folder(spark, target)
     finished = _finished(folder)
-    needed = {commit for commit in _since_replacement(finished) if commit.kind != _DATES}
-    needed.update(c for c in map(Commit.of, _newest_partitions(folder)) if c.kind == _DATES)
+    newest = set(_newest_partitions(folder).values())
+    needed = {commit for commit in _current(finished) if commit.kind != _DATES}
+    needed.update(commit for commit in map(Commit.of, newest) if commit.kind == _DATES)
     needed.update([commit for commit in finished if commit.label][-1:])
-    unused = [
-        f"{folder.path}/{commit.folder}"
+    names = [
+        commit.folder
         for commit in map(Commit.of, folder.find("commit=*"))
         if finished and commit < finished[-1] and commit not in needed
     ]
+    superseded = set(folder.find(f"commit=*-{_DATES}-*/*=*")) - newest
+    names += [name for name in superseded if Commit.of(name) in needed]
+    unused = [f"{folder.path}/{name}" for name in sorted(names)]
     for side_table in folder.find("_*"):
         unused += unused_folders(spark, f"{folder.path}/{side_table}")
     return unused
 
 
+def open_table(spark: SparkSession, path: str) -> Table | DatedTable | None:
+    """The Parquet table in a folder, with the layout that its files show; None if it has none."""
+    folder = Folder(spark, path)
+    for commit in reversed(_finished(folder)):
+        files = folder.find(f"{commit.folder}/*=*/*.parquet")
+        if files or folder.find(f"{commit.folder}/*.parquet"):
+            fields = spark.read.parquet(f"{folder.path}/{commit.folder}").dtypes
+            # A partition that only ever holds null has no type to show; those are dates.
+            schema = ", ".join(f"{name} {kind.replace('void', 'date')}" for name, kind in fields)
+            partition = fields[-1][0] if files else None
+            return (DatedTable if commit.kind == _DATES else Table)(spark, path, schema, partition)
+    return None
+
+
 def _finished(folder: Folder) -> list[Commit]:
     return [Commit.of(path) for path in folder.find(f"commit=*/{_MARKER}")]
 
 
-def _since_replacement(commits: list[Commit]) -> list[Commit]:
-    start = max((at for at, commit in enumerate(commits) if commit.kind == _REPLACE), default=0)
-    return commits[start:]
+def _current(commits: list[Commit]) -> list[Commit]:
+    """A replacement supersedes everything before it, and a fold the appends."""
+    current = []
+    for commit in commits:
+        if commit.kind in (_REPLACE, _FOLD):
+            current = [c for c in current if commit.kind == _FOLD and c.kind != _APPEND]
+        current.append(commit)
+    return current
 
 
-def _newest_partitions(folder: Folder) -> list[str]:
-    """For each partition, its folder in the last finished commit that has one."""
+def _newest_partitions(folder: Folder) -> dict[str, str]:
+    """For each partition's value, its folder in the last finished commit that has one."""
     finished = set(_finished(folder))
     paths = [path for path in folder.find("commit=*/*=*") if Commit.of(path) in finished]
-    return list({path.split("/")[1]: path for path in paths}.values())
+    return {path.rpartition("=")[2]: path for path in paths}

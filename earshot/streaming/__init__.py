@@ -2,5 +2,6 @@
 
 Each takes locations and a ``checkpoint`` folder and returns the started query. It runs every
 three hours or, with ``drain``, processes what has landed and stops. Started again on the same
-checkpoint it carries on, and neither loses nor doubles a row.
+checkpoint it carries on, and neither loses nor doubles a row. ``batch_bytes`` cuts a backlog into
+batches of about that size; a job that needs its input in order then needs that of the files too.
 """

@@ -1,4 +1,8 @@
-"""Charts and counts that stay current while pages land, kept in Spark's own stream state."""
+"""Charts and counts that stay current while pages land.
+
+Each batch's plays are made distinct like any table's, so copies are reduced before the shuffle,
+and added to a set of plays beside the target. The groups that gained a play are counted afresh.
+"""
 
 from datetime import date, timedelta
 
@@ -6,27 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.functions.times import DAY, slot_start, within
+from earshot.functions.times import DAY, slot_start, utc_date, within
 from earshot.operators import charts, feed
-from earshot.operators.plays import trailing_plays, with_known_artist
+from earshot.operators.joins import join_on
+from earshot.operators.plays import WEEK_DAYS, from_day, from_first_day_of, with_known_artist
+from earshot.schemas import PLAY
+from earshot.session import stage
 from earshot.sources import landing
-from earshot.sources.tables import KeyedTable
+from earshot.sources.history import PlaySet
+from earshot.sources.tables import KeyedTable, shard
 from earshot.streaming.runner import start
 
-_CHART = ["listener_id", "chart"]
 _WINDOW = ["window_start", "artist_name"]
 
 
 def live_charts_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each listener's charts of one week, keyed by rank."""
-    schema = "listener_id bigint, chart string, rank int, name string, total bigint"
-    return KeyedTable(spark, path, schema, [*_CHART, "rank"])
+    schema = "listener_id bigint, chart string, rank int, name string, total bigint, shard int"
+    return KeyedTable(spark, path, schema, ["listener_id", "chart", "rank"], "shard")
 
 
 def artist_windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Plays and listeners per window of play time and artist."""
-    schema = "window_start timestamp, artist_name string, plays bigint, listeners bigint"
-    return KeyedTable(spark, path, schema, _WINDOW)
+    """Plays and listeners per window of play time and artist, by the ``day`` that it starts on."""
+    schema = "window_start timestamp, artist_name string, plays bigint, listeners bigint, day date"
+    return KeyedTable(spark, path, schema, _WINDOW, "day")
 
 
 def stream_charts(
@@ -37,26 +44,24 @@ def stream_charts(
     as_of: date,
     length: int = charts.CHART_LENGTH,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Keep each listener's charts of the week that trails one date current.
 
-    State holds that week's plays and totals, so each date needs its own checkpoint and target.
-    Totals only grow, so a chart's new leaders are among its old ones and the totals that just
-    changed. A name that drops out loses its rank, and thereby its row, to another.
+    Each date needs its own checkpoint and target. A chart never gets shorter, so a name that
+    drops out loses its rank, and thereby its row, to another.
     """
-    table = live_charts_table(spark, target)
-
-    def store(changed: DataFrame, label: str) -> None:
-        standing = table.read().join(changed.select(*_CHART).distinct(), _CHART, "semi")
-        totals = (
-            changed.unionByName(standing.drop("rank"))
-            .groupBy(*_CHART, "name")
-            .agg(F.max("total").alias("total"))
-        )
-        table.upsert(charts.leaders(totals, "name", length, _CHART), label)
+    table, seen = live_charts_table(spark, target), PlaySet(spark, f"{target}/_seen")
+
+    def store(items: DataFrame, label: str) -> None:
+        touched = stage(seen.add(items, label).select("listener_id").distinct())
+        theirs = join_on(seen.read(), touched, ["listener_id"], "semi")
+        recounted = charts.both_charts(theirs, length)
+        table.upsert(recounted.withColumn("shard", shard("listener_id")), label)
 
-    plays = trailing_plays(feed.timed_items(landing.PAGES.stream(spark, source)), as_of)
-    return start(charts.chart_totals(plays), store, checkpoint, drain, "update")
+    items = feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes))
+    of_the_week = from_day(items, as_of - timedelta(days=WEEK_DAYS))
+    return start(of_the_week.select(*PLAY), store, checkpoint, drain)
 
 
 def stream_windows(
@@ -67,27 +72,27 @@ def stream_windows(
     width: timedelta = feed.POLL_INTERVAL,
     lateness: timedelta = DAY,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Count each artist's distinct plays and listeners, exactly, in windows of play time.
 
     A play counts if its page was fetched at most ``lateness`` after it, and not before it. That
-    is a property of the row, so batch boundaries cannot change the result. The watermark only
-    clears state: while pages land in fetch order, it stays behind every play that counts.
+    is a property of the row, so neither batch boundaries nor the order of pages matter.
     """
-    table = artist_windows_table(spark, target)
-    items = with_known_artist(feed.timed_items(landing.PAGES.stream(spark, source)))
+    table, seen = artist_windows_table(spark, target), PlaySet(spark, f"{target}/_seen")
+    window = {"window_start": slot_start("play_time", width)}
+
+    def store(items: DataFrame, label: str) -> None:
+        touched = stage(seen.add(items, label).withColumns(window).select(*_WINDOW).distinct())
+        recent = from_first_day_of(seen.read(), touched, "window_start").withColumns(window)
+        recounted = (
+            join_on(recent, touched, _WINDOW, "semi")
+            .groupBy(*_WINDOW)
+            .agg(F.count("*").alias("plays"), F.count_distinct("listener_id").alias("listeners"))
+        )
+        table.upsert(recounted.withColumn("day", utc_date("window_start")), label)
+
+    items = with_known_artist(feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes)))
     played, fetched = F.col("play_time"), F.col("fetched_at")
-    timely = (played <= fetched) & within(played, fetched, lateness)
-    # Each item stands once for its play and once, with no play, for its listener. After repeats
-    # are dropped both are plain counts, so no set of listeners is ever held in one state row.
-    play_or_listener = F.array(F.struct("song_name", "play_time"), F.lit(None))
-    counts = (
-        items.where(timely)
-        .withColumn("window_start", slot_start("play_time", width))
-        .select(*_WINDOW, "listener_id", F.explode(play_or_listener).alias("play"))
-        .withWatermark("window_start", f"{int((lateness + width).total_seconds())} seconds")
-        .distinct()
-        .groupBy(*_WINDOW)
-        .agg(F.count("play").alias("plays"), F.count_if(F.isnull("play")).alias("listeners"))
-    )
-    return start(counts, table.upsert, checkpoint, drain, "update")
+    timely = items.where((played <= fetched) & within(played, fetched, lateness))
+    return start(timely.select(*PLAY), store, checkpoint, drain)

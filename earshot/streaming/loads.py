@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.jobs.loads import append_marked
 from earshot.operators import feed, marks
-from earshot.operators.plays import distinct_plays, readable
+from earshot.operators.plays import readable
 from earshot.schemas import PLAY
 from earshot.session import cached
 from earshot.sources import landing
@@ -21,6 +21,7 @@ def stream_all_plays(
     quarantine: str,
     checkpoint: str,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append every readable item to the history, however late or repeated."""
     history, rejects = History(spark, target), Quarantine(spark, quarantine)
@@ -29,7 +30,8 @@ def stream_all_plays(
         rejects.add(untimed_items(items), label)
         history.append(readable(items), label)
 
-    return start(feed.timed_items(landing.PAGES.stream(spark, source)), store, checkpoint, drain)
+    items = feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes))
+    return start(items, store, checkpoint, drain)
 
 
 def stream_new_plays(
@@ -39,6 +41,7 @@ def stream_new_plays(
     quarantine: str,
     checkpoint: str,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append the items later than everything in their listener's history and earlier pages.
 
@@ -52,22 +55,21 @@ def stream_new_plays(
         with cached(marks.with_running_mark(pages, history.marks())) as marked:
             append_marked(marked, history, rejects, label)
 
-    return start(landing.PAGES.stream(spark, source), store, checkpoint, drain)
+    return start(landing.PAGES.stream(spark, source, batch_bytes), store, checkpoint, drain)
 
 
 def stream_each_play_once(
-    spark: SparkSession, source: str, target: str, checkpoint: str, drain: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of distinct plays, however late one first arrives or comes back.
 
     With no limit on lateness, stream state would have to remember every play for ever. The table
     already does, so new plays are found by looking at the dates that a batch touches.
     """
-    table = PlaySet(spark, target)
-
-    def store(items: DataFrame, label: str) -> None:
-        with cached(distinct_plays(items)) as plays:
-            table.add(plays, label)
-
-    items = feed.timed_items(landing.PAGES.stream(spark, source))
-    return start(items.select(*PLAY), store, checkpoint, drain)
+    items = feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes))
+    return start(items.select(*PLAY), PlaySet(spark, target).add, checkpoint, drain)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.names import nulls_last
+from earshot.functions.times import week_start
 from earshot.operators import feed
 from earshot.operators.ordered import SlicedWindow, slice_by_time
 from earshot.operators.plays import readable, with_known_artist
-from earshot.session import cached
+from earshot.session import cached, stage
 from earshot.sources import landing
 from earshot.sources.tables import KeyedTable, Table
 from earshot.streaming.runner import start
@@ -30,13 +31,18 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     """One alert per run of failed polls; ``recovered_at`` is null while it lasts."""
     schema = (
         "listener_id bigint, first_failed_at timestamp, last_failed_at timestamp, "
-        "failures bigint, recovered_at timestamp"
+        "failures bigint, recovered_at timestamp, week date"
     )
-    return KeyedTable(spark, path, schema, ["listener_id", "first_failed_at"])
+    return KeyedTable(spark, path, schema, ["listener_id", "first_failed_at"], "week")
 
 
 def stream_new_artists(
-    history: DataFrame, source: str, target: str, checkpoint: str, drain: bool = False
+    history: DataFrame,
+    source: str,
+    target: str,
+    checkpoint: str,
+    drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Append a notice when a listener first plays an artist that their history does not name.
 
@@ -50,12 +56,13 @@ def stream_new_artists(
 
     def store(items: DataFrame, label: str) -> None:
         first = F.min(F.struct("page_seq", "play_time", *nulls_last("song_name")))
-        firsts = items.groupBy(*_PAIR).agg(first.alias("first")).select(*_PAIR, "first.*")
-        familiar = known.read().union(notices.read().select(*_PAIR))
+        firsts = stage(items.groupBy(*_PAIR).agg(first.alias("first")).select(*_PAIR, "first.*"))
+        # Unlike the anti-join, this one can be done in the scan when the batch is small.
+        familiar = known.read().union(notices.read().select(*_PAIR)).join(firsts, _PAIR, "semi")
         notices.append(firsts.join(familiar, _PAIR, "anti"), label)
 
-    items = readable(with_known_artist(feed.timed_items(landing.PAGES.stream(spark, source))))
-    return start(items, store, checkpoint, drain)
+    items = feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes))
+    return start(readable(with_known_artist(items)), store, checkpoint, drain)
 
 
 def stream_alerts(
@@ -65,6 +72,7 @@ def stream_alerts(
     checkpoint: str,
     min_failures: int = 3,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Raise an alert when a listener's polls keep failing, and close it when one succeeds.
 
@@ -81,7 +89,8 @@ def stream_alerts(
             alerts.upsert(runs.withColumn("removed", F.col("failures") < min_failures), label)
             carried.replace(polls.where(F.col("recovered_at").isNull()), label)
 
-    parsed = feed.parse_responses(landing.RESPONSES.stream(spark, source), item_type="string")
+    landed = landing.RESPONSES.stream(spark, source, batch_bytes)
+    parsed = feed.parse_responses(landed, item_type="string")
     outcomes = parsed.select("listener_id", "fetched_at", F.col("items").isNotNull().alias("ok"))
     return start(outcomes, store, checkpoint, drain)
 
@@ -105,4 +114,5 @@ def _failure_runs(polls: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_failed_at"),
             F.count("*").alias("failures"),
         )
+        .withColumn("week", week_start("first_failed_at"))
     )

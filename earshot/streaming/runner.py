@@ -10,13 +10,9 @@ from earshot.session import cached
 
 
 def start(
-    rows: DataFrame,
-    store: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    drain: bool,
-    output_mode: str = "append",
+    rows: DataFrame, store: Callable[[DataFrame, str], object], checkpoint: str, drain: bool
 ) -> StreamingQuery:
-    """Call ``store`` with each non-empty micro-batch, cached, and a label for its writes.
+    """Call ``store`` with each micro-batch, cached, and a label for its writes.
 
     Spark replays the last batch after a stop. The label is the same then, so tables that took
     the batch already skip it. It includes the query's identity, because a new checkpoint numbers
@@ -26,14 +22,11 @@ def start(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            # Counting runs every partition, which a stateful stream needs even on a replay.
-            if batch.count():
-                store(batch, f"{query_id}-{batch_id}")
+            store(batch, f"{query_id}-{batch_id}")
 
     schedule = f"{int(POLL_INTERVAL.total_seconds())} seconds"
     return (
         rows.writeStream.foreachBatch(store_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"availableNow": True} if drain else {"processingTime": schedule}))
         .start()

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.functions.times import within
+from earshot.functions.times import shifted, week_start, within
 from earshot.operators import sessions
-from earshot.operators.plays import distinct_plays, with_play_time
-from earshot.operators.ranking import first_of_each
-from earshot.session import cached
+from earshot.operators.plays import with_play_time
+from earshot.session import cached, stage
 from earshot.sources import landing
 from earshot.sources.history import PlaySet
 from earshot.sources.tables import KeyedTable
@@ -20,9 +19,9 @@ _KEY = ["listener_id", "first_play"]
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per session, open ones included."""
+    """One row per session, open ones included, by the ``week`` that it ends in."""
     schema = "listener_id bigint, first_play timestamp, last_play timestamp, plays bigint"
-    return KeyedTable(spark, path, schema, _KEY)
+    return KeyedTable(spark, path, f"{schema}, week date", _KEY, "week")
 
 
 def stream_listening_sessions(
@@ -32,6 +31,7 @@ def stream_listening_sessions(
     checkpoint: str,
     gap: timedelta = sessions.SESSION_GAP,
     drain: bool = False,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of sessions current, growing and joining them as archived plays land.
 
@@ -42,28 +42,29 @@ def stream_listening_sessions(
     seen = PlaySet(spark, f"{target}/_seen")
 
     def store(rows: DataFrame, label: str) -> None:
-        with cached(distinct_plays(rows)) as plays:
-            unseen = seen.read([seen.add(plays, label)])
-        with cached(sessions.spans(unseen, gap).drop("span")) as spans:
+        with cached(sessions.spans(seen.add(rows, label), gap).drop("span")) as spans:
             table.upsert(_changes(table.read(), spans, gap), label)
 
-    rows = with_play_time(landing.ARCHIVED_PLAYS.stream(spark, source))
+    rows = with_play_time(landing.ARCHIVED_PLAYS.stream(spark, source, batch_bytes))
     return start(rows, store, checkpoint, drain)
 
 
 def _changes(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions after adding ``spans``, and as ``removed`` the stored ones they swallowed."""
-    reach = spans.groupBy("listener_id").agg(
-        F.min("first_play").alias("earliest"), F.max("last_play").alias("latest")
+    """The sessions after adding ``spans``, and as ``removed`` the stored ones they replace."""
+    reach = stage(
+        spans.groupBy("listener_id").agg(
+            F.min("first_play").alias("earliest"), F.max("last_play").alias("latest")
+        )
     )
+    (first_week,) = reach.agg(F.unix_date(week_start(shifted(F.min("earliest"), -gap)))).first()
     reached = (
-        stored.join(reach, "listener_id")
+        stored.where(F.col("week") >= F.date_from_unix_date(F.lit(first_week)))
+        .join(reach, "listener_id")
         .where(within("last_play", "earliest", gap) & within("latest", "first_play", gap))
-        .select(*stored.columns)
+        .select(*spans.columns)
     )
     numbered = sessions.with_session_no(reached.unionByName(spans), gap)
     merged = sessions.combine(numbered, "session_no").drop("session_no")
-    both = merged.withColumn("removed", F.lit(False)).unionByName(
-        reached.withColumn("removed", F.lit(True))
-    )
-    return first_of_each(both, _KEY, ["removed"])
+    both = merged.withColumn("sign", F.lit(1)).unionByName(reached.withColumn("sign", F.lit(-1)))
+    changed = both.groupBy(*spans.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+    return changed.withColumns({"removed": F.col("sign") < 0, "week": week_start("last_play")})

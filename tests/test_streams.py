@@ -5,11 +5,9 @@ from datetime import date
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.jobs.loads import import_history
-from earshot.plans.rehearsal import Rehearsal
 from earshot.sources import landing
 from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine
@@ -77,11 +75,11 @@ def test_a_play_is_stored_once_even_under_a_new_checkpoint(spark, paths, deliver
 
 def test_a_name_drops_out_of_a_live_chart(spark, paths, deliver):
     job = partial(counts.stream_charts, spark, as_of=date(2024, 8, 22), length=1)
-    table = counts.live_charts_table(spark, paths.target)
+    table, shown = counts.live_charts_table(spark, paths.target), ("chart", "rank", "name", "total")
     deliver(job, pages(page(1, 1, item("11:00", "Fog"), "10:00")))
-    assert rows_of(table.read()) == [(1, "artists", 1, "Ash", 2), (1, "songs", 1, "Fog", 1)]
+    assert rows_of(table.read(), *shown) == [("artists", 1, "Ash", 2), ("songs", 1, "Fog", 1)]
     deliver(job, pages(page(1, 2, "12:00", item("11:00", "Fog"))), stopping=True)
-    assert rows_of(table.read()) == [(1, "artists", 1, "Ash", 3), (1, "songs", 1, "Rain", 2)]
+    assert rows_of(table.read(), *shown) == [("artists", 1, "Ash", 3), ("songs", 1, "Rain", 2)]
 
 
 def test_a_window_takes_plays_up_to_a_day_late(spark, paths, deliver):
@@ -90,27 +88,29 @@ def test_a_window_takes_plays_up_to_a_day_late(spark, paths, deliver):
     deliver(job, pages(page(1, 1, "10:00"), page(3, 1, next_day, fetched=next_day)))
     late = pages(*(page(who, 2, "11:59", "11:58", fetched=next_day) for who in (1, 2, 2)))
     deliver(job, late, stopping=True)
-    assert rows_of(counts.artist_windows_table(spark, paths.target).read()) == [
+    assert rows_of(counts.artist_windows_table(spark, paths.target).read().drop("day")) == [
         (at("09:00"), "Ash", 3, 2),
         (at("2024-08-23T09:00:00Z"), "Ash", 1, 1),
     ]
 
 
-def test_a_rehearsal_leaves_an_untuned_session_as_it_found_it(spark, awkward):
-    setting = "spark.sql.shuffle.partitions"
-    tuned, seen = spark.conf.get(setting), []
+def test_counts_do_not_depend_on_the_batch_size(spark, paths):
+    polls = [page(who, seq, f"1{seq}:00", "10:00") for who, seq in [(1, 2), (2, 1), (1, 1)]]
+    for poll in polls:
+        landing.PAGES.land(pages(poll, poll).coalesce(1), paths.source)
 
-    def job(**places):
-        seen.append(int(spark.conf.get(setting)))
-        return loads.stream_each_play_once(spark, **places)
+    def results(name, **limit):
+        root = f"{paths.target}/{name}"
+        places = {job: [paths.source, f"{root}/{job}", f"{root}/{job}-state"] for job in "ab"}
+        week = date(2024, 8, 22)
+        counts.stream_charts(spark, *places["a"], week, drain=True, **limit).awaitTermination()
+        counts.stream_windows(spark, *places["b"], drain=True, **limit).awaitTermination()
+        charts = counts.live_charts_table(spark, places["a"][1])
+        windows = counts.artist_windows_table(spark, places["b"][1])
+        return len(charts.commits()), rows_of(charts.read()), rows_of(windows.read())
 
-    spark.conf.unset(setting)
-    try:
-        Rehearsal(spark, awkward).replay(pages(page(1, 1)), landing.PAGES, F.col("page_seq"), job)
-        assert spark.conf.get(setting, None) is None
-    finally:
-        spark.conf.set(setting, tuned)
-    assert seen == [spark.sparkContext.defaultParallelism] * 2
+    whole, cut = results("whole"), results("cut", batch_bytes=1)
+    assert (whole[0], cut[0]) == (1, 3) and whole[1:] == cut[1:]
 
 
 def test_a_late_play_joins_two_sessions(spark, paths, deliver):
@@ -146,7 +146,7 @@ def test_alerts_open_grow_close_and_are_withdrawn(spark, paths, deliver):
         rows = [(0, who, at(clock), payload() if ok else "") for who, clock, ok in polls]
         responses = frame(schemas.FEED_PAYLOADS, rows)
         deliver(partial(notices.stream_alerts, spark), responses, landing.RESPONSES, stopping)
-        return rows_of(notices.alerts_table(spark, paths.target).read())
+        return rows_of(notices.alerts_table(spark, paths.target).read().drop("week"))
 
     assert poll(*((who, clock, False) for who in (1, 2) for clock in ("00:00", "03:00"))) == []
     assert poll((1, "06:00", False), (2, "06:00", False), stopping=True) == [

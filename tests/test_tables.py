@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.sources.history import History
-from earshot.sources.tables import DatedTable, KeyedTable, Table, unused_folders
+from earshot.sources.tables import DatedTable, KeyedTable, Table, shard, unused_folders
 from tests.builders import at, frame, history, rows_of
 
 PAIRS = "key string, rank int"
@@ -62,14 +62,38 @@ def test_dates_are_replaced_one_by_one(spark, paths):
     assert rows_of(table.read()) == [(days[0], 1), (days[1], 2)]
 
 
-@pytest.mark.parametrize("max_upserts", [2, 32])
-def test_upserts_insert_update_and_remove(spark, paths, max_upserts):
-    table = KeyedTable(spark, paths.target, PAIRS, ["key"], max_upserts=max_upserts)
-    table.replace(pairs(("a", 1), ("b", 1), (None, 1)))
-    table.upsert(pairs(("b", 2), ("c", 2), (None, 2)), "first")
-    table.upsert(pairs(("a", 0), ("c", 3)).withColumn("removed", F.col("key") == "a"), "second")
-    table.upsert(pairs(("b", 2), ("c", 2), (None, 2)), "first")
-    assert rows_of(table.read()) == [("b", 2), ("c", 3), (None, 2)]
+def test_upserts_insert_update_and_remove(spark, paths):
+    table = KeyedTable(spark, paths.target, f"{PAIRS}, shard int", ["key"], "shard")
+
+    def sharded(*rows):
+        return pairs(*rows).withColumn("shard", shard("key"))
+
+    table.rewrite(sharded(("a", 1), ("b", 1), (None, 1)))
+    table.upsert(sharded(("b", 2), ("c", 2), (None, 2)), "first")
+    table.upsert(sharded(("a", 0), ("c", 3)).withColumn("removed", F.col("key") == "a"), "second")
+    table.upsert(sharded(("b", 2), ("c", 2), (None, 2)), "first")
+    assert rows_of(table.read(), "key", "rank") == [("b", 2), ("c", 3), (None, 2)]
+
+
+def test_however_many_upserts_hit_one_date_no_other_is_written_again(spark, paths):
+    schema, days = f"{PAIRS}, day date", [date(2024, 1, 1), date(2024, 1, 2)]
+    table = KeyedTable(spark, paths.target, schema, ["key"], "day")
+    table.rewrite(frame(schema, [("a", 0, days[0]), ("b", 0, days[1])]))
+    for rank in range(1, 35):
+        table.upsert(frame(schema, [("b", rank, days[1])]))
+    assert rows_of(table.read()) == [("a", 0, days[0]), ("b", 34, days[1])]
+    assert len(list(Path(paths.target).glob("*/day=2024-01-01"))) == 1
+    assert unused_folders(spark, paths.target)[0].endswith("00000001-dates-/day=2024-01-02")
+
+
+def test_no_row_is_folded_twice(spark, paths):
+    table = Table(spark, paths.target, PAIRS)
+    for key in "ab":
+        for rank in (1, 2):
+            table.append(pairs((key, rank)))
+        table.fold()
+    folded = [rows_of(table.read([commit])) for commit in table.current()]
+    assert folded == [[("a", 1), ("a", 2)], [("b", 1), ("b", 2)]]
 
 
 def test_only_folders_that_nothing_needs_are_listed_as_unused(spark, paths):
