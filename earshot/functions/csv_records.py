@@ -1,4 +1,4 @@
-"""Strict splitting of RFC 4180 records.
+"""Strict splitting and writing of RFC 4180 records.
 
 Spark's own CSV parser mends stray and unclosed quotes. A log record that was cut short or glued
 to the next one must be recognised as damaged instead, so records are matched against the grammar.
@@ -18,6 +18,23 @@ def split_record(record: Column, width: int) -> Column:
     return F.when(record.rlike(whole), fields)
 
 
+def split_lines(text: Column, width: int) -> Column:
+    """The records of a text. Only one of ``width`` well-formed fields may span several lines."""
+    whole = ",".join([_FIELD] * width)
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"({whole}|[^\n]*?)\r?\n"), 1)
+
+
+def join_record(*values: Column) -> Column:
+    """A record of some values. Null is an empty field, and only fields that need it are quoted."""
+
+    def field(value: Column) -> Column:
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, values))
+
+
 def field_value(field: Column) -> Column:
     """The text of a field with its quoting undone. An empty field, quoted or not, is null."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import feed, log_records, marks, validation
-from earshot.operators.plays import readable, with_play_time
+from earshot.operators.joins import join_on
+from earshot.operators.plays import from_first_day_of, presence, with_play_time
 from earshot.schemas import PAGE, PLAY, TRACK
-from earshot.session import cached, checkpoint, stage
+from earshot.session import cached, stage
 from earshot.sources import landing
 from earshot.sources.archive import Appended, Archive
 from earshot.sources.csv_log import CsvLog, read_listener_files
-from earshot.sources.database import HistoryDatabase
+from earshot.sources.database import CONNECTIONS, DatabaseTable, HistoryDatabase
 from earshot.sources.history import History
 from earshot.sources.quarantine import (
     Quarantine,
@@ -131,20 +132,44 @@ def load_database(
     table: str,
     quarantine: str,
     properties: Mapping[str, str] | None = None,
+    readers: int = CONNECTIONS,
+    writers: int = CONNECTIONS,
 ) -> DataFrame:
     """Insert the new plays of each listener's newest page into a database table.
 
-    Returns the whole table afterwards.
+    ``readers`` and ``writers`` are numbers of connections. Returns the whole table afterwards.
     """
     spark = pages.sparkSession
-    database = HistoryDatabase(spark, url, table, properties)
-    stored = marks.latest_marks(with_play_time(database.read()))
+    database = HistoryDatabase(spark, url, table, properties, readers, writers)
     with cached(feed.timed_items(feed.newest_pages(pages))) as items:
         Quarantine(spark, quarantine).add(untimed_items(items))
-        database.append(checkpoint(marks.new_rows(items, stored)))
+        database.append(stage(marks.new_rows(items, database.marks())))
     return database.read()
 
 
+def sync_warehouse(
+    history: DataFrame,
+    url: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    readers: int = CONNECTIONS,
+    writers: int = CONNECTIONS,
+) -> Appended:
+    """Append to an archive in a database each history play that it lacks, and count them.
+
+    Only listeners who are archived there take part. No mark is used, so old gaps are filled too,
+    and a run after a stop appends just the rest.
+    """
+    warehouse = DatabaseTable(history.sparkSession, url, table, properties, readers, writers)
+    archived = stage(warehouse.read().toDF(*PLAY))
+    theirs = join_on(history, archived.select("listener_id").distinct(), ["listener_id"], "semi")
+    lacking = presence(stored=theirs, archived=archived).where(~F.col("archived"))
+    rows = stage(lacking.select(*PLAY).withColumnRenamed("play_time", "played_at"))
+    appended = Appended(warehouse.append(rows), rows)
+    log.info("wrote %d rows to %s", appended.rows_written, table)
+    return appended
+
+
 def load_archive(pages: DataFrame, table: str, quarantine: str) -> Appended:
     """Append the items from their listener's newest archived play on, and count them.
 
@@ -153,10 +178,11 @@ def load_archive(pages: DataFrame, table: str, quarantine: str) -> Appended:
     """
     spark = pages.sparkSession
     archive = Archive(spark, table)
-    archived = marks.latest_marks(with_play_time(archive.read()))
     with cached(feed.timed_items(pages.select(*PAGE, "items"))) as items:
         Quarantine(spark, quarantine).add(untimed_items(items))
-        new = marks.new_rows(items, archived, inclusive=True)
+        # A mark from before the whole batch admits everything, just as no mark does.
+        recent = from_first_day_of(with_play_time(archive.read()), items)
+        new = marks.new_rows(items, marks.latest_marks(recent), inclusive=True)
         appended = archive.append(new.withColumn("played_at", F.col("play_time")))
     log.info("wrote %d rows to %s", appended.rows_written, table)
     return appended
@@ -169,22 +195,18 @@ def read_log(raw_log: DataFrame, quarantine: str) -> DataFrame:
     return log_records.valid_records(parsed)
 
 
-def import_log(raw_log: DataFrame, target: str, quarantine: str) -> None:
-    """Start a CSV log from raw records.
-
-    Damaged ones go to the quarantine: in a file, an unclosed quote would swallow its neighbours.
-    """
-    CsvLog(raw_log.sparkSession, target).append(read_log(raw_log, quarantine), _IMPORT)
+def import_log(raw_log: DataFrame, target: str) -> None:
+    """Start a CSV log from raw records, all of them as they are. A log is imported once."""
+    CsvLog(raw_log.sparkSession, target).append(raw_log, _IMPORT)
 
 
-def import_log_files(spark: SparkSession, source: str, target: str, quarantine: str) -> None:
+def import_log_files(spark: SparkSession, source: str, target: str) -> None:
     """Start a CSV log from one four-field CSV file per listener.
 
-    ``source`` holds them as ``listener_id=<id>/<name>.csv``. Headers go to the quarantine.
+    ``source`` holds them as ``listener_id=<id>/<name>.csv``. Headers and damaged records are
+    kept, and passed over by every reader until the log is repaired.
     """
-    records = read_listener_files(spark, source)
-    Quarantine(spark, quarantine).add(untimed_rows(records, "log"))
-    CsvLog(spark, target).append(readable(records), _IMPORT)
+    import_log(read_listener_files(spark, source), target)
 
 
 def load_log(pages: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -194,10 +216,10 @@ def load_log(pages: DataFrame, target: str, quarantine: str) -> DataFrame:
     """
     spark = pages.sparkSession
     csv_log = CsvLog(spark, target)
-    tails = stage(marks.tail_marks(csv_log.records()))
+    tails = csv_log.tails()
     next_batch = tails.agg(F.coalesce(F.max("last_batch") + 1, F.lit(0))).scalar()
     with cached(feed.indexed_items(pages)) as items:
         Quarantine(spark, quarantine).add(untimed_items(items))
         batch = marks.new_rows(items, tails).withColumn("batch_id", next_batch)
-        commit = csv_log.append(batch.sortWithinPartitions("listener_id", "row_index"))
-    return csv_log.read([commit])
+        in_order = batch.sortWithinPartitions("listener_id", "row_index")
+        return csv_log.records([csv_log.append(log_records.raw_records(in_order))])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import evaluated_once
-from earshot.functions.csv_records import field_value, split_record
+from earshot.functions.csv_records import field_value, join_record, split_record
 from earshot.operators.plays import with_play_time
 from earshot.schemas import TRACK
 
-_FIELDS = ("row_index", *TRACK, "played_at")
+FIELDS = ("row_index", *TRACK, "played_at")
 _INDEX = r"\A\d{1,18}\z"
 
 
@@ -21,8 +21,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         .when(F.col("play_time").isNull(), "unreadable_time")
     )
     return (
-        raw.withColumn("fields", evaluated_once(split_record(F.col("csv_line"), len(_FIELDS))))
-        .withColumns({name: field_value(F.get("fields", at)) for at, name in enumerate(_FIELDS)})
+        raw.withColumn("fields", evaluated_once(split_record(F.col("csv_line"), len(FIELDS))))
+        .withColumns({name: field_value(F.get("fields", at)) for at, name in enumerate(FIELDS)})
         .withColumn("row_index", F.when(index.rlike(_INDEX), index.try_cast("bigint")))
         .transform(with_play_time)
         .withColumn("problem", problem)
@@ -33,9 +33,15 @@ def parse_records(raw: DataFrame) -> DataFrame:
 def valid_records(parsed: DataFrame) -> DataFrame:
     """The parsed records that have four fields, an index and a readable time."""
     sound = parsed.where(F.col("problem").isNull())
-    return sound.select("listener_id", "batch_id", *_FIELDS, "play_time")
+    return sound.select("listener_id", "batch_id", *FIELDS, "play_time")
 
 
 def damaged_records(parsed: DataFrame) -> DataFrame:
     """All other parsed records: headers and blank, cut, glued or untimed lines."""
     return parsed.where(F.col("problem").isNotNull())
+
+
+def raw_records(rows: DataFrame) -> DataFrame:
+    """The inverse of :func:`parse_records`: listener and batch, and the fields as ``csv_line``."""
+    line = join_record(*map(F.col, FIELDS))
+    return rows.select("listener_id", "batch_id", line.alias("csv_line"))

@@ -18,15 +18,18 @@ def latest_marks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("listener_id").agg(F.max("play_time").alias("mark"))
 
 
-def tail_time() -> Column:
-    """Aggregate log records to the time of the last one written, which need not be the latest."""
-    return F.max(F.struct("batch_id", "row_index", "play_time"))["play_time"]
+def last_record() -> Column:
+    """Aggregate parsed log records to the last valid one, whose time need not be the latest."""
+    valid = F.col("row_index").isNotNull() & F.col("play_time").isNotNull()
+    return F.max(F.when(valid, F.struct("batch_id", "row_index", "play_time")))
 
 
 def tail_marks(records: DataFrame) -> DataFrame:
-    """The time of each listener's last log record as ``mark``, and its batch as ``last_batch``."""
-    last_batch = F.max("batch_id").alias("last_batch")
-    return records.groupBy("listener_id").agg(tail_time().alias("mark"), last_batch)
+    """Each listener's ``last`` valid log record, its time as ``mark``, and their ``last_batch``."""
+    last, last_batch = last_record(), F.max("batch_id").alias("last_batch")
+    return records.groupBy("listener_id").agg(
+        last.alias("last"), last["play_time"].alias("mark"), last_batch
+    )
 
 
 def with_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Scratch copies of a snapshot's stores and feeds, for running jobs that write."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +13,7 @@ from earshot.session import is_single_process, scratch_folder
 from earshot.sources import snapshot
 from earshot.sources.archive import Archive
 from earshot.sources.landing import Landing
+from earshot.sources.tables import Table, unused_folders
 
 
 class Rehearsal:
@@ -27,6 +27,7 @@ class Rehearsal:
         self.target = f"{self.root}/target"
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/checkpoint"
+        self._copies: list[str] = []
 
     def copy_history(self) -> str:
         """Start the target as the snapshot's history, and return its location."""
@@ -45,6 +46,20 @@ class Rehearsal:
         archive.register(snapshot.location(self.folder, "play_archive"))
         return archive.name
 
+    def copy_table(self, name: str, rows: DataFrame) -> str:
+        """Start a table of this run with ``rows``, and return its location."""
+        table = Table(self.spark, f"{self.root}/{name}", rows.schema.toNullable().toDDL())
+        self._copies.append(f"{table.folder.path}/{table.append(rows).folder}")
+        return table.folder.path
+
+    def discard_superseded_copies(self) -> None:
+        """Delete the folders that :meth:`copy_table` wrote and a job has since replaced."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        for copy in self._copies:
+            if copy in unused_folders(self.spark, copy.rpartition("/")[0]):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(copy)
+                path.getFileSystem(settings).delete(path, True)
+
     def embedded_database(self) -> str:
         """The JDBC address of a new Derby database that lives inside this Spark process."""
         if not is_single_process(self.spark):
@@ -63,29 +78,11 @@ class Rehearsal:
         (middle,) = rows.agg(F.percentile_approx(order, 0.5, 100)).first()
         early = F.coalesce(order <= F.lit(middle), F.lit(True))
         places = {"source": self.source, "target": self.target, "checkpoint": self.checkpoint}
-        with _one_partition_per_local_core(self.spark):
-            for delivery in (early, ~early):
-                kind.land(rows.where(delivery), self.source)
-                job(**places, drain=True).awaitTermination()
+        for delivery in (early, ~early):
+            kind.land(rows.where(delivery), self.source)
+            job(**places, drain=True).awaitTermination()
 
     def _new_archive(self) -> Archive:
         catalog = self.spark.catalog
         database = f"{catalog.currentCatalog()}.{catalog.currentDatabase()}"
         return Archive(self.spark, f"{database}.rehearsal_archive_{uuid.uuid4().hex}")
-
-
-@contextmanager
-def _one_partition_per_local_core(spark: SparkSession) -> Iterator[None]:
-    """Spare a local session that never chose its shuffle partitions Spark's default of 200.
-
-    A stream keeps a state store per partition and cannot merge small ones as a batch query does.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if not is_single_process(spark) or spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

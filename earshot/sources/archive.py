@@ -1,35 +1,43 @@
 """The archive: a catalog table of plays whose ``played_at`` is a timestamp."""
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot import schemas
+from earshot.functions.times import week_start
+from earshot.session import stage
 from earshot.sources.files import Folder
 
+_WEEK = "play_week"
+
 
 class Appended(NamedTuple):
-    """What an append wrote: how many rows, and those rows as read back from the table's files."""
+    """What an append wrote: how many rows, and those rows."""
 
     rows_written: int
     rows: DataFrame
 
 
 class Archive:
-    """An unpartitioned Parquet table, addressed as ``catalog.database.table``."""
+    """A table of any catalog, addressed as ``catalog.database.table``.
+
+    If it has a ``play_week`` column, as those made by :meth:`create` do, it is partitioned by it,
+    and loads and charts read only recent weeks.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
 
     def create(self, rows: DataFrame, location: str) -> None:
-        """Register the table over a new folder that holds ``rows``."""
-        rows.write.saveAsTable(self.name, "parquet", path=self._uri(location))
+        """Register the table over a new Parquet folder that holds ``rows``, by week."""
+        writer = _by_week(rows).write.partitionBy(_WEEK)
+        writer.saveAsTable(self.name, "parquet", path=self._uri(location))
 
     def register(self, location: str) -> None:
-        """Register the table over Parquet files that exist already."""
+        """Register the table over unpartitioned Parquet files that exist already."""
         schema = StructType.fromDDL(schemas.PLAY_ARCHIVE)
         self.spark.catalog.createTable(self.name, self._uri(location), "parquet", schema)
 
@@ -38,28 +46,43 @@ class Archive:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> Appended:
-        """Insert rows. They are counted from the footers of the new files, not computed again."""
-        before = self.read()
-        old_files = set(before.inputFiles())
-        rows.select(*before.columns).write.insertInto(self.name)
-        new_files = [unquote(uri) for uri in set(self.read().inputFiles()) - old_files]
-        added = self.spark.read.schema(before.schema).parquet(*new_files)
-        return Appended(added.count(), added)
+        """Insert rows. They are computed once, beforehand, since they may depend on the table."""
+        new = stage(rows.select(*StructType.fromDDL(schemas.PLAY_ARCHIVE).names))
+        columns = self.read().columns
+        (_by_week(new) if _WEEK in columns else new).select(*columns).write.insertInto(self.name)
+        return Appended(new.count(), new)
 
     def replace(self, rows: DataFrame, location: str) -> None:
-        """Make ``rows`` the content, by writing a new folder and pointing the table at it.
+        """Make ``rows`` the content of a Parquet table, by pointing it at a new folder.
 
-        The switch is a single catalog update, so a stop leaves either the old or the new content.
-        The old files stay where they are.
+        The switch is one catalog update for the table, or for each of its weeks, so a stop leaves
+        each with either its old or its new rows. The old files stay where they are.
         """
-        columns = self.spark.catalog.listColumns(self.name)
-        if any(column.isPartition or column.isBucket for column in columns):
-            raise ValueError(f"{self.name} is partitioned or bucketed and cannot be moved whole")
-        rows.write.parquet(location)
-        quoted = self._uri(location).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESC EXTENDED {self.name}").collect()}
+        if details.get("Provider", "").lower() != "parquet" or "Num Buckets" in details:
+            raise ValueError(f"{self.name} is not a plain Parquet table and cannot be moved")
+        folder = Folder(self.spark, location)
+        if "# Partition Information" not in details:
+            rows.write.parquet(location)
+            self._move("", location)
+        elif _WEEK in details:
+            _by_week(rows).write.partitionBy(_WEEK).parquet(location)
+            for (week,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+                folder.make_folder(week)
+                self._move(f"PARTITION ({_WEEK} = '{week.split('=')[1]}')", f"{folder.path}/{week}")
+            self._move("", location)
+        else:
+            raise ValueError(f"{self.name} is not partitioned by {_WEEK} and cannot be moved")
         self.spark.catalog.refreshTable(self.name)
 
+    def _move(self, part: str, location: str) -> None:
+        quoted = self._uri(location).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.name} {part} SET LOCATION '{quoted}'")
+
     def _uri(self, location: str) -> str:
         """The catalog would take a relative path as relative to its warehouse."""
         return Folder(self.spark, location).qualified()
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_WEEK, week_start("played_at")).hint("rebalance", _WEEK)

@@ -5,17 +5,27 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.plays import readable, with_play_time
+from earshot import schemas
+from earshot.functions.csv_records import split_lines
+from earshot.operators.log_records import FIELDS, parse_records, valid_records
+from earshot.operators.marks import tail_marks
+from earshot.operators.ordered import earlier
+from earshot.sources import landing
 from earshot.sources.tables import Commit, Table
 
-_RECORD = "row_index bigint, song_name string, artist_name string, played_at string"
+_TAILS = (
+    "listener_id bigint, last struct<batch_id: bigint, row_index: bigint, play_time: timestamp>,"
+    " mark timestamp, last_batch bigint"
+)
+_ENDS_IN_A_TIME = r',"?\d{4}-\d\d-\d\dT[\d:.+\-Z]+"?\r?\z'
 
 
 class CsvLog(Table):
-    """Headerless UTF-8 CSV files of ``index,song,artist,time,listener,batch``.
+    """Records of ``index,song,artist,time``, each as it was written, damaged or not.
 
-    Listener and batch are fields and not folders, since a folder per listener would mean
-    millions of tiny files. CSV cannot tell an empty name from a missing one: both read as null.
+    They are kept in headerless UTF-8 CSV files, as one quoted field after their listener and
+    batch. A folder per listener would mean millions of tiny files, and a bare record with an
+    unclosed quote would swallow its neighbours.
     """
 
     file_format = "csv"
@@ -26,6 +36,8 @@ class CsvLog(Table):
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A missing record is told from a blank one.
+        "nullValue": r"\N",
         # Titles may hold line breaks. Any other separator makes Spark rewrite those.
         "multiLine": "true",
         "lineSep": "\n",
@@ -34,22 +46,49 @@ class CsvLog(Table):
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_RECORD}, listener_id bigint, batch_id bigint")
+        super().__init__(spark, path, schemas.PLAY_LOG)
+        self._tails = Table(spark, f"{path}/_tails", _TAILS)
 
     def records(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The records that have an index and a readable time, with their ``play_time``."""
-        timed = with_play_time(self.read(commits))
-        return readable(timed).where(F.col("row_index").isNotNull())
+        """The fields of the valid records. An empty name reads as a missing one."""
+        return valid_records(parse_records(self.read(commits)))
+
+    def tails(self) -> DataFrame:
+        """The :func:`tail_marks` of the log. Only commits since the last call are parsed."""
+
+        def update(known: DataFrame, newer: list[Commit]) -> DataFrame:
+            # A tail stands for two records: the last valid one, and any one of the last batch.
+            valid = known.select("listener_id", "last.*")
+            latest = known.select("listener_id", "last_batch", F.lit(None), F.lit(None))
+            parsed = parse_records(self.read(newer)).select(*valid.columns)
+            return tail_marks(parsed.union(valid).union(latest))
+
+        return self._summary(self._tails, update)
+
+
+def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records from a :class:`CsvLog`, or from plain Parquet files."""
+    csv_log = CsvLog(spark, path)
+    return csv_log.read() if csv_log.commits() else landing.RAW_LOG.read(spark, path)
 
 
 def read_listener_files(spark: SparkSession, path: str) -> DataFrame:
-    """Timed records from logs kept as one file per listener: ``listener_id=<id>/<name>.csv``.
+    """Raw records from logs kept as one file per listener: ``listener_id=<id>/<name>.csv``.
 
-    Such a file holds only ``index,song,artist,time``. Its order is all that says which record
-    came last, so each record becomes a batch of its own, numbered in that order.
+    A damaged record ends with its line, so it costs only itself. A file's order is all that says
+    which record came last, so every line that ends in a time closes a batch.
     """
-    schema = f"{_RECORD}, listener_id bigint"
-    # Files from other tools may end their lines in any way, so the ending is detected.
-    options = {name: value for name, value in CsvLog.options.items() if name != "lineSep"}
-    records = spark.read.options(**options).csv(path, schema)
-    return with_play_time(records.withColumn("batch_id", F.monotonically_increasing_id()))
+    lines = spark.read.schema("value string, listener_id bigint").text(path, lineSep="\n")
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    closed = F.count_if(F.col("value").rlike(_ENDS_IN_A_TIME))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    records = F.explode(split_lines(F.col("text"), len(FIELDS))).alias("csv_line")
+    return (
+        lines.withColumn("place", place)
+        .withColumn("batch_id", closed.over(earlier(["listener_id"], ["place"])))
+        .groupBy("listener_id", "batch_id")
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .select("listener_id", "batch_id", records)
+    )

@@ -11,15 +11,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from earshot import schemas
+from earshot.analytics import audits
 from earshot.jobs import loads
+from earshot.operators.log_records import damaged_records, parse_records
+from earshot.plans import audits as audit_plans
+from earshot.plans import loads as load_plans
 from earshot.plans.rehearsal import Rehearsal
 from earshot.sources import landing, snapshot
 from earshot.sources.archive import Archive
-from earshot.sources.csv_log import CsvLog
-from earshot.sources.database import HistoryDatabase
+from earshot.sources.csv_log import CsvLog, read_raw_log
+from earshot.sources.database import DatabaseTable, HistoryDatabase
 from earshot.sources.history import History
 from earshot.sources.quarantine import Quarantine
-from tests.awkward import SONGS
+from tests.awkward import BAD_RECORDS, SONGS
 from tests.builders import (
     at,
     clocks_of,
@@ -144,6 +148,7 @@ def test_a_database_load_is_all_or_nothing(paths, database):
 
 def test_tasks_that_commit_twice_do_not_double_database_rows(database, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [True]
+    database.marks()
 
     def write_and_repeat(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
@@ -173,33 +178,106 @@ def test_valid_and_quarantined_log_records_add_up(spark, awkward, paths, quarant
     assert set_aside.exceptAll(raw).isEmpty()
 
 
-def test_a_log_load_adds_a_batch_that_any_csv_reader_can_read(spark, paths, with_stops):
-    old = frame(schemas.PLAY_LOG, [(1, 40, f"3,Old,Ash,{text('10:00')}")])
-    loads.import_log(old, paths.target, paths.quarantine)
+def test_a_log_load_adds_four_field_records_and_leaves_old_ones(spark, paths, with_stops):
+    old = [(1, 40, f'3,"Old",Ash,{text("10:00")}'), *((1, 50, line) for line in BAD_RECORDS)]
+    loads.import_log(frame(schemas.PLAY_LOG, old), paths.target)
     polled = pages(page(1, 1, *(item("11:00", song) for song in reversed(SONGS)), "10:00"))
     with_stops(lambda: loads.load_log(polled, paths.target, paths.quarantine))
+    csv_log = CsvLog(spark, paths.target)
+    imported, appended = csv_log.commits()
+    assert rows_of(csv_log.read([imported])) == rows_of(frame(schemas.PLAY_LOG, old))
     records = []
-    for commit in CsvLog(spark, paths.target).commits():
-        for path in Path(paths.target, commit.folder).glob("*.csv"):
-            with path.open(encoding="utf-8", newline="") as file:
-                records += csv.reader(file)
+    for path in Path(paths.target, appended.folder).glob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += [(who, batch, *csv.reader([line])) for who, batch, line in csv.reader(file)]
     assert records == [
-        ["3", "Old", "Ash", text("10:00"), "1", "40"],
-        *([str(n), song or "", "Ash", text("11:00"), "1", "41"] for n, song in enumerate(SONGS, 1)),
+        ("1", "51", [str(n), song or "", "Ash", text("11:00")]) for n, song in enumerate(SONGS, 1)
     ]
-
-
-def test_listeners_own_files_are_continued_from_their_last_line(spark, paths, quarantine):
-    files = {
-        1: f',song,artist,time\n7,"a\nb",Ash,{text("12:00")}\n0,Rain,Ash,{text("10:00")}\n',
-        2: f"0,Rain,Ash,{text('12:00')}\r\n",
-    }
+    no_archive = frame(schemas.PLAY_ARCHIVE, [])
+    found = audits.store_marks(history(), no_archive, read_raw_log(spark, paths.target))
+    assert clocks_of(found, "log_tail") == ["11:00"]
+
+
+def test_tails_follow_the_log_without_rereading_it(spark, paths, monkeypatch):
+    csv_log = CsvLog(spark, paths.target)
+    csv_log.append(frame(schemas.PLAY_LOG, [(who, 1, f"0,,,{text('12:00')}") for who in (1, 2)]))
+    csv_log.tails()
+    newest = csv_log.append(frame(schemas.PLAY_LOG, [(1, 2, f"0,,,{text('10:00')}"), (2, 2, "")]))
+    scanned, read = [], csv_log.read
+    monkeypatch.setattr(csv_log, "read", lambda commits: scanned.extend(commits) or read(commits))
+    tails = rows_of(csv_log.tails(), "listener_id", "mark", "last_batch")
+    assert tails == [(1, at("10:00"), 2), (2, at("12:00"), 2)] and scanned == [newest]
+
+
+def test_listeners_own_files_are_continued_and_a_cut_record_costs_only_itself(spark, paths):
+    noon, damaged = text("12:00"), [",song,artist,time", '3,"cut', ""]
+    damaged += [f"x,Rain,Ash,{noon}", f"4,Rain,Ash,more,{noon}"]
+    lines = [*damaged[:2], f"5,Fog,Ash,{noon}", f'6,"a\nb",Ash,{noon}', *damaged[2:]]
+    files = {1: "\n".join([*lines, f"0,Rain,Ash,{text('10:00')}"]), 2: f"0,Rain,Ash,{noon}\r\n"}
     for listener, content in files.items():
         own_folder = Path(paths.source, f"listener_id={listener}")
         own_folder.mkdir(parents=True)
         (own_folder / "plays.csv").write_bytes(content.encode())
-    loads.import_log_files(spark, paths.source, paths.target, paths.quarantine)
-    assert values_of(CsvLog(spark, paths.target).read(), "song_name") == ["Rain", "Rain", "a\nb"]
+    loads.import_log_files(spark, paths.source, paths.target)
+    csv_log = CsvLog(spark, paths.target)
+    assert values_of(csv_log.records(), "song_name") == ["Fog", "Rain", "Rain", "a\nb"]
+    assert values_of(damaged_records(parse_records(csv_log.read())), "csv_line") == sorted(damaged)
     polled = pages(page(1, 1, "11:00"), page(2, 1, "11:00"))
     assert values_of(loads.load_log(polled, paths.target, paths.quarantine), "listener_id") == [1]
-    assert quarantine.read().count() == 1
+
+
+def test_the_preview_counts_what_the_three_loads_then_append(spark, awkward):
+    polled = snapshot.pages(spark, awkward)
+    assert polled.count() > polled.distinct().count()
+    preview = audit_plans.load_preview(spark, awkward)
+    for column, load in {
+        "to_history": load_plans.incremental_ingest,
+        "to_archive": load_plans.archive_ingest,
+        "to_log": load_plans.csv_log_ingest,
+    }.items():
+        appended = rows_of(load(spark, awkward).groupBy("listener_id").count())
+        assert appended == rows_of(preview.where(f"{column} > 0"), "listener_id", column)
+
+
+def test_an_archive_in_another_catalog_reports_its_rows(spark, awkward, paths):
+    catalog = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    url = Rehearsal(spark, awkward).embedded_database()
+    spark.conf.set("spark.sql.catalog.remote", catalog)
+    spark.conf.set("spark.sql.catalog.remote.url", url)
+    old = frame(schemas.PLAY_ARCHIVE, [(1, "Rain", "Ash", at("10:00"))])
+    DatabaseTable(spark, url, "APP.PLAYED").create(old)
+    polled = pages(page(1, 1, "11:00", "10:00", "09:00"))
+    assert loads.load_archive(polled, "remote.APP.PLAYED", paths.quarantine).rows_written == 2
+    assert spark.table("remote.APP.PLAYED").count() == 3
+
+
+def test_a_second_database_load_does_not_fetch_the_history(paths, database, monkeypatch):
+    loads.load_database(pages(page(2, 1, "11:00")), database.url, database.table, paths.quarantine)
+    monkeypatch.setattr(database, "read", lambda: pytest.fail("the history was fetched"))
+    database.append(history((2, "New", "Ash", "12:00")))
+    assert rows_of(database.marks()) == [(1, at("10:00")), (2, at("12:00"))]
+
+
+def test_ranges_of_listeners_commit_on_their_own_and_with_their_marks(spark, database):
+    database.execute('ALTER TABLE played ADD CHECK (LENGTH("SONG_NAME") < 10)')
+    small = HistoryDatabase(spark, database.url, database.table, readers=2, commit_rows=2)
+    rows = [(who, "Rain", "Ash", clock) for who in (1, 5, 9) for clock in ("11:00", "12:00")]
+    with pytest.raises(Exception, match="check constraint"):
+        small.append(history(*rows[:-1], (9, "A refused title", "Ash", "12:00")))
+    assert values_of(small.read(), "listener_id") == [1, 1, 1, 5, 5]
+    assert rows_of(small.marks()) == [(1, at("12:00")), (5, at("12:00"))]
+    assert small.read().rdd.getNumPartitions() == 2
+
+
+def test_a_warehouse_gains_only_what_it_lacks_and_only_once(spark, awkward):
+    warehouse = DatabaseTable(spark, Rehearsal(spark, awkward).embedded_database(), "music.played")
+    archived = [(1, None, "Ash", at("10:00")), (2, "", "", None)]
+    warehouse.create(frame(schemas.PLAY_ARCHIVE, archived))
+    stored = history(
+        *((who, None, "Ash", "10:00") for who in (1, 2, 2, 3)),
+        (1, "Renamed", "Ash", "10:00"),
+        (1, "Rain", "Ash", "never"),
+    )
+    first, second = (loads.sync_warehouse(stored, warehouse.url, warehouse.table) for _ in range(2))
+    assert rows_of(first.rows, "listener_id", "song_name") == [(1, "Renamed"), (2, None)]
+    assert (first.rows_written, second.rows_written, warehouse.read().count()) == (2, 0, 4)

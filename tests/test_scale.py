@@ -12,14 +12,15 @@ from earshot import session
 from earshot.jobs import reports
 from earshot.operators import feed, marks
 from earshot.operators.ordered import slice_by_quantile, with_previous_play
-from earshot.operators.plays import number_plays
+from earshot.operators.plays import from_first_day_of, number_plays, with_play_time
 from earshot.operators.sessions import SESSION_GAP
 from earshot.plans import listeners, music
 from earshot.plans import reports as report_plans
-from earshot.schemas import TRACK
+from earshot.schemas import PLAY_ARCHIVE, TRACK
+from earshot.sources.archive import Archive
 from earshot.sources.history import History
 from earshot.streaming import runner
-from tests.builders import history
+from tests.builders import at, frame, history
 
 ROWS = 120_000
 
@@ -99,6 +100,25 @@ def test_a_hot_listener_is_split_in_ordered_calculations(lopsided):
     assert largest_share(with_previous_play(lopsided, TRACK, SESSION_GAP)) < 0.2
 
 
+def test_a_listener_whose_plays_crowd_into_one_hour_is_split_too(lopsided):
+    squeezed = F.timestamp_micros(F.unix_seconds("play_time") * 400)
+    crowded = lopsided.withColumn("play_time", squeezed)
+    assert largest_share(number_plays(crowded, "place")) < 0.3
+    assert largest_share(with_previous_play(crowded, TRACK, SESSION_GAP)) < 0.3
+
+
+def test_an_archive_is_loaded_and_charted_from_its_recent_weeks_only(spark, paths):
+    archive = Archive(spark, "spark_catalog.default.weekly_archive")
+    archive.create(frame(PLAY_ARCHIVE, [(1, "Rain", "Ash", at("10:00"))]), paths.target)
+    batch = history((1, "Rain", "Ash", "2024-08-15T09:00:00Z"))
+    for rows in (
+        from_first_day_of(with_play_time(archive.read()), batch),
+        reports.archive_chart(spark, archive.name, "songs", date(2024, 8, 22)),
+    ):
+        assert re.search(r"PartitionFilters: \[[^\]]*play_week#\d+ > 2024-08-08", plan_of(rows))
+        assert rows.count() == 1
+
+
 def test_the_weekly_chart_filters_in_the_scan_and_limits_before_the_shuffle(spark, sample):
     plan = plan_of(report_plans.weekly_top_songs(spark, sample))
     assert "GreaterThanOrEqual(played_at,2024-01-22)" in plan
