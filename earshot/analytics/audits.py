@@ -6,18 +6,31 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions import evaluated_once
 from earshot.functions.mail import usable_address
 from earshot.functions.names import blank_to_null
+from earshot.functions.responses import parse_any_object
 from earshot.functions.times import HOUR, moment, slot_start, time_slot
 from earshot.operators import feed, marks
-from earshot.operators.joins import join_on
+from earshot.operators.joins import join_on, union_all
+from earshot.operators.log_records import parse_records
 from earshot.operators.ordered import slice_by_quantile
-from earshot.operators.plays import on_dates_of, presence, readable, with_play_date
+from earshot.operators.plays import on_dates_of, presence, readable, with_play_date, with_play_time
 from earshot.schemas import PAGE, PLAY, TRACK
-from earshot.session import checkpoint
+from earshot.session import checkpoint, stage
 
 FULL_PAGE = 20
 
+# The first character of each kind of JSON value but a number.
+_JSON_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+
 
 def duplicate_keys(history: DataFrame) -> DataFrame:
     """The (listener, time text) keys that more than one row has.
@@ -34,20 +47,20 @@ def duplicate_keys(history: DataFrame) -> DataFrame:
     )
 
 
-def store_marks(history: DataFrame, archive: DataFrame, parsed_log: DataFrame) -> DataFrame:
+def store_marks(history: DataFrame, archive: DataFrame, raw_log: DataFrame) -> DataFrame:
     """How far each store holds each listener's plays.
 
     A ``log_tail`` before ``log_latest`` means that the next load will write some plays again.
     """
-    sound = F.col("problem").isNull()
-    masked = {name: F.when(sound, F.col(name)) for name in ("batch_id", "row_index", "play_time")}
+    valid_time = F.when(F.col("problem").isNull(), F.col("play_time"))
     log_marks = (
-        parsed_log.withColumns(masked)
+        parse_records(raw_log)
         .groupBy("listener_id")
-        .agg(marks.tail_time().alias("log_tail"), F.max("play_time").alias("log_latest"))
+        .agg(marks.last_record()["play_time"], F.max(valid_time))
+        .toDF("listener_id", "log_tail", "log_latest")
     )
     history_marks = marks.latest_marks(history).withColumnRenamed("mark", "history_mark")
-    archive_marks = marks.latest_marks(archive).withColumnRenamed("mark", "archive_mark")
+    archive_marks = marks.latest_marks(with_play_time(archive)).toDF("listener_id", "archive_mark")
     return history_marks.join(archive_marks, "listener_id", "full").join(
         log_marks, "listener_id", "full"
     )
@@ -93,19 +106,34 @@ def poll_gaps(pages: DataFrame, full_page: int = FULL_PAGE) -> DataFrame:
 
 
 def poll_interval_loss(
-    plays: DataFrame, intervals: Sequence[int] = (1, 2, 3, 6, 12, 24), page_size: int = FULL_PAGE
+    plays: DataFrame,
+    pages: DataFrame,
+    intervals: Sequence[int] = (1, 2, 3, 6, 12, 24),
+    page_size: int = FULL_PAGE,
 ) -> DataFrame:
-    """For each polling interval in hours, how many plays would fall off the end of a page.
+    """For each polling interval in hours, how many plays would fall off the end of the pages.
 
-    The history already lacks what real polls missed, so these are lower bounds.
+    An account with several devices is answered with several pages a poll. How many is its average
+    in ``pages``, and one if it is not there. The history already lacks what real polls missed, and
+    devices are taken to be equally busy, so these are lower bounds.
     """
-    missed = F.greatest(F.col("plays") - page_size, F.lit(0))
-    return (
+    poll = time_slot("fetched_at", feed.POLL_INTERVAL).alias("poll")
+    devices = (
+        pages.groupBy("listener_id", poll)
+        .agg(F.count_distinct("page_seq").alias("pages"))
+        .groupBy("listener_id")
+        .agg(F.floor(F.avg("pages") + 0.5).alias("pages"))
+    )
+    missed = F.greatest(F.col("plays") - page_size * F.coalesce("pages", F.lit(1)), F.lit(0))
+    polls = (
         plays.groupBy("listener_id", time_slot("play_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("plays"))
         .withColumn("interval_hours", F.explode(F.lit(list(intervals))))
         .groupBy("interval_hours", "listener_id", F.floor(F.col("hour") / F.col("interval_hours")))
         .agg(F.sum("plays").alias("plays"))
+    )
+    return (
+        join_on(polls, devices, ["listener_id"], "left")
         .groupBy("interval_hours")
         .agg(
             F.count("*").alias("useful_polls"),
@@ -120,18 +148,22 @@ def poll_interval_loss(
 def load_preview(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """How many of each listener's polled items the next load would append to each store.
 
-    ``stored`` is :func:`store_marks`. Repeated deliveries of a page count once.
+    ``stored`` is :func:`store_marks`. The history and the archive take every delivery of a page,
+    and the log takes each page once.
     """
     time = F.col("play_time")
-    to_archive = marks.passes(time, F.col("archive_mark"), inclusive=True)
-    items = readable(feed.timed_items(pages)).select(*PAGE, "pos", "play_time").distinct()
+
+    def delivered_beyond(mark: str, inclusive: bool = False) -> Column:
+        return F.sum(marks.passes(time, F.col(mark), inclusive).cast("int") * F.col("count"))
+
+    items = readable(feed.timed_items(pages)).groupBy(*PAGE, "pos", "play_time").count()
     return (
         marks.with_mark(items, stored)
         .groupBy("listener_id")
         .agg(
-            F.count("*").alias("readable_items"),
-            F.count_if(marks.passes(time, F.col("history_mark"))).alias("to_history"),
-            F.count_if(to_archive).alias("to_archive"),
+            F.sum("count").alias("readable_items"),
+            delivered_beyond("history_mark").alias("to_history"),
+            delivered_beyond("archive_mark", inclusive=True).alias("to_archive"),
             F.count_if(marks.passes(time, F.col("log_tail"))).alias("to_log"),
         )
     )
@@ -169,6 +201,39 @@ def feed_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def field_profile(responses: DataFrame) -> DataFrame:
+    """Every ``path`` and ``json_type`` in the responses that are JSON objects, with its dates.
+
+    A path looks like ``$.items[].track.name``. The values are unfolded one level at a time, for as
+    deep as they go, so fields that no schema declares show up like the others.
+    """
+    response, opens = ["payload_id", "fetched_at"], F.col("json_type").isin("object", "array")
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    first = F.substring(F.to_json("value"), 1, 1)
+    json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
+    root = evaluated_once(parse_any_object(F.col("payload"))).alias("value")
+    values = responses.select(*response, F.lit("$").alias("path"), root).dropna(subset="value")
+    levels = []
+    while not levels or not levels[-1].where(opens).isEmpty():
+        typed = values.withColumn("json_type", json_type)
+        inside = F.when(opens, F.col("value")).alias("inside")
+        levels.append(stage(typed.select(*response, "path", "json_type", inside)))
+        members = responses.sparkSession.tvf.variant_explode(F.col("inside").outer())
+        unfolded = levels[-1].lateralJoin(members)
+        values = unfolded.select(*response, F.concat("path", step).alias("path"), "value")
+    return (
+        union_all(levels)
+        .groupBy("path", "json_type")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("payload_id").alias("responses"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
+    )
+
+
 def quality_profile(history: DataFrame, now: datetime) -> DataFrame:
     """Count each listener's stored rows with missing names, bad or future times, or repeats."""
 

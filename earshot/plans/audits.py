@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics import audits
-from earshot.operators.log_records import parse_records
 from earshot.operators.plays import with_play_time
 from earshot.plans.dates import NOW
 from earshot.sources import snapshot
@@ -20,8 +19,8 @@ def store_marks(spark: SparkSession, folder: str) -> DataFrame:
     """How far each listener's history, archive and CSV log have been loaded."""
     return audits.store_marks(
         snapshot.history(spark, folder),
-        with_play_time(snapshot.archive(spark, folder)),
-        parse_records(snapshot.raw_log(spark, folder)),
+        snapshot.archive(spark, folder),
+        snapshot.raw_log(spark, folder),
     )
 
 
@@ -40,6 +39,11 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return audits.feed_health(snapshot.responses(spark, folder))
 
 
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type in the raw responses, to notice when the service changes them."""
+    return audits.field_profile(snapshot.responses(spark, folder))
+
+
 def history_quality_profile(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Each listener's stored rows with missing names, bad or future times, and repeats."""
     return audits.quality_profile(snapshot.history(spark, folder), now)
@@ -57,8 +61,8 @@ def load_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def poll_interval_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """How many plays a page of twenty would miss at each of several polling intervals."""
-    return audits.poll_interval_loss(snapshot.plays(spark, folder))
+    """How many plays pages of twenty would miss at each of several polling intervals."""
+    return audits.poll_interval_loss(snapshot.plays(spark, folder), snapshot.pages(spark, folder))
 
 
 def address_problems(spark: SparkSession, folder: str) -> DataFrame:
