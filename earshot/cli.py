@@ -15,13 +15,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.analytics import audits
 from earshot.functions.times import today
-from earshot.jobs import loads, reports, summaries, upkeep
+from earshot.jobs import loads, reports, retention, summaries, upkeep
 from earshot.operators import charts, feed, validation
 from earshot.operators.plays import with_play_time
 from earshot.plans.index import all_plans
 from earshot.session import build_session
 from earshot.sources import landing
+from earshot.sources.csv_log import read_raw_log
 from earshot.sources.database import HistoryDatabase
 from earshot.sources.history import read_history
 from earshot.sources.tables import unused_folders
@@ -39,11 +41,13 @@ JOBS = {
     "load-database": loads.load_database,
     "load-archive": loads.load_archive,
     "load-log": loads.load_log,
+    "sync-warehouse": loads.sync_warehouse,
     "outbox": reports.write_outbox,
     "load-and-report": reports.load_and_report,
     "rebuild-charts": reports.rebuild_weekly_charts,
     "canonical": upkeep.write_canonical,
     "export-log": upkeep.export_log,
+    "repair-log": upkeep.repair_log,
     "compact-history": upkeep.compact_history,
     "compact-archive": upkeep.compact_archive,
     "consolidate": upkeep.consolidate,
@@ -51,6 +55,11 @@ JOBS = {
     "merge-refetched": upkeep.merge_refetched,
     "start-daily-counts": upkeep.start_daily_counts,
     "merge-daily-counts": upkeep.merge_daily_counts,
+    "update-tracks": upkeep.update_tracks,
+    "expire": retention.expire_history,
+    "forget": retention.forget_listeners,
+    "forget-in-archive": retention.forget_in_archive,
+    "forget-in-database": retention.forget_in_database,
     "reach-summaries": summaries.write_reach_summaries,
     "key-filter": summaries.write_key_filter,
     "embeddings": summaries.write_embeddings,
@@ -72,6 +81,8 @@ QUESTIONS = {
     "lookback": feed.recent_items,
     "cursors": feed.cursors,
     "backfill-day": feed.items_covering,
+    "marks": audits.store_marks,
+    "feed-fields": audits.field_profile,
     "unused-folders": unused_folders,
 }
 
@@ -82,14 +93,15 @@ _INPUTS = {
     "pages": "a folder of JSON pages",
     "refetched": "a folder of JSON pages",
     "responses": "a Parquet folder of raw responses",
-    "raw_log": "a Parquet folder of raw log records",
+    "raw_log": "a CSV log, or a Parquet folder of raw log records",
+    "requests": "a Parquet folder of erasure requests",
     "recipients": "a Parquet folder of addresses",
 }
 _LANDINGS = {
     "pages": landing.PAGES,
     "refetched": landing.PAGES,
     "responses": landing.RESPONSES,
-    "raw_log": landing.RAW_LOG,
+    "requests": landing.ERASURE_REQUESTS,
     "recipients": landing.RECIPIENTS,
 }
 # For each parameter type, how its text is read and how the help shows it.
@@ -151,6 +163,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         parser.add_argument(
             flag,
             type=convert,
+            nargs="+" if typing.get_origin(parameter.annotation) is list else None,
             metavar=metavar,
             required=not has_default and name not in clock,
             default=parameter.default if has_default else clock.get(name),
@@ -184,6 +197,8 @@ def _read(
 ) -> DataFrame:
     if name in _LANDINGS:
         return _LANDINGS[name].read(spark, location)
+    if name == "raw_log":
+        return read_raw_log(spark, location)
     if name == "archive":
         return spark.table(location)
     if location.startswith("jdbc:"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.names import blank_to_null, nulls_last
 from earshot.functions.times import utc_text
-from earshot.operators import feed, log_records
+from earshot.operators import feed, log_records, tracks
 from earshot.operators.joins import join_on
 from earshot.operators.plays import (
     distinct_plays,
@@ -20,12 +20,12 @@ from earshot.operators.plays import (
     with_play_time,
 )
 from earshot.schemas import DATED_PLAYS, PLAY, STORED_PLAYS, TRACK
-from earshot.session import cached, checkpoint
+from earshot.session import cached, checkpoint, stage
 from earshot.sources.archive import Archive
 from earshot.sources.csv_log import CsvLog
 from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine, damaged_log_records, untimed_rows
-from earshot.sources.tables import KeyedTable, Table
+from earshot.sources.tables import KeyedTable, Table, shard
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +46,21 @@ def consolidated_table(spark: SparkSession, path: str) -> Table:
 
 def keyed_plays_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with one play per listener and instant."""
-    return KeyedTable(spark, path, STORED_PLAYS, _MOMENT, "play_week")
+    return KeyedTable(spark, path, DATED_PLAYS, _MOMENT, "play_date")
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of plays per listener, date and artist."""
     schema = "listener_id bigint, play_date date, artist_name string, plays bigint, added bigint"
-    return KeyedTable(spark, path, schema, _COUNT_GROUP)
+    return KeyedTable(spark, path, schema, _COUNT_GROUP, "play_date")
+
+
+def tracks_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of tracks. Each fact has the time it was seen, so that later ones can win."""
+    facts = ("{} struct<seen: timestamp, value: {}>".format(*x) for x in tracks.FACTS.items())
+    schema = f"song_name string, artist_name string, {', '.join(facts)}"
+    times = "first_seen timestamp, last_seen timestamp"
+    return KeyedTable(spark, path, f"{schema}, {times}, shard int", TRACK, "shard")
 
 
 def write_canonical(history: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -71,28 +79,37 @@ def write_canonical(history: DataFrame, target: str, quarantine: str) -> DataFra
 
 def export_log(history: DataFrame, target: str) -> DataFrame:
     """Write the history's distinct plays as a fresh CSV log, one batch in time order."""
-    numbered = number_plays(distinct_plays(history), "row_index")
-    csv_log = CsvLog(history.sparkSession, target)
-    csv_log.replace(
-        numbered.withColumns({"played_at": utc_text("play_time"), "batch_id": F.lit(0)})
-    )
-    return csv_log.read()
+    plays = distinct_plays(history).withColumn("played_at", utc_text("play_time"))
+    return _replace_log(CsvLog(history.sparkSession, target), plays).records()
+
+
+def repair_log(spark: SparkSession, target: str, quarantine: str) -> DataFrame:
+    """Rewrite a CSV log as one batch of its distinct plays in time order.
+
+    Each listener's last record then holds their latest time. Headers and damaged records go to the
+    quarantine. Returns the raw records with their ``row_index``.
+    """
+    csv_log = CsvLog(spark, target)
+    with cached(log_records.parse_records(csv_log.read())) as parsed:
+        Quarantine(spark, quarantine).add(damaged_log_records(parsed))
+        first_text = F.min("played_at").alias("played_at")
+        _replace_log(csv_log, log_records.valid_records(parsed).groupBy(*PLAY).agg(first_text))
+    return log_records.parse_records(csv_log.read()).select("listener_id", "row_index", "csv_line")
 
 
 def compact_history(spark: SparkSession, target: str) -> None:
-    """Rewrite the history's many small commits as one, with the same rows.
+    """Rewrite the history's loads since the last compaction as one commit, with the same rows.
 
     Loads add eight commits a day, and every reader has to list them all.
     """
-    history = History(spark, target)
-    if len(history.current()) > 1:
-        history.replace(history.read())
+    History(spark, target).fold()
 
 
 def compact_archive(spark: SparkSession, table: str, location: str) -> int:
     """Move the archive to a new location without its repeats, and count the rows removed.
 
-    The new files are ordered by time, so that a weekly report can skip nearly all of them.
+    An archive without weekly partitions is ordered by time, so that a weekly report can skip
+    nearly all of its files too.
     """
     archive = Archive(spark, table)
     rows_before = archive.read().count()
@@ -132,14 +149,14 @@ def start_keyed_plays(history: DataFrame, target: str, quarantine: str) -> None:
     """Fill a keyed table from the history. Where plays share a key, the first by name stays."""
     spark = history.sparkSession
     Quarantine(spark, quarantine).add(untimed_rows(history, "history"))
-    keyed_plays_table(spark, target).replace(_first_per_moment(history, *nulls_last(*TRACK)))
+    keyed_plays_table(spark, target).rewrite(_first_per_moment(history, *nulls_last(*TRACK)))
 
 
 def merge_refetched(refetched: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Upsert refetched plays by listener and instant: fill gaps and take corrected names.
 
     The newest page wins, and a missing name never erases a stored one. Only the dates that the
-    pages touch are read and only changed rows are written. Returns the whole table, with the
+    pages touch are read, and only those that change are written. Returns the whole table, with the
     ``action`` that this run took on each row.
     """
     spark = refetched.sparkSession
@@ -157,7 +174,7 @@ def merge_refetched(refetched: DataFrame, target: str, quarantine: str) -> DataF
 def start_daily_counts(history: DataFrame, target: str) -> None:
     """Fill the table of daily counts from the history."""
     counts = _daily_counts(presence(stored=history))
-    daily_counts_table(history.sparkSession, target).replace(counts)
+    daily_counts_table(history.sparkSession, target).rewrite(counts)
 
 
 def merge_daily_counts(pages: DataFrame, history: DataFrame, target: str) -> DataFrame:
@@ -182,10 +199,28 @@ def merge_daily_counts(pages: DataFrame, history: DataFrame, target: str) -> Dat
     return table.read()
 
 
+def update_tracks(responses: DataFrame, target: str) -> DataFrame:
+    """Insert the tracks that raw responses show, and update the known ones with later facts.
+
+    The order of runs does not matter, and neither do repeats. Returns the whole table.
+    """
+    table = tracks_table(responses.sparkSession, target)
+    shown = stage(tracks.combine(tracks.sightings(responses)))
+    known = table.read().drop("shard").join(shown, list(TRACK), "semi")
+    table.upsert(tracks.combine(known.unionByName(shown)).withColumn("shard", shard(*TRACK)))
+    return tracks.plain_facts(table.read().drop("shard"))
+
+
 def _first_per_moment(rows: DataFrame, *order: Column | str) -> DataFrame:
     """One dated play per listener and instant: the first by ``order``, which holds both names."""
     firsts = readable(rows).groupBy(*_MOMENT).agg(F.min(F.struct(*order)).alias("first"))
-    return with_calendar(firsts.select(*_MOMENT, *(f"first.{name}" for name in TRACK)))
+    return with_play_date(firsts.select(*_MOMENT, *(f"first.{name}" for name in TRACK)))
+
+
+def _replace_log(csv_log: CsvLog, plays: DataFrame) -> CsvLog:
+    numbered = number_plays(plays, "row_index").withColumn("batch_id", F.lit(0))
+    csv_log.rewrite(log_records.raw_records(numbered))
+    return csv_log
 
 
 def _name_changes(offered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.analytics import habits, listeners
+from earshot.operators import tracks
 from earshot.plans.dates import AS_OF
 from earshot.sources import snapshot
 
@@ -57,3 +58,9 @@ def repeat_runs(spark: SparkSession, folder: str) -> DataFrame:
 def play_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts and days with more plays in an hour than one person could hear."""
     return habits.bursts(snapshot.plays(spark, folder))
+
+
+def weekly_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each listener had music playing in each week, by the responses' durations."""
+    catalog = tracks.combine(tracks.sightings(snapshot.responses(spark, folder)))
+    return habits.listening_time(snapshot.plays(spark, folder), tracks.plain_facts(catalog))

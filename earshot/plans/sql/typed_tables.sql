@@ -25,6 +25,25 @@ response_texts AS (
         FROM responses
     )
 ),
+sightings AS (
+    SELECT fetched_at, item ->> '$.track.name' AS song_name,
+           item ->> '$.track.artists[0].name' AS artist_name,
+           nullif(try_cast(regexp_extract(item ->> '$.track.duration_ms', '^\d+$') AS BIGINT), 0) AS duration_ms,
+           item ->> '$.track.album.name' AS album_name,
+           try_cast(item ->> '$.track.explicit' AS BOOLEAN) AS is_explicit
+    FROM (SELECT fetched_at, unnest(items) AS item FROM responses)
+),
+tracks AS (
+    SELECT song_name, artist_name,
+           any_value(duration_ms ORDER BY fetched_at DESC, duration_ms DESC) AS duration_ms,
+           any_value(album_name ORDER BY fetched_at DESC, album_name DESC) AS album_name,
+           any_value(is_explicit ORDER BY fetched_at DESC, is_explicit DESC) AS is_explicit,
+           make_timestamp(epoch_us(min(fetched_at))) AS first_seen,
+           make_timestamp(epoch_us(max(fetched_at))) AS last_seen
+    FROM sightings
+    WHERE song_name IS NOT NULL AND artist_name IS NOT NULL
+    GROUP BY song_name, artist_name
+),
 log_texts AS (
     SELECT listener_id, batch_id, fields[1] AS row_index, fields[2] AS song_name,
            fields[3] AS artist_name, fields[4] AS played_at

@@ -1,11 +1,17 @@
-"""Rewriting, merging and exporting the stores."""
+"""Rewriting, merging, exporting and clearing the stores."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earshot.jobs import upkeep
+from earshot.jobs import loads, retention, upkeep
+from earshot.operators.plays import with_play_date
+from earshot.plans.dates import AS_OF
 from earshot.plans.rehearsal import Rehearsal
 from earshot.schemas import TRACK
 from earshot.sources import snapshot
+from earshot.sources.quarantine import untimed_rows
 
 
 def canonical_plays_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +61,48 @@ def upsert_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     history = snapshot.history(spark, folder)
     upkeep.start_daily_counts(history, target)
     return upkeep.merge_daily_counts(snapshot.pages(spark, folder), history, target)
+
+
+def repair_csv_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the CSV log as sound records in time order, so that the last is a true mark."""
+    run = Rehearsal(spark, folder)
+    loads.import_log(snapshot.raw_log(spark, folder), run.target)
+    return upkeep.repair_log(spark, run.target, run.quarantine)
+
+
+def track_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each track's duration, album and explicit flag, as the raw responses last gave them."""
+    return upkeep.update_tracks(snapshot.responses(spark, folder), Rehearsal(spark, folder).target)
+
+
+def expire_history(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, days: int = retention.KEPT_DAYS
+) -> DataFrame:
+    """Fold the plays older than ``days`` into monthly counts, without moving any mark."""
+    run = Rehearsal(spark, folder)
+    return retention.expire_history(spark, run.copy_history(), f"{run.root}/summary", as_of, days)
+
+
+def forget_listener(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the accounts that asked to be forgotten from copies of all stores, with a receipt.
+
+    The distinct plays, the daily counts and the quarantine are derived first and cleared too.
+    """
+    run, plays = Rehearsal(spark, folder), snapshot.plays(spark, folder)
+    days = with_play_date(plays).groupBy("listener_id", "play_date", "artist_name")
+    contents = {
+        "play_history": snapshot.stored_history(spark, folder),
+        "play_archive": snapshot.archive(spark, folder),
+        "play_log": snapshot.raw_log(spark, folder),
+        "feed_pages": snapshot.pages(spark, folder),
+        "backfill_pages": snapshot.refetched_pages(spark, folder),
+        "feed_payloads": snapshot.responses(spark, folder),
+        "recipients": snapshot.recipients(spark, folder),
+        "plays": plays,
+        "daily_counts": days.agg(F.count("*").alias("plays")),
+        "quarantine": untimed_rows(snapshot.history(spark, folder), "history"),
+    }
+    stores = [run.copy_table(name, rows) for name, rows in contents.items()]
+    receipt = retention.forget_listeners(snapshot.erasure_requests(spark, folder), stores)
+    run.discard_superseded_copies()
+    return receipt.withColumn("store", F.substring_index("store", "/", -1))

@@ -45,6 +45,7 @@ BAD_RECORDS = [
 BAD_PAYLOADS = [
     *(None, "", " ", "null", "<html></html>", '{"items":null}', '{"items":{}}', '[{"items":[]}]'),
     *('{"items":[]} more', '{"items":[]}}', '{"items":[]},{}'),
+    *('{"items":[]},{"_end":true}] junk', '{"items":[]},{"_end":"0"}] junk'),
     *("{'items':[]}", '{"items":[],"a":"cu'),
     *('{"error":{"status":401}}', '{"error":{}}', '{"error":"text"}', '{"error":{"status":401,'),
 ]
@@ -65,6 +66,8 @@ _TYPES = {
     "batch_id": pa.int64(),
     "page_seq": pa.int64(),
     "payload_id": pa.int64(),
+    "request_id": pa.int64(),
+    "requested_at": pa.timestamp("us", "UTC"),
     "fetched_at": pa.timestamp("us", "UTC"),
     "items": pa.list_(pa.struct({"track": _TRACK, "played_at": pa.string()})),
 }
@@ -76,6 +79,7 @@ _COLUMNS = {
     "backfill_pages": "listener_id page_seq items",
     "feed_payloads": "payload_id listener_id fetched_at payload",
     "recipients": "listener_id recipient",
+    "erasure_requests": "request_id listener_id requested_at",
 }
 
 
@@ -114,9 +118,20 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> None:
         ),
         feed_payloads=maker.payloads(maker.pages(recent, [0, 1, 2, 3])),
         recipients=[(who, addresses[who // 3 % 6]) for who in range(-6, 20)],
+        erasure_requests=[(n, who, None) for n, who in enumerate([SHARED_ACCOUNT, 5, 5, 99, None])],
     )
 
 
+def _with_facts(item: dict | None, number: int) -> dict | None:
+    """An item as a raw response shows it, with facts that vary from one sighting to the next."""
+    facts = {
+        "duration_ms": [200_000, 420_500, None, 0, -5, 1.5, 90_000][number % 7],
+        "album": [{"name": "Dusk"}, {"name": "dawn"}, {"name": None}, None, {}][number % 5],
+        "explicit": [True, False, None][number % 3],
+    }
+    return item | {"track": item["track"] | facts} if item and item["track"] else item
+
+
 class _Maker(random.Random):
     def mostly(self, value, others: list, rate: float = 0.04):
         return self.choice(others) if self.random() < rate else value
@@ -181,7 +196,8 @@ class _Maker(random.Random):
     def payloads(self, pages: list[tuple]) -> list[tuple]:
         rows = []
         for who, _, fetched, items in self.copies(pages):
-            body = {"next": {"items": 1}, "items": items}
+            shown = items and [_with_facts(entry, len(rows) + at) for at, entry in enumerate(items)]
+            body = {"next": {"items": 1, "a.b é": [[], [0.5, None], {}]}, "items": shown}
             escaped, indent = self.random() < 0.5, self.choice([None, 1])
             written = json.dumps(body, ensure_ascii=escaped, indent=indent)
             rows.append((len(rows), who, fetched, self.mostly(written, BAD_PAYLOADS, 0.5)))

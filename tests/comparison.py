@@ -14,6 +14,7 @@ TABLES = (
     "backfill_pages",
     "feed_payloads",
     "recipients",
+    "erasure_requests",
 )
 
 

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from earshot import schemas
-from earshot.jobs import upkeep
+from earshot.jobs import loads, upkeep
 from earshot.sources.archive import Archive
+from earshot.sources.csv_log import CsvLog
 from earshot.sources.history import History
 from earshot.sources.quarantine import Quarantine
-from tests.builders import at, frame, history, item, page, pages, rows_of, text, values_of
+from tests.builders import at, frame, history, item, page, pages, payload, rows_of, text, values_of
 
 DAY = date(2024, 8, 22)
 MONDAY = date(2024, 8, 19)
@@ -42,12 +43,14 @@ def test_compaction_loses_nothing_if_it_stops_and_is_idempotent(spark, paths, mo
     archive = Archive(spark, "spark_catalog.default.compacted_archive")
     archive.create(frame(schemas.PLAY_ARCHIVE, distinct * 2), paths.target)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(spark, "sql", lambda statement: 1 / 0)
+        patch.setattr(Archive, "_move", lambda *_: 1 / 0)
         upkeep.compact_archive(spark, archive.name, f"{paths.other}-stopped")
     assert archive.read().count() == 6
     assert upkeep.compact_archive(spark, archive.name, f"{paths.other}'s first") == 3
     assert upkeep.compact_archive(spark, archive.name, f"{paths.other}-second") == 0
-    assert rows_of(archive.read()) == distinct
+    assert rows_of(archive.read().drop("play_week")) == distinct
+    archive.append(frame(schemas.PLAY_ARCHIVE, [distinct[0], (2, "", "", at("2024-09-02T00:00Z"))]))
+    assert values_of(archive.read(), "play_week") == [*[MONDAY] * 3, date(2024, 9, 2), None]
 
 
 def test_consolidation_names_the_store_of_each_unusable_row(spark, paths):
@@ -96,3 +99,36 @@ def test_daily_counts_take_late_and_overlapping_pages_once(spark, paths, with_st
     for _ in range(2):
         counts = merge("08:00", item("07:00", "Fog", None))
         assert counts == [(1, DAY, "Ash", 3, 2), (1, DAY, None, 1, 1), untouched]
+
+
+def test_a_repaired_log_ends_in_its_latest_play_and_takes_later_loads(spark, paths, with_stops):
+    early, late = text("10:00"), text("12:00")
+    lines = [f'0,"Rain",Ash,{late}', f'1,"a,""b""",,{early}', f"2,Rain,Ash,{late[:19]}Z", '9,"cut']
+    raw = [(1, 7, line) for line in [*lines, f"3,,,{early}"]]
+    loads.import_log(frame(schemas.PLAY_LOG, raw), paths.target)
+    assert values_of(CsvLog(spark, paths.target).tails(), "mark") == [at("10:00")]
+
+    def repair():
+        return values_of(upkeep.repair_log(spark, paths.target, paths.quarantine), "csv_line")
+
+    expected = [f'0,"a,""b""",,{early}', f"1,,,{early}", f"2,Rain,Ash,{late}"]
+    assert with_stops(repair) == repair() == expected
+    assert rows_of(Quarantine(spark, paths.quarantine).read(), "batch_id", "record") == [raw[3][1:]]
+    loaded = loads.load_log(pages(page(1, 1, "13:00", "11:00")), paths.target, paths.quarantine)
+    assert rows_of(loaded, "batch_id", "play_time") == [(1, at("13:00"))]
+
+
+def test_each_fact_of_a_track_is_its_latest_in_whatever_order_runs_come(spark, paths, with_stops):
+    def update(clock, song="Rain", **facts):
+        body = payload({"track": item(None, song)["track"] | facts})
+        responses = frame(schemas.FEED_PAYLOADS, [(1, 1, at(clock), body)])
+        return rows_of(upkeep.update_tracks(responses, paths.target))
+
+    with_stops(lambda: update("11:00", duration_ms=200, explicit=True))
+    update("12:00", duration_ms=0, album={"name": None})
+    update("10:00", duration_ms=900, album={"name": "Dusk"})
+    update("11:00", duration_ms=150, explicit=False)
+    assert update("09:00", "Fog") == [
+        ("Fog", "Ash", None, None, None, at("09:00"), at("09:00")),
+        ("Rain", "Ash", 200, "Dusk", True, at("10:00"), at("12:00")),
+    ]
