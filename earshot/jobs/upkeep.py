@@ -20,12 +20,12 @@ from earshot.operators.plays import (
     with_play_time,
 )
 from earshot.schemas import DATED_PLAYS, PLAY, STORED_PLAYS, TRACK
-from earshot.session import cached, checkpoint, stage
+from earshot.session import cached, checkpoint
 from earshot.sources.archive import Archive
 from earshot.sources.csv_log import CsvLog
 from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine, damaged_log_records, untimed_rows
-from earshot.sources.tables import KeyedTable, Table, shard
+from earshot.sources.tables import KeyedTable, MergedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +55,12 @@ def daily_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, _COUNT_GROUP, "play_date")
 
 
-def tracks_table(spark: SparkSession, path: str) -> KeyedTable:
+def tracks_table(spark: SparkSession, path: str) -> MergedTable:
     """The table of tracks. Each fact has the time it was seen, so that later ones can win."""
     facts = ("{} struct<seen: timestamp, value: {}>".format(*x) for x in tracks.FACTS.items())
     schema = f"song_name string, artist_name string, {', '.join(facts)}"
     times = "first_seen timestamp, last_seen timestamp"
-    return KeyedTable(spark, path, f"{schema}, {times}, shard int", TRACK, "shard")
+    return MergedTable(spark, path, f"{schema}, {times}", tracks.combine)
 
 
 def write_canonical(history: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -205,10 +205,8 @@ def update_tracks(responses: DataFrame, target: str) -> DataFrame:
     The order of runs does not matter, and neither do repeats. Returns the whole table.
     """
     table = tracks_table(responses.sparkSession, target)
-    shown = stage(tracks.combine(tracks.sightings(responses)))
-    known = table.read().drop("shard").join(shown, list(TRACK), "semi")
-    table.upsert(tracks.combine(known.unionByName(shown)).withColumn("shard", shard(*TRACK)))
-    return tracks.plain_facts(table.read().drop("shard"))
+    table.update(tracks.combine(tracks.sightings(responses)))
+    return tracks.plain_facts(table.read())
 
 
 def _first_per_moment(rows: DataFrame, *order: Column | str) -> DataFrame:

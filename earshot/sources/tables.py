@@ -16,7 +16,7 @@ label already, the write is skipped and that commit is returned, which makes rep
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,6 @@ _APPEND = "append"
 _REPLACE = "replace"
 _FOLD = "fold"
 _DATES = "dates"
-_SHARDS = 16
 
 
 class Commit(NamedTuple):
@@ -149,6 +148,31 @@ class Table(_Commits):
         return saved.read()
 
 
+class MergedTable(Table):
+    """A table without dates whose updates ``merge`` combines, in any order and however often.
+
+    Updates are appended. They are merged on disk once they outnumber the other rows, so over time
+    an update costs about what it holds.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema)
+        self._merge = merge
+
+    def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
+        """The merged content of the table, or of the given commits."""
+        return self._merge(super().read(commits))
+
+    def update(self, rows: DataFrame, label: str = "") -> None:
+        """Merge ``rows`` into the content."""
+        self.append(rows, label)
+        base, *updates = self.current()
+        if updates and super().read(updates).count() > super().read([base]).count():
+            self.rewrite(self.read())
+
+
 class DatedTable(_Commits):
     """A table partitioned by a date, in which each date is replaced on its own."""
 
@@ -169,10 +193,7 @@ class DatedTable(_Commits):
 
 
 class KeyedTable(DatedTable):
-    """A table with one row per key. An upsert rewrites the partitions it touches and no others.
-
-    Rows that have no date are partitioned by :func:`shard` instead.
-    """
+    """A table with one row per key. An upsert rewrites the dates it touches and no others."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition: str
@@ -183,8 +204,8 @@ class KeyedTable(DatedTable):
     def upsert(self, changes: DataFrame, label: str = "") -> None:
         """Put ``changes`` in the place of the rows with their keys.
 
-        A change whose ``removed`` is true only deletes; a row that moves to another partition
-        needs one for the partition that it leaves.
+        A change whose ``removed`` is true only deletes; a row that moves to another date needs
+        one for the date that it leaves.
         """
         if self._labelled(label):
             return
@@ -197,11 +218,6 @@ class KeyedTable(DatedTable):
         self.replace_dates(kept.union(put.select(*self.columns)), touched, label)
 
 
-def shard(*key: str) -> Column:
-    """A partition number for the rows of a :class:`KeyedTable` that have no date."""
-    return F.pmod(F.xxhash64(*key), F.lit(_SHARDS)).cast("int")
-
-
 def unused_folders(spark: SparkSession, target: str) -> list[str]:
     """List the folders of a table and its side tables that are safe to delete.
 

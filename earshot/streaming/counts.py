@@ -14,20 +14,25 @@ from earshot.functions.times import DAY, slot_start, utc_date, within
 from earshot.operators import charts, feed
 from earshot.operators.joins import join_on
 from earshot.operators.plays import WEEK_DAYS, from_day, from_first_day_of, with_known_artist
+from earshot.operators.ranking import first_of_each
 from earshot.schemas import PLAY
 from earshot.session import stage
 from earshot.sources import landing
 from earshot.sources.history import PlaySet
-from earshot.sources.tables import KeyedTable, shard
+from earshot.sources.tables import KeyedTable, MergedTable
 from earshot.streaming.runner import start
 
 _WINDOW = ["window_start", "artist_name"]
 
 
-def live_charts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each listener's charts of one week, keyed by rank."""
-    schema = "listener_id bigint, chart string, rank int, name string, total bigint, shard int"
-    return KeyedTable(spark, path, schema, ["listener_id", "chart", "rank"], "shard")
+def live_charts_table(spark: SparkSession, path: str) -> MergedTable:
+    """Each listener's charts of one week. Totals only grow, so a rank's best entry is its last."""
+
+    def best_of_each_rank(entries: DataFrame) -> DataFrame:
+        return first_of_each(entries, ["listener_id", "chart", "rank"], [F.desc("total"), "name"])
+
+    schema = "listener_id bigint, chart string, rank int, name string, total bigint"
+    return MergedTable(spark, path, schema, best_of_each_rank)
 
 
 def artist_windows_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -56,8 +61,7 @@ def stream_charts(
     def store(items: DataFrame, label: str) -> None:
         touched = stage(seen.add(items, label).select("listener_id").distinct())
         theirs = join_on(seen.read(), touched, ["listener_id"], "semi")
-        recounted = charts.both_charts(theirs, length)
-        table.upsert(recounted.withColumn("shard", shard("listener_id")), label)
+        table.update(charts.both_charts(theirs, length), label)
 
     items = feed.timed_items(landing.PAGES.stream(spark, source, batch_bytes))
     of_the_week = from_day(items, as_of - timedelta(days=WEEK_DAYS))

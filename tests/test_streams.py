@@ -1,16 +1,19 @@
 """Streams batch by batch: what is stored in between, and that stops and restarts do no harm."""
 
+import re
 import time
 from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.jobs.loads import import_history
 from earshot.sources import landing
 from earshot.sources.history import History, PlaySet
 from earshot.sources.quarantine import Quarantine
+from earshot.sources.tables import Table
 from earshot.streaming import counts, loads, notices, sessions
 from tests.builders import at, clocks_of, frame, history, item, page, pages, payload, rows_of
 
@@ -107,7 +110,7 @@ def test_counts_do_not_depend_on_the_batch_size(spark, paths):
         counts.stream_windows(spark, *places["b"], drain=True, **limit).awaitTermination()
         charts = counts.live_charts_table(spark, places["a"][1])
         windows = counts.artist_windows_table(spark, places["b"][1])
-        return len(charts.commits()), rows_of(charts.read()), rows_of(windows.read())
+        return len(windows.commits()), rows_of(charts.read()), rows_of(windows.read())
 
     whole, cut = results("whole"), results("cut", batch_bytes=1)
     assert (whole[0], cut[0]) == (1, 3) and whole[1:] == cut[1:]
@@ -141,6 +144,21 @@ def test_a_first_listen_is_announced_once(spark, paths, deliver):
     ]
 
 
+def test_a_small_batch_meets_the_stored_rows_without_shuffling_them(spark, deliver, monkeypatch):
+    plans, append = [], Table.append
+
+    def noting_the_plan(table, rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(table, rows, label)
+
+    monkeypatch.setattr(Table, "append", noting_the_plan)
+    artist = F.sha2(F.col("id").cast("string"), 256).alias("artist_name")
+    known = spark.range(300_000).select(F.col("id").alias("listener_id"), artist)
+    deliver(partial(notices.stream_new_artists, known), pages(page(1, 1, "12:00")))
+    below_the_join = re.search(r"BroadcastHashJoin .* LeftSemi((?s:.*?))FileScan", plans[-1])
+    assert "Exchange" not in below_the_join[1]
+
+
 def test_alerts_open_grow_close_and_are_withdrawn(spark, paths, deliver):
     def poll(*polls, stopping=False):
         rows = [(0, who, at(clock), payload() if ok else "") for who, clock, ok in polls]

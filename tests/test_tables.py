@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.sources.history import History
-from earshot.sources.tables import DatedTable, KeyedTable, Table, shard, unused_folders
+from earshot.sources.tables import DatedTable, KeyedTable, MergedTable, Table, unused_folders
 from tests.builders import at, frame, history, rows_of
 
 PAIRS = "key string, rank int"
@@ -63,18 +63,30 @@ def test_dates_are_replaced_one_by_one(spark, paths):
 
 
 def test_upserts_insert_update_and_remove(spark, paths):
-    table = KeyedTable(spark, paths.target, f"{PAIRS}, shard int", ["key"], "shard")
+    table = KeyedTable(spark, paths.target, f"{PAIRS}, day date", ["key"], "day")
 
-    def sharded(*rows):
-        return pairs(*rows).withColumn("shard", shard("key"))
+    def dated(*rows):
+        return pairs(*rows).withColumn("day", F.lit(date(2024, 1, 1)))
 
-    table.rewrite(sharded(("a", 1), ("b", 1), (None, 1)))
-    table.upsert(sharded(("b", 2), ("c", 2), (None, 2)), "first")
-    table.upsert(sharded(("a", 0), ("c", 3)).withColumn("removed", F.col("key") == "a"), "second")
-    table.upsert(sharded(("b", 2), ("c", 2), (None, 2)), "first")
+    table.rewrite(dated(("a", 1), ("b", 1), (None, 1)))
+    table.upsert(dated(("b", 2), ("c", 2), (None, 2)), "first")
+    table.upsert(dated(("a", 0), ("c", 3)).withColumn("removed", F.col("key") == "a"), "second")
+    table.upsert(dated(("b", 2), ("c", 2), (None, 2)), "first")
     assert rows_of(table.read(), "key", "rank") == [("b", 2), ("c", 3), (None, 2)]
 
 
+def test_updates_are_merged_on_disk_only_once_they_outnumber_the_rest(spark, paths):
+    def highest(rows):
+        return rows.groupBy("key").agg(F.max("rank").alias("rank"))
+
+    table, commits = MergedTable(spark, paths.target, PAIRS, highest), []
+    table.update(pairs(("a", 0), ("b", 0)))
+    for rank in (1, 3, 2):
+        table.update(pairs(("a", rank)))
+        commits.append(len(table.current()))
+    assert commits == [2, 3, 1] and rows_of(table.read()) == [("a", 3), ("b", 0)]
+
+
 def test_however_many_upserts_hit_one_date_no_other_is_written_again(spark, paths):
     schema, days = f"{PAIRS}, day date", [date(2024, 1, 1), date(2024, 1, 2)]
     table = KeyedTable(spark, paths.target, schema, ["key"], "day")
