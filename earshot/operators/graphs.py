@@ -64,19 +64,20 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 def distances(start: DataFrame, members: DataFrame) -> DataFrame:
     """The ``hops`` to each node reachable from ``start``, and ``via``, its first nearer neighbour.
 
-    A hop goes into a group and out to its members. A node's neighbours are at most one hop nearer
-    than it is, so each step needs to remember only the last two rings.
+    A hop goes into a group and out to its members. A group is entered only once, so each step
+    passes on the members of the others alone, and the work shrinks as the search spreads.
     """
     via = F.lit(None).cast(start.schema["node"].dataType).alias("via")
-    nearest = F.min(F.struct("hops", "via")).alias("nearest")
-    rings = [stage(start.select("node", F.lit(0).alias("hops"), via))]
+    rings, waiting = [stage(start.select("node", F.lit(0).alias("hops"), via))], members
     while not rings[-1].isEmpty():
-        hops = F.lit(len(rings))
-        frontier = join_on(members, rings[-1].select("node"), ["node"])
+        frontier = join_on(waiting, rings[-1].select("node"), ["node"], "semi")
         entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
-        reached = join_on(members, entered, ["group"]).select("node", hops, "via")
-        known = union_all(rings[-2:]).union(reached).groupBy("node").agg(nearest)
-        rings.append(stage(known.select("node", "nearest.*").where(F.col("hops") == hops)))
+        marked = stage(join_on(waiting, entered, ["group"], "left"))
+        # A nearer node's groups have all been entered before, so only the last ring can turn up.
+        reached = marked.dropna(subset="via").groupBy("node").agg(F.min("via").alias("via"))
+        ring = reached.join(rings[-1], "node", "anti")
+        rings.append(stage(ring.select("node", F.lit(len(rings)).alias("hops"), "via")))
+        waiting = marked.where(F.col("via").isNull()).drop("via")
     return union_all(rings)
 
 

@@ -56,12 +56,13 @@ def with_running_mark(pages: DataFrame, marks: DataFrame) -> DataFrame:
     """The distinct pages, each with the ``mark`` it would meet if they were loaded one by one.
 
     A load leaves the mark at the latest time it was offered, whether it appended it or not. So
-    the sequence of loads is a running maximum, and no page has to wait for the one before.
+    the sequence of loads is a running maximum, and no page has to wait for the one before. It is
+    taken over the pages' keys, so their items are shuffled only once.
     """
-    latest = pages.select(*PAGE, "items", F.array_max(feed.item_times()).alias("latest"))
+    latest = pages.select(*PAGE, F.array_max(feed.item_times()).alias("latest"))
     running = feed.EARLIER_PAGES.max_before(feed.ordered_pages(latest), F.col("latest"), "polled")
-    marked = with_mark(running, marks).withColumn("mark", F.greatest("mark", "polled"))
-    return marked.select(*PAGE, "items", "mark")
+    marked = with_mark(running, marks).select(*PAGE, F.greatest("mark", "polled").alias("mark"))
+    return feed.distinct_pages(pages.select(*PAGE, "items")).join(marked, list(PAGE))
 
 
 def ledger(marked_pages: DataFrame) -> DataFrame:
