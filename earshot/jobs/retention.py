@@ -19,7 +19,7 @@ from earshot.schemas import PLAY, TRACK
 from earshot.session import stage
 from earshot.sources.archive import Archive
 from earshot.sources.csv_log import CsvLog
-from earshot.sources.database import HistoryDatabase
+from earshot.sources.database import DatabaseTable, HistoryDatabase
 from earshot.sources.files import Folder
 from earshot.sources.history import History
 from earshot.sources.tables import DatedTable, Table, open_table, unused_folders
@@ -68,8 +68,10 @@ def forget_in_database(
     requests: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Delete the requested listeners from a database table and its marks, and give a receipt."""
-    database = HistoryDatabase(requests.sparkSession, url, table, properties)
-    forgotten = _forgotten(requests)
+    address, forgotten = (requests.sparkSession, url, table, properties), _forgotten(requests)
+    database = DatabaseTable(*address)
+    if ("played_at", "string") in database.read().dtypes:
+        database = HistoryDatabase(*address)
     return _erase(table, database.read, lambda rows: database.remove(forgotten), forgotten)
 
 
