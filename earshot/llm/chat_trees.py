@@ -25,7 +25,9 @@ from earshot.llm.arrays import offsets_of
 from earshot.llm.bpe import BytePairCodec
 from earshot.llm.chat_template import MARKS, ROLE_MARK, TRAINED_ROLE, TURN_MARKS, escape, unescape
 from earshot.llm.tasks import share, whole_text
-from earshot.session import task_count
+from earshot.operators.joins import join_on
+from earshot.operators.ordered import SlicedWindow, earlier, slice_by_quantile
+from earshot.session import stage, task_count
 
 TREES = (
     "input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,"
@@ -56,8 +58,8 @@ def format_trees(
     columns are ignored. ``codec`` comes from :func:`chat_codec`.
 
     A tree has at most ``tree_tokens`` tokens and conversations, unless one conversation alone is
-    longer. One of over ``part_bytes`` is cut between turns into ``part``s, which do not attend to
-    each other. Nothing is dropped.
+    longer. One of over ``part_bytes`` is cut between turns into parts that do not attend to each
+    other; ``part`` is 0 for the first and rises. Nothing is dropped.
     """
     shared, schema = share(codec), to_arrow_schema(StructType.fromDDL(TREES))
 
@@ -157,23 +159,47 @@ def _in_tree_order(turns: DataFrame, part_bytes: int) -> DataFrame:
         F.make_valid_utf8("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     size = F.octet_length("text") + F.zeroifnull(F.octet_length("role")) + _TURN_BYTES
+    sized = rows.withColumn("size", size)
+    placed = join_on(sized, _stretches(sized, part_bytes), ["conv_id", "turn"], "left")
+    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    offset = F.zeroifnull(F.sum("size").over(earlier(["conv_id", "stretch"], order)))
     turn = F.struct("offset", escape("role").alias("role"), escape("text").alias("text"))
     path = F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"]))
     key = ["path", "conv_id", "part"]
     return (
-        rows.withColumn("offset", F.sum(size).over(so_far) - size)
-        .groupBy("conv_id", F.floor(F.col("offset") / part_bytes).alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(size).alias("size"))
-        .withColumn("path", path)
+        placed.withColumn("offset", offset)
+        .groupBy("conv_id", "stretch", F.floor(F.col("offset") / part_bytes))
+        .agg(
+            (F.zeroifnull("stretch") + F.min("offset")).alias("part"),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.sum("size").alias("size"),
+        )
+        .select("conv_id", "part", "turns", "size", path.alias("path"))
         .repartitionByRange(task_count(turns.sparkSession), *key)
         .sortWithinPartitions(*key)
         .drop("path")
     )
 
 
+def _stretches(sized: DataFrame, part_bytes: int) -> DataFrame:
+    """For each turn number of an overlong conversation, the byte at which its ``stretch`` starts.
+
+    This is worked out from sizes alone, so that no task has to sort such a conversation's texts.
+    """
+    size = F.sum("size").alias("size")
+    turns = stage(sized.groupBy("conv_id", "turn").agg(size))
+    overlong = turns.groupBy("conv_id").agg(size).where(F.col("size") > part_bytes)
+    place = F.coalesce(F.col("turn").cast("double"), F.lit(2.0**64))
+    theirs = join_on(turns, overlong, ["conv_id"], "semi").withColumns(
+        {"conversation": F.struct("conv_id"), "place": place}
+    )
+    in_order = SlicedWindow(["conversation"], ["place", "turn"])
+    placed = in_order.sum_before(slice_by_quantile(stage(theirs), "place"), F.col("size"), "before")
+    together = Window.partitionBy("conv_id", F.floor(F.col("before") / part_bytes))
+    return stage(placed.select("conv_id", "turn", F.min("before").over(together).alias("stretch")))
+
+
 def _tokenised(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[tuple]:
     """Each conversation's id, part and turns, as their tokens and whether they are trained on."""
     for batch in batches:

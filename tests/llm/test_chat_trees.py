@@ -6,7 +6,7 @@ import pytest
 
 from earshot.llm.bpe import tokenizer_file
 from earshot.llm.chat_template import MARKS, escape, unescape
-from earshot.llm.chat_trees import chat_codec, format_trees, read_back
+from earshot.llm.chat_trees import _stretches, chat_codec, format_trees, read_back
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
@@ -79,7 +79,8 @@ def test_odd_conversations_read_back_from_small_trees(codec):
 
 def test_ties_nulls_and_repeats_have_one_order_and_a_huge_conversation_is_cut(codec):
     rows = [(None, None, "user", "last"), (None, 0, "user", "b"), *[(None, 0, "user", "a")] * 2]
-    rows += [(1, turn, "user", f"turn {turn}") for turn in range(500)]
+    numbers = [*range(200), *[200] * 150, *range(2**60, 2**60 + 100), *[None] * 50]
+    rows += [(1, turn, "user", f"turn {place:03d}") for place, turn in enumerate(numbers)]
     trees = format_trees(frame(TURNS, rows), codec, part_bytes=1000)
     *parts, no_id = rows_of(read_back(trees, codec), "conv_id", "part", "turns.text")
     assert no_id == (None, 0, ["a", "a", "b", "last"])
@@ -88,3 +89,9 @@ def test_ties_nulls_and_repeats_have_one_order_and_a_huge_conversation_is_cut(co
 
 def test_no_turns_give_no_trees(codec):
     assert read_back(format_trees(turns_of([]), codec), codec).collect() == []
+
+
+def test_no_task_sorts_the_whole_of_a_huge_conversation(spark):
+    turns = spark.range(10_000).selectExpr("CAST(NULL AS long) conv_id", "id turn", "100 size")
+    stretches = _stretches(turns, 5000).groupBy("stretch").count()
+    assert rows_of(stretches) == [(start, 50) for start in range(0, 1_000_000, 5000)]
