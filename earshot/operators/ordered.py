@@ -22,9 +22,10 @@ _MOST_SLICES = 1 << 16
 
 
 def slice_by_time(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
-    """Cut rows along a timestamp column into slices of about equal size, however they crowd."""
-    micros = F.unix_micros(column) * (-1 if descending else 1)
-    sliced = slice_by_quantile(rows.withColumn("_micros", micros), "_micros").drop("_micros")
+    """Cut rows along a timestamp column into slices of about equally many instants."""
+    timed = rows.withColumn("_micros", F.unix_micros(column) * (-1 if descending else 1))
+    # Asking for distinct instants lets Spark skip a deduplication of whole rows beneath.
+    sliced = slice_by_quantile(timed, "_micros", timed.select("_micros").distinct()).drop("_micros")
     # A join adds a null filter to only one side of a nullable key. The two passes of a sliced
     # window would then differ, and could no longer share the shuffles that produce their input.
     return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0)))
