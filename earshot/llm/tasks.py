@@ -1,12 +1,14 @@
 """Handing array kernels and their models to Spark tasks."""
 
+import gzip
+import io
 import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import pieces
@@ -27,13 +29,23 @@ class _Call:
 def share(model: object) -> Broadcast:
     """Broadcast a model of bounded size. Executors need no copy of this package to load it.
 
-    It is compressed, because every executor keeps it on disk as it was sent.
+    It is compressed as it is written, so no second whole copy is made in memory or on disk.
     """
-    packed = zlib.compress(cloudpickle.dumps(model), 1)
-    parcel = _Call(pickle.loads, _Call(zlib.decompress, packed))
+    packed = io.BytesIO()
+    with gzip.open(packed, "wb", compresslevel=1) as stream:
+        cloudpickle.dump(model, stream)
+    parcel = _Call(pickle.load, _Call(gzip.open, _Call(io.BytesIO, packed.getvalue())))
     return SparkSession.active().sparkContext.broadcast(parcel)
 
 
+def lookup_table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Fetch a bounded table of two numeric columns as sorted keys and their values."""
+    keys, values = (np.array(column) for column in rows.toArrow().columns)
+    pa.default_memory_pool().release_unused()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as kernels take it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
