@@ -54,7 +54,8 @@ def test_odd_rows_each_get_a_report():
     found = rows_of(licenses.scan(rows_of_texts(rows)), "doc_id", "n_words", "labels")
     assert [row[1] for row in found[:5]] == [0, 0, 0, 1, 2]
     assert [row[2] for row in found[:-3]] == [[]] * len(ODD_TEXTS)
-    assert [row[1:] for row in found[-3:]] == [(100_003, ["all-rights-reserved"]), *[(2, ["mit"])] * 2]
+    assert found[-3][1:] == (100_003, ["all-rights-reserved"])
+    assert found[-2:] == [(None, 2, ["mit"])] * 2
 
 
 def test_no_rows_and_no_wordings_find_nothing():
