@@ -9,6 +9,9 @@ In a tree's ``input_ids``, a token attends to the ``attends`` intervals of its n
 its ancestors and its own turn. ``position_ids`` count along that path, so every token sees exactly
 what it would in its conversation alone. ``loss_mask`` covers the texts of the assistant; weigh it
 by the node's ``uses`` to get the loss of the unmerged conversations.
+
+A conversation too long for one row goes on in trees of its own. Their positions count on, and their
+tokens also attend to all that the last token of the conversation's ``previous_part`` attends to.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,10 +34,10 @@ from earshot.operators.ordered import SlicedWindow, earlier, slice_by_quantile
 from earshot.session import stage, task_count
 
 TREES = (
-    "input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,"
+    "input_ids array<int>, position_ids array<long>, loss_mask array<boolean>,"
     " nodes array<struct<parent: int, start: int, end: int, uses: int,"
     " attends: array<struct<start: int, end: int>>>>,"
-    " conversations array<struct<conv_id: long, part: long, node: int>>"
+    " conversations array<struct<conv_id: long, part: long, previous_part: long, node: int>>"
 )
 _READ_BACK = (
     "conv_id long, part long, turns array<struct<role: string, text: string>>,"
@@ -58,22 +62,25 @@ def format_trees(
     columns are ignored. ``codec`` comes from :func:`chat_codec`.
 
     A tree has at most ``tree_tokens`` tokens and conversations, unless one conversation alone is
-    longer. One of over ``part_bytes`` is cut between turns into parts that do not attend to each
-    other; ``part`` is 0 for the first and rises. Nothing is dropped.
+    longer. One of over ``part_bytes`` is cut between turns into parts; ``part`` is 0 for the first
+    and rises, and ``previous_part`` is null for the first. Nothing is dropped.
     """
     shared, schema = share(codec), to_arrow_schema(StructType.fromDDL(TREES))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = _Tree()
-        for conv_id, part, path in _tokenised(batches, shared.value):
-            if not tree.add(conv_id, part, path, tree_tokens):
+        for member, path in _tokenised(batches, shared.value):
+            first = member.pop("first_position") or 0
+            if not tree.add(member, first, path, tree_tokens):
                 yield tree.as_batch(schema)
                 tree = _Tree()
-                tree.add(conv_id, part, path, tree_tokens)
+                tree.add(member, first, path, tree_tokens)
         if tree.conversations:
             yield tree.as_batch(schema)
 
-    return _in_tree_order(turns, part_bytes).mapInArrow(grow, TREES)
+    parts = stage(_parts(turns, part_bytes))
+    linked = join_on(parts, _links(parts, shared), ["conv_id", "part"], "left")
+    return _in_tree_order(linked).mapInArrow(grow, TREES)
 
 
 def read_back(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -107,9 +114,16 @@ class _Tree:
         self._masks: list[np.ndarray] = []
         self._open: list[int] = []
         self._size = 0
+        self._first = 0
+
+    def add(self, member: dict, first: int, path: list[tuple], limit: int) -> bool:
+        """Add the turns that the last conversation does not share, unless the tree is full.
 
-    def add(self, conv_id: int, part: int, path: list[tuple[np.ndarray, bool]], limit: int) -> bool:
-        """Add the turns that the last conversation does not share, unless the tree is full."""
+        A part whose ``first`` position is not 0 has a past of its own, so it shares no tree.
+        """
+        if self.conversations and (first or self._first):
+            return False
+        self._first = first
         shared = 0
         for node, (tokens, _) in zip(self._open, path, strict=False):
             if not np.array_equal(self._tokens[node], tokens):
@@ -125,7 +139,7 @@ class _Tree:
             self._sprout(tokens, trained)
         for node in self._open:
             self._nodes[node]["uses"] += 1
-        self.conversations.append({"conv_id": conv_id, "part": part, "node": self._open[-1]})
+        self.conversations.append(member | {"node": self._open[-1]})
         return True
 
     def as_batch(self, schema: pa.Schema) -> pa.RecordBatch:
@@ -138,7 +152,7 @@ class _Tree:
         parent = self._open[-1] if self._open else None
         start, end = self._size, self._size + len(tokens)
         attends = [] if parent is None else list(self._nodes[parent]["attends"])
-        depth = sum(stop - first for first, stop in attends)
+        depth = self._first + sum(stop - first for first, stop in attends)
         adjoins = attends and attends[-1][1] == start
         attends.append((attends.pop()[0] if adjoins else start, end))
         mask = np.full(len(tokens), trained)
@@ -146,13 +160,13 @@ class _Tree:
         self._open.append(len(self._nodes))
         self._nodes.append(dict(parent=parent, start=start, end=end, uses=0, attends=attends))
         self._tokens.append(tokens)
-        self._positions.append(np.arange(depth, depth + len(tokens), dtype=np.int32))
+        self._positions.append(np.arange(depth, depth + len(tokens)))
         self._masks.append(mask)
         self._size = end
 
 
-def _in_tree_order(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """One row per part of a conversation, sorted so that shared beginnings are neighbours."""
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per part of a conversation."""
     rows = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
@@ -165,8 +179,6 @@ def _in_tree_order(turns: DataFrame, part_bytes: int) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     offset = F.zeroifnull(F.sum("size").over(earlier(["conv_id", "stretch"], order)))
     turn = F.struct("offset", escape("role").alias("role"), escape("text").alias("text"))
-    path = F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"]))
-    key = ["path", "conv_id", "part"]
     return (
         placed.withColumn("offset", offset)
         .groupBy("conv_id", "stretch", F.floor(F.col("offset") / part_bytes))
@@ -175,8 +187,35 @@ def _in_tree_order(turns: DataFrame, part_bytes: int) -> DataFrame:
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.sum("size").alias("size"),
         )
-        .select("conv_id", "part", "turns", "size", path.alias("path"))
-        .repartitionByRange(task_count(turns.sparkSession), *key)
+        .select("conv_id", "part", "turns", "size")
+    )
+
+
+def _links(parts: DataFrame, codec: Broadcast) -> DataFrame:
+    """The ``first_position`` and ``previous_part`` of each part of a conversation that was cut."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = _tokenised([batch], codec.value)
+            sizes = [sum(len(tokens) for tokens, _ in path) for _, path in paths]
+            yield batch.select(["conv_id", "part"]).append_column("n", pa.array(sizes, pa.int64()))
+
+    cut = stage(parts.where(F.col("part") > 0).select("conv_id").distinct())
+    theirs = join_on(parts, cut, ["conv_id"], "semi")
+    sizes = theirs.mapInArrow(count, "conv_id long, part long, n long")
+    before = earlier(["conv_id"], ["part"])
+    first = F.sum("n").over(before).alias("first_position")
+    previous = F.max("part").over(before).alias("previous_part")
+    return stage(sizes.select("conv_id", "part", first, previous))
+
+
+def _in_tree_order(parts: DataFrame) -> DataFrame:
+    """Sort parts so that shared beginnings are neighbours."""
+    path = F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"]))
+    key = ["path", "conv_id", "part"]
+    return (
+        parts.withColumn("path", path)
+        .repartitionByRange(task_count(parts.sparkSession), *key)
         .sortWithinPartitions(*key)
         .drop("path")
     )
@@ -201,7 +240,7 @@ def _stretches(sized: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _tokenised(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Iterator[tuple]:
-    """Each conversation's id, part and turns, as their tokens and whether they are trained on."""
+    """What identifies each part, and its turns as their tokens and whether they are trained on."""
     for batch in batches:
         piece_of_row = offsets_of(batch["size"].to_numpy())[:-1] // _PIECE_BYTES
         for number in np.unique(piece_of_row):
@@ -214,9 +253,10 @@ def _tokenised(batches: Iterable[pa.RecordBatch], codec: BytePairCodec) -> Itera
                 (np.concatenate([frames[role][0], text, frames[role][1]]), role == TRAINED_ROLE)
                 for role, text in zip(roles, np.split(ids, offsets[1:-1]), strict=True)
             )
-            columns = piece["conv_id"], piece["part"], piece["turns"].value_lengths()
-            for conv_id, part, count in zip(*(x.to_pylist() for x in columns), strict=True):
-                yield conv_id, part, [next(framed) for _ in range(count)]
+            members = piece.drop_columns(["turns", "size"]).to_pylist()
+            counts = piece["turns"].value_lengths().to_pylist()
+            for member, count in zip(members, counts, strict=True):
+                yield member, [next(framed) for _ in range(count)]
 
 
 def _frame(role: str | None, codec: BytePairCodec) -> tuple[np.ndarray, np.ndarray]:

@@ -87,6 +87,24 @@ def test_ties_nulls_and_repeats_have_one_order_and_a_huge_conversation_is_cut(co
     assert len(parts) > 10 and sum((texts for *_, texts in parts), []) == [r[3] for r in rows[4:]]
 
 
+def test_later_parts_count_on_and_name_the_part_before(codec):
+    chats = [[("system", rule), *[("user", "Again.")] * 40] for rule in ("Be brief.", "1 2 3 4 5")]
+    chats.append(chats[0][1:3])
+    whole = format_trees(turns_of(chats), codec, tree_tokens=1).collect()
+    cut = format_trees(turns_of(chats), codec, part_bytes=200).collect()
+    parts = {(m.conv_id, m.part): (m, tree) for tree in cut for m in tree.conversations}
+    seen = {}
+    for key, (member, tree) in sorted(parts.items()):
+        own = [at for span in tree.nodes[member.node].attends for at in range(*span)]
+        before = seen.pop((member.conv_id, member.previous_part)) if member.part else []
+        seen[key] = before + [(tree.input_ids[at], tree.position_ids[at]) for at in own]
+    assert len(parts) > 10 and len(seen) == len(chats)
+    assert {conv_id: tokens for (conv_id, _), tokens in seen.items()} == {
+        tree.conversations[0].conv_id: list(zip(tree.input_ids, tree.position_ids, strict=True))
+        for tree in whole
+    }
+
+
 def test_no_turns_give_no_trees(codec):
     assert read_back(format_trees(turns_of([]), codec), codec).collect() == []
 
