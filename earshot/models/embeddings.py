@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.analytics.catalogue import track_totals
-from earshot.analytics.habits import transition_counts
+from earshot.analytics.habits import transitions
 from earshot.operators.graphs import both_ways
 from earshot.operators.joins import join_on
 from earshot.operators.plays import before_day, distinct_plays, with_known_track
 from earshot.schemas import TRACK
-from earshot.session import stage
+from earshot.session import cached, stage
 
 EMBEDDINGS = "song_name string, artist_name string, plays bigint, embedding array<double>"
 
@@ -35,35 +35,38 @@ def track_embeddings(
     tracks = stage(
         track_totals(plays).where(F.col("plays") >= min_plays).withColumn("src", F.xxhash64(*TRACK))
     )
-    edges = stage(_neighbour_weights(plays, tracks))
-    vectors = tracks.select("src", _unit(_first_direction(size)).alias("embedding"))
-    pulls = (F.col("weight") * F.col("embedding")[at] / _PULL_UNIT for at in range(size))
-    sums = [F.sum(pull.cast("long")).cast("double") for pull in pulls]
-    for _ in range(steps):
-        vectors = (
-            join_on(edges, stage(vectors), ["src"])
-            .groupBy("dst")
-            .agg(F.array(*sums).alias("total"))
-            .select(F.col("dst").alias("src"), _unit(F.col("total")).alias("embedding"))
-        )
-    return tracks.join(vectors, "src").drop("src")
-
-
-def _neighbour_weights(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """How strongly each track pulls on those played next to it, and on itself.
-
-    A hit is next to everything, so a pull is damped by the square root of the track's plays.
+    first = _unit(_first_direction(size)).alias("embedding")
+    vectors = stage(tracks.select("src", "plays", first))
+    # A hit is next to everything, so a pull is damped by the square root of the track's plays.
+    weight = F.col("transitions") / F.sqrt("plays")
+    pulls = (weight * F.col("embedding")[at] / _PULL_UNIT for at in range(size))
+    total = F.array(*(F.sum(pull.cast("long")).cast("double") for pull in pulls)).alias("total")
+    pulled = _unit(F.col("total")).alias("embedding")
+    with cached(_neighbours(plays, tracks)) as edges:
+        # Once the cache is filled, Spark knows where the edges lie and moves only the vectors.
+        edges.count()
+        for _ in range(steps):
+            totals = edges.join(vectors, "src").groupBy(F.col("dst").alias("src")).agg(total)
+            vectors = stage(totals.join(tracks, "src").select("src", "plays", pulled))
+    return tracks.join(vectors.drop("plays"), "src").drop("src")
+
+
+def _neighbours(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The ``transitions`` between each two tracks in either direction, and a loop at each track.
+
+    They lie in one partition per core, because a partition sends a sum for every track it pulls.
     """
-    moves = transition_counts(plays, TRACK).select(
-        F.xxhash64("previous.*").alias("src"), F.xxhash64("next.*").alias("dst"), "transitions"
+    ends = F.xxhash64("previous.*").alias("one"), F.xxhash64("next.*").alias("other")
+    moves = (
+        transitions(plays, TRACK)
+        .select(*ends)
+        .groupBy(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+        .agg(F.count("*").alias("transitions"))
     )
     known = join_on(both_ways(moves), tracks.select(F.col("src").alias("dst")), ["dst"], "semi")
     looped = known.union(tracks.select("src", "src", F.lit(_SELF_WEIGHT)))
-    return (
-        join_on(looped, tracks.select("src", "plays"), ["src"])
-        .groupBy("src", "dst")
-        .agg(F.sum(F.col("transitions") / F.sqrt("plays")).alias("weight"))
-    )
+    cores = plays.sparkSession.sparkContext.defaultParallelism
+    return looped.repartition(cores, "src").sortWithinPartitions("src")
 
 
 def _first_direction(size: int) -> Column:

@@ -5,6 +5,7 @@ would leave one task with a third of the work. Here a group is cut into slices a
 Each slice is sorted on its own, and only one summary row per slice is carried to later ones.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -19,16 +20,24 @@ from earshot.session import task_count
 SLICE = "_slice"
 _SLICES_PER_TASK = 16
 _MOST_SLICES = 1 << 16
+_PROBES_PER_SLICE = 4
+_PROBE_GAP = 8
 
 
 def slice_by_time(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
-    """Cut rows along a timestamp column into slices of about equally many instants."""
+    """Cut the rows of busy listeners along a timestamp column into slices of similar size.
+
+    A listener is busy if they would fill half a task. Any other stays in one slice: cutting them
+    too would leave nearly as many summaries to carry as there are rows. Who is busy, and where the
+    cuts lie, is told from a bounded number of probes. That decides balance only, never a result.
+    """
     timed = rows.withColumn("_micros", F.unix_micros(column) * (-1 if descending else 1))
-    # Asking for distinct instants lets Spark skip a deduplication of whole rows beneath.
-    sliced = slice_by_quantile(timed, "_micros", timed.select("_micros").distinct()).drop("_micros")
+    busy, cuts = _busy_listeners(timed.select("listener_id", "_micros").dropna())
+    sliced = _cut(timed, "_micros", cuts).drop("_micros")
+    piece = F.when(F.col("listener_id").isin(busy), F.col(SLICE).cast("int"))
     # A join adds a null filter to only one side of a nullable key. The two passes of a sliced
     # window would then differ, and could no longer share the shuffles that produce their input.
-    return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0)))
+    return sliced.withColumn(SLICE, F.coalesce(piece, F.lit(0)))
 
 
 def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame | None = None) -> DataFrame:
@@ -37,10 +46,30 @@ def slice_by_quantile(rows: DataFrame, column: str, like: DataFrame | None = Non
     The cut points, several per task, take one pass over that column of ``like``, or of ``rows``
     if no cheaper table has the same distribution. They decide balance only, never a result.
     """
-    slices = min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
+    slices = _slice_count(rows)
     shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
     quantiles = F.percentile_approx(F.col(column).cast("double"), shares, 4 * slices)
     (cuts,) = (rows if like is None else like).agg(quantiles).first()
+    return _cut(rows, column, cuts)
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
+
+
+def _busy_listeners(moments: DataFrame) -> tuple[list[int], list[float]]:
+    """The listeners who have half a task's share of the moments, and cuts through theirs."""
+    slices, draw = _slice_count(moments), F.xxhash64(*moments.columns)
+    # Asking for distinct moments lets Spark skip a deduplication of whole rows beneath.
+    drawn = moments.where(draw % _PROBE_GAP == 0).distinct()
+    probes = drawn.orderBy(draw).limit(_PROBES_PER_SLICE * slices).collect()
+    least = len(probes) * _SLICES_PER_TASK / (2 * slices)
+    busy = {who for who, count in Counter(who for who, _ in probes).items() if count >= least}
+    times = sorted(float(time) for who, time in probes if who in busy)
+    return sorted(busy), times[:: max(1, len(probes) // slices)]
+
+
+def _cut(rows: DataFrame, column: str, cuts: list[float] | None) -> DataFrame:
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
 

@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from earshot.session import build_session
 from earshot.sources.files import Folder
 from tests.awkward import write_awkward_snapshot
+from tests.shuffles import Shuffle, shuffles_of
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +66,23 @@ def paths(tmp_path) -> SimpleNamespace:
     return SimpleNamespace(**{name: str(tmp_path / name) for name in names})
 
 
+@pytest.fixture
+def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[Shuffle]:
+    """Fills with the shuffles that are planned for whatever the test writes to files."""
+    found = []
+
+    def noting(write: Callable) -> Callable:
+        def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            found.extend(shuffles_of(writer._df))
+            write(writer, *args, **options)
+
+        return note_and_write
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return found
+
+
 @pytest.fixture
 def with_stops(monkeypatch: pytest.MonkeyPatch) -> Callable:
     """Run a job that stops at every commit once, after writing its files, until it gets through."""

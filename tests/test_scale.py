@@ -6,12 +6,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from earshot import session
 from earshot.jobs import reports
+from earshot.models.embeddings import track_embeddings
 from earshot.operators import feed, marks
-from earshot.operators.ordered import slice_by_quantile, with_previous_play
+from earshot.operators.ordered import SLICE, slice_by_quantile, slice_by_time, with_previous_play
 from earshot.operators.plays import from_first_day_of, number_plays, with_play_time
 from earshot.operators.sessions import SESSION_GAP
 from earshot.plans import listeners, music
@@ -107,6 +109,30 @@ def test_a_listener_whose_plays_crowd_into_one_hour_is_split_too(lopsided):
     assert largest_share(with_previous_play(crowded, TRACK, SESSION_GAP)) < 0.3
 
 
+def test_only_busy_listeners_are_cut_into_slices(lopsided):
+    sliced = slice_by_time(lopsided, "play_time")
+    slices = dict(sliced.groupBy("listener_id").agg(F.count_distinct(SLICE)).collect())
+    assert slices.pop(-1) > 50
+    assert set(slices.values()) == {1}
+
+
+def test_sliced_and_whole_listeners_get_the_previous_play_of_a_plain_window(lopsided):
+    tied = F.timestamp_seconds(F.floor(F.unix_seconds("play_time") / 180) * 180)
+    plays = lopsided.withColumns({"play_time": tied, "song_name": F.hex("page_seq")})
+    order = Window.partitionBy("listener_id").orderBy("play_time", *TRACK)
+    plays = session.stage(plays.withColumn("expected", F.lag(F.struct(*TRACK)).over(order)))
+    found = with_previous_play(plays, TRACK, 100 * SESSION_GAP)
+    assert found.where(F.col("previous").eqNullSafe(F.col("expected"))).count() == ROWS
+
+
+def test_the_steps_of_track_vectors_shuffle_neither_edges_nor_pairs_of_names(lopsided, shuffles):
+    plays = lopsided.withColumn("song_name", (F.col("page_seq") % 7).cast("string"))
+    assert track_embeddings(plays, date(1970, 1, 8), size=4, steps=2).count() == 4
+    steps = [x for x in shuffles if "embedding" in x.plan]
+    assert steps and not any({"previous", "next"} <= x.columns for x in shuffles)
+    assert not any({"src", "dst"} <= x.columns for x in shuffles[shuffles.index(steps[0]) :])
+
+
 def test_an_archive_is_loaded_and_charted_from_its_recent_weeks_only(spark, paths):
     archive = Archive(spark, "spark_catalog.default.weekly_archive")
     archive.create(frame(PLAY_ARCHIVE, [(1, "Rain", "Ash", at("10:00"))]), paths.target)
