@@ -39,7 +39,7 @@ def import_history(history: DataFrame, target: str) -> None:
 
     A history is imported once; importing into it again does nothing.
     """
-    History(history.sparkSession, target).append(history, _IMPORT)
+    History(history.sparkSession, target).append_in_bulk(history, _IMPORT)
 
 
 def ingest(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:

@@ -8,12 +8,11 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.times import utc_date
+from earshot.functions.times import midnight, utc_date
 from earshot.operators.joins import join_on, union_all
-from earshot.operators.marks import with_mark
 from earshot.operators.plays import before_day, distinct_plays
 from earshot.schemas import PLAY, TRACK
 from earshot.session import stage
@@ -27,6 +26,7 @@ from earshot.sources.tables import DatedTable, Table, open_table, unused_folders
 log = logging.getLogger(__name__)
 
 KEPT_DAYS = 56
+_MOMENT = ["listener_id", "play_time"]
 _MONTH = ["listener_id", "month_start", *TRACK]
 
 
@@ -94,27 +94,41 @@ def expire_history(
     play = "listener_id bigint, song_name string, artist_name string, play_time timestamp"
     due = Table(spark, f"{target}/_due", play)
 
-    def settle() -> None:
+    def settle(remaining: Callable[[DataFrame], DataFrame]) -> None:
         plays = due.read()
-        (latest,) = plays.agg(F.max(F.unix_micros("play_time"))).first()
-        if latest is not None:
+        if not plays.isEmpty():
             counts.append(_monthly(plays), label=str(due.current()[0].label))
-            rows = history.read()
-            old = F.coalesce(F.unix_micros("play_time") <= latest, F.lit(False))
-            history.rewrite(join_on(rows.where(old), plays, PLAY, "anti").union(rows.where(~old)))
+            history.rewrite(remaining(plays), gather=False)
             due.rewrite(plays.limit(0))
 
-    settle()
-    aged = distinct_plays(before_day(history.read(), as_of - timedelta(days=days)))
-    behind_mark = with_mark(aged, history.marks()).where(F.col("play_time") < F.col("mark"))
+    # Loads since a stop may have brought other old plays, so what was due then goes play by play.
+    settle(lambda plays: _without(history.read(), plays))
+    rows, first_kept = history.read(), as_of - timedelta(days=days)
+    aged, cutoff = before_day(rows, first_kept), midnight(first_kept)
+    # No play is later than its listener's mark, so an old one stays only if it lies at an old mark.
+    held = stage(history.marks().where(F.col("mark") < cutoff).toDF(*_MOMENT))
+    behind_mark = distinct_plays(join_on(aged, held, _MOMENT, "anti"))
     due.replace(behind_mark, label=f"run{max((c.number for c in due.commits()), default=0)}")
-    settle()
-    expired = counts.read().groupBy(*_MONTH).agg(F.sum("plays").alias("expired_plays"))
+    at_mark = join_on(aged, held, _MOMENT, "semi")
+    settle(lambda _: _replacing(rows, F.col("play_time") < cutoff, at_mark))
+    expired = counts.read().withColumnRenamed("plays", "expired_plays")
     kept = _monthly(distinct_plays(history.read())).withColumnRenamed("plays", "kept_plays")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("expired_plays", "kept_plays")]
     return expired.unionByName(kept, allowMissingColumns=True).groupBy(*_MONTH).agg(*totals)
 
 
+def _without(rows: DataFrame, plays: DataFrame) -> DataFrame:
+    """The stored rows that belong to none of some old plays."""
+    (latest,) = plays.agg(F.max(F.unix_micros("play_time"))).first()
+    old = F.unix_micros("play_time") <= latest
+    return _replacing(rows, old, join_on(rows.where(old), plays, PLAY, "anti"))
+
+
+def _replacing(rows: DataFrame, old: Column, kept: DataFrame) -> DataFrame:
+    """The stored rows with only ``kept`` of the ``old`` ones. The others stay in their tasks."""
+    return rows.where(old.isNull() | ~old).union(kept.hint("rebalance", "play_week"))
+
+
 def _monthly(plays: DataFrame) -> DataFrame:
     dated = plays.withColumn("month_start", F.trunc(utc_date("play_time"), "month"))
     return dated.groupBy(*_MONTH).agg(F.count("*").alias("plays"))

@@ -81,6 +81,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def under_setting(rows: DataFrame, name: str, value: str) -> Iterator[DataFrame]:
+    """``rows`` in a copy of their session with one other setting, which no other job sees."""
+    spark, view = rows.sparkSession, f"earshot_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, given in {**spark.conf.getAll, name: value}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, given)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have to keep this cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

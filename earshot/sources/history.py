@@ -13,6 +13,7 @@ from earshot.sources.tables import Commit, Table
 
 # Where in the feed a row came from. Each loader fills in what it knows.
 _ORIGIN = {"page_seq": "bigint", "pos": "int", "payload_id": "bigint"}
+_LEAST_FILE_ROWS = 10_000
 
 
 class History(Table):
@@ -28,14 +29,22 @@ class History(Table):
         super().__init__(spark, path, schema, "play_week")
         self._marks = Table(spark, f"{path}/_marks", "listener_id bigint, mark timestamp")
 
-    def append(self, rows: DataFrame, label: str = "") -> Commit:
+    def append(self, rows: DataFrame, label: str = "", gather: bool = True) -> Commit:
         """Add timed rows."""
         unknown = {
             name: F.lit(None).cast(kind)
             for name, kind in _ORIGIN.items()
             if name not in rows.columns
         }
-        return super().append(with_calendar(rows).withColumns(unknown), label)
+        return super().append(with_calendar(rows).withColumns(unknown), label, gather)
+
+    def append_in_bulk(self, rows: DataFrame, label: str) -> Commit:
+        """Like :meth:`append`, but without a shuffle if the files will be large anyway."""
+        if done := self._labelled(label):
+            return done
+        files = with_calendar(rows).groupBy(F.spark_partition_id(), self.partition).count()
+        (size,) = files.agg(F.avg("count")).first()
+        return self.append(rows, label, gather=(size or 0) < _LEAST_FILE_ROWS)
 
     def marks(self) -> DataFrame:
         """Each listener's latest stored time. Only commits since the last call are read."""

@@ -14,6 +14,7 @@ label already, the write is skipped and that commit is returned, which makes rep
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.operators.joins import join_on
-from earshot.session import stage
+from earshot.session import stage, under_setting
 from earshot.sources.files import Folder
 
 _MARKER = "_COMMITTED"
@@ -29,6 +30,8 @@ _APPEND = "append"
 _REPLACE = "replace"
 _FOLD = "fold"
 _DATES = "dates"
+# A task that may keep this many files open need not sort its rows by partition first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
 
 
 class Commit(NamedTuple):
@@ -81,22 +84,27 @@ class _Commits:
         reader = reader.options(basePath=self.folder.path, **self.options)
         return reader.load([f"{self.folder.path}/{name}" for name in folders]).select(*self.columns)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, emptied: Iterable = ()) -> Commit:
-        """Write and finish the next commit. Unfinished attempts keep their numbers."""
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, emptied: Iterable = (), gather: bool = True
+    ) -> Commit:
+        """Write and finish the next commit. Unfinished attempts keep their numbers.
+
+        Unless told not to ``gather`` them, rows are first shuffled to their partitions.
+        """
         entries = self.folder.find("[!_.]*")
         if not all(entry.startswith("commit=") for entry in entries):
             raise ValueError(f"{self.folder.path} holds other files, which a table would hide")
         number = max((Commit.of(entry).number for entry in entries), default=0) + 1
         commit = Commit(number, kind, label)
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
-        if self.partition:
+        if self.partition and gather:
             # Rebalancing merges small groups into one task and splits large ones. Files that hold
             # few dates also have statistics narrow enough to skip them by.
             group = "play_date" if "play_date" in self.columns else self.partition
-            writer = rows.hint("rebalance", group).write.partitionBy(self.partition)
-        else:
-            writer = rows.write
-        writer.save(f"{self.folder.path}/{commit.folder}", self.file_format, **self.options)
+            rows = rows.hint("rebalance", group)
+        with nullcontext(rows) if gather else under_setting(rows, *_OPEN_FILES) as ready:
+            writer = ready.write.partitionBy(self.partition) if self.partition else ready.write
+            writer.save(f"{self.folder.path}/{commit.folder}", self.file_format, **self.options)
         for value in emptied:
             self.folder.make_folder(f"{commit.folder}/{self.partition}={value}")
         self.folder.touch(f"{commit.folder}/{_MARKER}")
@@ -114,17 +122,20 @@ class Table(_Commits):
         """The content of the table, or only the rows that the given commits wrote."""
         return self._scan([c.folder for c in (self.current() if commits is None else commits)])
 
-    def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add all of ``rows`` or, if the job stops, none of them."""
-        return self._labelled(label) or self._write(rows, _APPEND, label)
+    def append(self, rows: DataFrame, label: str = "", gather: bool = True) -> Commit:
+        """Add all of ``rows`` or, if the job stops, none of them.
+
+        There is no need to ``gather`` rows by partition if each task holds enough for large files.
+        """
+        return self._labelled(label) or self._write(rows, _APPEND, label, gather=gather)
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole content. They may be derived from the present content."""
         return self._labelled(label) or self._write(rows, _REPLACE, label)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Like :meth:`replace`, but so that no earlier commit is needed for anything."""
-        self._write(rows, _REPLACE, self._last_label())
+        self._write(rows, _REPLACE, self._last_label(), gather=gather)
 
     def fold(self) -> None:
         """Rewrite the appends since the last fold as one commit. No row is folded twice."""

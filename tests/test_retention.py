@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.jobs import loads, reports, retention, upkeep
@@ -101,3 +102,38 @@ def test_old_plays_are_counted_once_even_if_loads_come_between_stops(spark, path
     assert with_stops(load_and_expire) == load_and_expire() == expected
     assert set(values_of(store.read(), "played_at")) == {old, edge, "never"}
     assert rows_of(store.marks()) == marks
+
+
+def test_a_large_import_is_not_shuffled_but_a_scattered_one_is(spark, paths, shuffles):
+    rows = spark.range(60_000, numPartitions=2).select(
+        F.col("id").alias("listener_id"),
+        *(F.lit("Rain").alias(name) for name in (*schemas.TRACK, "played_at")),
+        F.timestamp_seconds(F.col("id") % 2 * 7 * 86_400).alias("play_time"),
+    )
+    loads.import_history(rows, paths.target)
+    assert not shuffles and History(spark, paths.target).read().count() == 60_000
+    loads.import_history(rows.where("listener_id % 999 = 0"), paths.other)
+    assert len(list(Path(paths.other).rglob("part-*.parquet"))) == 2
+
+
+def test_expiry_shuffles_only_old_rows_of_the_history(spark, paths, shuffles):
+    store, old = History(spark, paths.target), "2024-07-31T10:00:00Z"
+    store.append(history(*((1, "Rain", "Ash", time) for time in (old, "10:00", "never"))))
+    shuffles.clear()
+    retention.expire_history(spark, paths.target, paths.other, date(2024, 8, 22), days=2)
+    whole_rows = [x.plan for x in shuffles if "played_at" in x.columns]
+    assert len(whole_rows) == 1 and "Union" not in whole_rows[0]
+    assert store.read().count() == 2
+
+
+def test_an_old_play_that_arrives_after_a_stop_is_counted_too(spark, paths, with_stops):
+    store, arrived = History(spark, paths.target), []
+    store.append(history((1, "Rain", "Ash", "10:00")))
+
+    def load_and_expire():
+        earlier = f"2024-07-{30 - len(arrived)}T10:00:00Z"
+        arrived.append(store.append(history((1, "Rain", "Ash", earlier))))
+        return retention.expire_history(spark, paths.target, paths.other, date(2024, 8, 22), 2)
+
+    found = with_stops(load_and_expire)
+    assert rows_of(found, "expired_plays", "kept_plays") == [(0, 1), (len(arrived), 0)]
