@@ -12,6 +12,7 @@ from earshot.plans.rehearsal import Rehearsal
 from earshot.schemas import TRACK
 from earshot.sources import snapshot
 from earshot.sources.quarantine import untimed_rows
+from earshot.sources.tables import Table
 
 
 def canonical_plays_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,8 @@ def forget_listener(spark: SparkSession, folder: str) -> DataFrame:
     The distinct plays, the daily counts and the quarantine are derived first and cleared too.
     """
     run, plays = Rehearsal(spark, folder), snapshot.plays(spark, folder)
-    days = with_play_date(plays).groupBy("listener_id", "play_date", "artist_name")
+    stored_plays = Table(spark, run.copy_table("plays", plays), plays.schema.toDDL())
+    days = with_play_date(stored_plays.read()).groupBy("listener_id", "play_date", "artist_name")
     contents = {
         "play_history": snapshot.stored_history(spark, folder),
         "play_archive": snapshot.archive(spark, folder),
@@ -98,11 +100,10 @@ def forget_listener(spark: SparkSession, folder: str) -> DataFrame:
         "backfill_pages": snapshot.refetched_pages(spark, folder),
         "feed_payloads": snapshot.responses(spark, folder),
         "recipients": snapshot.recipients(spark, folder),
-        "plays": plays,
         "daily_counts": days.agg(F.count("*").alias("plays")),
         "quarantine": untimed_rows(snapshot.history(spark, folder), "history"),
     }
-    stores = [run.copy_table(name, rows) for name, rows in contents.items()]
+    stores = [stored_plays.folder.path, *(run.copy_table(*table) for table in contents.items())]
     receipt = retention.forget_listeners(snapshot.erasure_requests(spark, folder), stores)
     run.discard_superseded_copies()
     return receipt.withColumn("store", F.substring_index("store", "/", -1))

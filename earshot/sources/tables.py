@@ -56,7 +56,7 @@ class _Commits:
     """Writing and listing commit folders. Subclasses say which of them make up the content."""
 
     file_format = "parquet"
-    options: Mapping[str, str] = {}
+    options: Mapping[str, str] = {"compression": "zstd"}
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
         self.spark = spark

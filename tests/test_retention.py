@@ -137,3 +137,12 @@ def test_an_old_play_that_arrives_after_a_stop_is_counted_too(spark, paths, with
 
     found = with_stops(load_and_expire)
     assert rows_of(found, "expired_plays", "kept_plays") == [(0, 1), (len(arrived), 0)]
+
+
+def test_the_stores_to_clear_take_one_pass_for_distinct_plays(
+    spark, awkward, tmp_path, monkeypatch, shuffles
+):
+    monkeypatch.setattr("earshot.plans.rehearsal.scratch_folder", lambda _: str(tmp_path))
+    upkeep_plans.forget_listener(spark, awkward)
+    assert sum(x.columns == set(schemas.PLAY) for x in shuffles) == 1
+    assert {x.suffixes[-2] for x in tmp_path.rglob("part-*.parquet")} == {".zstd"}
