@@ -22,6 +22,7 @@ NEXT_TRACK = ("next_song", "next_artist")
 _LOWER_MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)"
 # A longer duration, of over 30,000 years, would overflow a count of microseconds.
 _LONGEST_MS = 10**15
+_WHOLE_DECIMAL = "decimal(18, 0)"
 
 
 def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -162,25 +163,36 @@ def track_lengths(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """
     heard, count = ["listener_id", *TRACK], F.col("count")
     elapsed = F.floor((F.unix_micros("play_time") - F.unix_micros("previous_time")) / 1_000_000)
-    waits = stage(
-        with_previous_play(plays, TRACK, gap)
-        .select("listener_id", "previous.*", elapsed.alias("seconds"))
+    # Counting within slices first leaves a shared account's favourite a bounded number of rows.
+    waits = (
+        with_previous_play(plays, TRACK, gap, keep_slice=True)
+        .select("listener_id", SLICE, "previous.*", elapsed.alias("seconds"))
         .transform(with_known_track)
-        .groupBy(*heard, "seconds")
+        .groupBy(*heard, SLICE, "seconds")
         .count()
     )
-    votes = _median_seconds(waits, heard).groupBy(*TRACK, "seconds").count()
-    usual = _median_seconds(votes, TRACK).withColumnRenamed("seconds", "usual_seconds")
-    skipped = F.when(2 * F.col("seconds") < F.col("usual_seconds"), count).otherwise(0)
+    own = Window.partitionBy(*heard)
+    # Shares are decimals, so that their sums do not depend on the order of addition.
+    share = count.cast(_WHOLE_DECIMAL) / F.sum(count).over(own).cast(_WHOLE_DECIMAL)
+    histogram = (
+        waits.withColumns({"vote": _holds_median(count, own), "share": share})
+        .groupBy(*TRACK, "seconds")
+        .agg(
+            F.count_if("vote").alias("votes"),
+            F.sum(count).alias("count"),
+            F.sum("share").alias("share"),
+        )
+    )
+    track, seconds = Window.partitionBy(*TRACK), F.col("seconds")
+    skipped = F.when(2 * seconds < F.col("usual_seconds"), F.col("share")).otherwise(0)
     return (
-        join_on(waits, usual, TRACK)
-        .groupBy(*heard, "usual_seconds")
-        .agg(F.sum(count).alias("count"), (F.sum(skipped) / F.sum(count)).alias("share"))
+        histogram.withColumn("median", F.when(_holds_median(F.col("votes"), track), seconds))
+        .withColumn("usual_seconds", F.max("median").over(track))
         .groupBy(*TRACK, "usual_seconds")
         .agg(
-            F.count("*").alias("listeners"),
+            F.sum("votes").alias("listeners"),
             F.sum(count).alias("timed_plays"),
-            F.avg("share").alias("skip_share"),
+            (F.sum(skipped).cast("double") / F.sum("share").cast("double")).alias("skip_share"),
         )
     )
 
@@ -213,12 +225,12 @@ def listening_time(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _median_seconds(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's upper median, from its one row of ``seconds`` and ``count`` per value."""
-    group = Window.partitionBy(*by)
-    past_middle = 2 * F.sum("count").over(group.orderBy("seconds")) > F.sum("count").over(group)
-    upper_half = histogram.withColumn("past_middle", past_middle).where("past_middle")
-    return upper_half.groupBy(*by).agg(F.min("seconds").alias("seconds"))
+def _holds_median(count: Column, group: WindowSpec) -> Column:
+    """True for the one row of a group's histogram of ``seconds`` that holds its upper median."""
+    so_far = group.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reached, total = F.sum(count).over(so_far), F.sum(count).over(whole)
+    return (2 * reached > total) & (2 * (reached - count) <= total)
 
 
 def _with_run_no(

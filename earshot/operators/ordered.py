@@ -79,11 +79,13 @@ class SlicedWindow:
     """A window over the earlier rows of a group, evaluated slice by slice.
 
     Rows must come from :func:`slice_by_time` or :func:`slice_by_quantile`, cut along the first
-    column of ``order``. The ``by`` columns must not be null.
+    column of ``order``. The ``by`` columns must not be null. With ``keep_slice`` the result
+    still has its ``SLICE``, and grouping by that and ``by`` needs no further shuffle.
     """
 
     by: Sequence[str]
     order: Sequence[Column | str]
+    keep_slice: bool = False
 
     def number(self, rows: DataFrame, name: str, start: int = 0) -> DataFrame:
         """Number each group's rows from ``start``, without gaps or ties."""
@@ -115,11 +117,8 @@ class SlicedWindow:
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier(self.by, [SLICE])))
         )
         in_slice = aggregate(value).over(earlier(piece, self.order))
-        return (
-            rows.join(carried, piece)
-            .withColumn(name, combine(F.col("_carried"), in_slice))
-            .drop("_carried", SLICE)
-        )
+        folded = rows.join(carried, piece).withColumn(name, combine(F.col("_carried"), in_slice))
+        return folded.drop("_carried") if self.keep_slice else folded.drop("_carried", SLICE)
 
 
 def earlier(by: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
@@ -127,14 +126,16 @@ def earlier(by: Sequence[Column | str], order: Sequence[Column | str]) -> Window
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_previous_play(plays: DataFrame, names: Sequence[str], gap: timedelta) -> DataFrame:
+def with_previous_play(
+    plays: DataFrame, names: Sequence[str], gap: timedelta, keep_slice: bool = False
+) -> DataFrame:
     """Add the listener's play just before: its ``names`` as ``previous``, and ``previous_time``.
 
     Plays are ordered by time and then by ``names``. Both columns are null if that play is more
-    than ``gap`` away.
+    than ``gap`` away. ``keep_slice`` is that of :class:`SlicedWindow`.
     """
     order = ["play_time", *names]
-    window, before = SlicedWindow(["listener_id"], order), F.col("_before")
+    window, before = SlicedWindow(["listener_id"], order, keep_slice), F.col("_before")
     near = within(before["play_time"], "play_time", gap)
     previous = {
         "previous": F.when(near, before.dropFields("play_time")),

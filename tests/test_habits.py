@@ -6,6 +6,7 @@ import pytest
 
 from earshot.analytics import habits
 from tests.builders import at, frame, jan, january, plays, rows_of
+from tests.shuffles import shuffles_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,6 +59,21 @@ def test_planted_lengths_and_skips_are_found_beside_an_account_of_many_devices(d
     assert [row[2] for row in found] == pytest.approx([0.25, 0, 0], abs=1 / 61 if devices else 0)
 
 
+def test_lengths_take_upper_medians_from_one_shuffle_of_the_listeners_waits(shuffles):
+    waits = {1: [10, 200, 200, 300] * 20, 2: [20, 100], 3: [400], 4: [30, 30, 500]}
+    rows = [
+        row
+        for who, own in waits.items()
+        for hour, wait in enumerate(own)
+        for row in listened((3600 * hour, "a"), (3600 * hour + wait, None), who=who)
+    ]
+    found = habits.track_lengths(plays(*rows))
+    planned = [*shuffles, *shuffles_of(found)]
+    assert sum({"listener_id", "seconds"} <= x.columns for x in planned) == 1
+    share = pytest.approx((1 / 4 + 1 / 2 + 0 + 2 / 3) / 4)
+    assert rows_of(found) == [("a", "Ash", 200, 4, 86, share)]
+
+
 def test_listening_time_counts_overlaps_once_and_a_play_in_the_week_it_starts():
     known = [("a", "Ash", 100_500), ("b", "Ash", 10_000), ("unknown", "Ash", None)]
     catalog = frame("song_name string, artist_name string, duration_ms bigint", known)
