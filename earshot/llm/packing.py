@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from earshot.llm.arrays import binaries, bytes_of, lists, offsets_of, owners, ranges
 from earshot.llm.bpe import BYTE_LEVEL_PATTERN
 from earshot.llm.tasks import PIECE_BYTES, in_pieces, share, whole_text
-from earshot.llm.word_cache import Memo, encode_by_word, packed
+from earshot.llm.word_cache import ColumnMemo, encode_by_word, packed, starts_at_cut
 
 PACKED_ROWS = (
     "shard long, row int, n_tokens int, input_ids binary, position_ids binary,"
@@ -41,13 +42,29 @@ class RankedTokenizer:
             Path(path).name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
         )
         self.end_id = max(ranks.values()) + 1
-        self._pattern, self._words = pattern, Memo(self._encode_word, 48 << 20)
+        self._pattern, self._words = pattern, ColumnMemo(self._encode_words)
+        self._token_sizes = np.zeros(self.end_id, np.int32)
+        self._token_sizes[list(ranks.values())] = list(map(len, ranks))
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each text has."""
         ids, offsets = encode_by_word(texts, self._words)
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Words that stay apart when joined are encoded as one text.
+
+        Tokens spell that text exactly, so their sizes tell which word each belongs to.
+        """
+        joinable = starts_at_cut(words) & (np.diff(bytes_of(words)[1]) <= _LONGEST_BLANK)
+        # Another pattern might look across the space between two words.
+        joinable &= self._pattern == BYTE_LEVEL_PATTERN
+        data, offsets = bytes_of(pc.if_else(joinable, words, b""))
+        ids = self.encoding.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        encoded = binaries(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
+        others = list(map(self._encode_word, words.filter(~joinable).to_pylist()))
+        return pc.replace_with_mask(encoded, ~joinable, pa.array(others, pa.large_binary()))
+
     def _encode_word(self, word: bytes) -> bytes:
         if len(word) <= _LONGEST_BLANK:
             return packed(self.encoding.encode_ordinary(word.decode()))

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from earshot.llm.arrays import binaries, bytes_of
+from earshot.llm.arrays import binaries, bytes_of, hashes
 
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _ENTRY_BYTES = 130
+_BYTES_PER_SLOT = 8
 
 
 class Memo(dict):
@@ -28,13 +30,66 @@ class Memo(dict):
         self._used += _ENTRY_BYTES + len(key) + len(value)
         return value
 
+    def of_each(self, words: pa.Array) -> pa.Array:
+        """The bytes for each of the words."""
+        return pa.array(list(map(self.__getitem__, words.to_pylist())), pa.large_binary())
+
+
+class ColumnMemo:
+    """A :class:`Memo` for a function of whole columns, which needs no Python call per word.
+
+    A word's hash only says where to look. What is found there counts if it is the same word.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], size: int = 16 << 20):
+        self._compute, self._size = compute, size
+        self._slots = np.full(size // _BYTES_PER_SLOT + 1, -1, np.int32)
+        self._words = self._values = pa.array([], pa.large_binary())
+        self._reused = np.zeros(0, bool)
+
+    def of_each(self, words: pa.Array) -> pa.Array:
+        """The bytes for each of the words. All new ones are computed in one call."""
+        while self._words.nbytes + self._values.nbytes > self._size:
+            self._forget_unused()
+        slots = self._slots_of(words)
+        places = self._slots[slots]
+        found = pc.equal(self._words.take(pa.array(places, mask=places < 0)), words)
+        is_new = ~found.fill_null(False).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._reused[places[~is_new]] = True
+        self._reused = np.append(self._reused, np.zeros(len(new), bool))
+        self._slots[slots[is_new]] = places[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        return self._values.take(places)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        return (hashes(words) % len(self._slots)).view(np.int64)
+
+    def _forget_unused(self) -> None:
+        """Keep the words that were asked for again since the last time."""
+        self._words = self._words.filter(self._reused)
+        self._values = self._values.filter(self._reused)
+        self._reused = np.zeros(len(self._words), bool)
+        self._slots.fill(-1)
+        self._slots[self._slots_of(self._words)] = np.arange(len(self._words))
+
 
 def packed(ids: Sequence[int]) -> bytes:
     """Token ids in the form that :func:`encode_by_word` expects."""
     return array("i", ids).tobytes()
 
 
-def encode_by_word(texts: pa.Array, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
+def starts_at_cut(words: pa.Array) -> np.ndarray:
+    """Whether :func:`encode_by_word` would cut before each word, whatever stood in front of it."""
+    data, offsets = bytes_of(words)
+    result, long = np.zeros(len(words), bool), np.diff(offsets) > 1
+    starts = offsets[:-1][long]
+    result[long] = (data[starts] == ord(" ")) & ~_MAY_START_SPACE[data[starts + 1]]
+    return result
+
+
+def encode_by_word(texts: pa.Array, memo: Memo | ColumnMemo) -> tuple[np.ndarray, np.ndarray]:
     """The ragged token ids of texts, given a memo from a word's UTF-8 to its packed ids.
 
     Texts are cut before every space that something other than white space follows. No token of
@@ -46,6 +101,5 @@ def encode_by_word(texts: pa.Array, memo: Memo) -> tuple[np.ndarray, np.ndarray]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binaries(data, cuts).dictionary_encode()
-    encoded = pa.array(list(map(memo.__getitem__, words.dictionary.to_pylist())), pa.large_binary())
-    ids, word_offsets = bytes_of(encoded.take(words.indices))
+    ids, word_offsets = bytes_of(memo.of_each(words.dictionary).take(words.indices))
     return ids.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4

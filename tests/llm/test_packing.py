@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from earshot.llm import packing
 from earshot.llm.bpe import tokenizer_file
+from earshot.llm.word_cache import ColumnMemo
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, rows_of_texts
 
 
@@ -77,6 +79,32 @@ def test_an_empty_table_writes_no_rows(tokenizer, paths):
     assert packing.write_packed(packing.pack(documents([]), tokenizer), paths.target).count() == 0
 
 
+def test_new_words_are_encoded_together_and_only_once():
+    tokenizer = packing.RankedTokenizer(tokenizer_file("byte_bpe_50k.tiktoken"))
+    text = "".join(f" word{number}" for number in range(200))
+    expected = [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
+    tokenizer.encoding = Mock(wraps=tokenizer.encoding)
+    for _ in range(2):
+        assert tokenizer.ids_of(pa.array([text]))[0].tolist() == expected
+    assert [call.args[0] for call in tokenizer.encoding.mock_calls if call.args[0]] == [text]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text(" \n\t\0\x1c\x85\xa0\u2003\u3000'stl1.é€語😀", max_size=20), max_size=8))
+def test_ids_are_those_of_each_whole_text(tokenizer, texts):
+    expected = [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in texts]
+    ids, lengths = tokenizer.ids_of(pa.array(texts, pa.string()))
+    assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+@pytest.mark.parametrize("size", [0, 500, 5000])
+def test_a_small_memo_never_answers_with_another_word(size):
+    chance, memo = random.Random(2), ColumnMemo(lambda words: words, size)
+    for _ in range(30):
+        words = pa.array([b"%d" % chance.randrange(400) for _ in range(60)], pa.large_binary())
+        assert memo.of_each(words) == words
+
+
 def test_millions_of_blanks_are_encoded_without_loss(tokenizer):
     text = "a" + " \n" * 1_000_000 + "b"
     ids, _ = tokenizer.ids_of(pa.array([text]))
