@@ -63,3 +63,10 @@ def test_a_sample_is_bounded_by_label_and_ignores_copies_and_order():
     sample = sampled(rows)
     assert [label for label, _, _ in sample] == ["big"] * 100 + ["tiny"]
     assert sample == sampled(rows[::-1] + rows[:1] * 500)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, (1 << 64) - 1)))
+def test_hashes_are_ordered_even_when_only_their_low_bits_differ(keys):
+    order = arrays.hash_order(np.array(keys, np.uint64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
