@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,3 +71,10 @@ def test_a_sample_is_bounded_by_label_and_ignores_copies_and_order():
 def test_hashes_are_ordered_even_when_only_their_low_bits_differ(keys):
     order = arrays.hash_order(np.array(keys, np.uint64))
     assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+@pytest.mark.parametrize("keys", [[], [5], [3, 1, 3, 2, 1 << 63, 1, (1 << 63) + 1, 1 << 63, 0]])
+def test_distinct_hashes_are_told_apart_even_when_they_claim_one_slot(keys):
+    hashed = np.array(keys, np.uint64)
+    places, inverse = arrays.distinct_hashes(hashed)
+    assert len(places) == len(set(keys)) and hashed[places][inverse].tolist() == keys
